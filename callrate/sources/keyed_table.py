@@ -1,0 +1,92 @@
+"""A Parquet table keyed by one or more columns that takes upserts and deletes idempotently.
+
+Each commit writes only its changed rows, into its own folder
+``<path>/commit=<n>``, overwriting that folder if a commit with the same
+number was started before. A row is either a new state of its key or a
+tombstone (``_deleted``). Reading resolves, per key, the row of the highest
+commit and drops tombstones.
+
+That gives three properties the billing jobs rely on:
+
+* a retried commit replaces its own partial output, so a job stopped at
+  any moment and started again never applies a change twice;
+* a commit costs the size of its changes, not the size of the table;
+* readers never see a half-written commit, because Spark's commit protocol
+  only publishes a folder's files when its job succeeds.
+
+The key column's latest row is found with a ``max`` over a struct that
+starts with the commit number, which combines partially before its shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT = "commit"
+DELETED = "_deleted"
+
+
+class KeyedTable:
+    def __init__(
+        self, spark: SparkSession, path: str, key: str | tuple[str, ...], columns: list[str] | tuple[str, ...]
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = [key] if isinstance(key, str) else list(key)
+        self.columns = list(columns)
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def commits(self) -> list[int]:
+        """Numbers of the commits whose writes completed."""
+        jpath, fs = self._fs()
+        if not fs.exists(jpath):
+            return []
+        done = []
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{COMMIT}="):
+                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                    done.append(int(name.split("=", 1)[1]))
+        return sorted(done)
+
+    def last_commit(self) -> int | None:
+        done = self.commits()
+        return done[-1] if done else None
+
+    def write(self, changes: DataFrame, commit: int, deleted_keys: DataFrame | None = None) -> None:
+        """Commits ``changes`` (rows with all table columns) and tombstones for ``deleted_keys``."""
+        rows = changes.select(*self.columns).withColumn(DELETED, F.lit(False))
+        if deleted_keys is not None:
+            tombstones = deleted_keys.select(*self.keys).select(
+                *[
+                    F.col(c) if c in self.keys else F.lit(None).cast(changes.schema[c].dataType).alias(c)
+                    for c in self.columns
+                ]
+            ).withColumn(DELETED, F.lit(True))
+            rows = rows.unionByName(tombstones)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{COMMIT}={commit}")
+
+    def read(self, up_to: int | None = None, with_commit: bool = False) -> DataFrame | None:
+        """Current rows (latest commit per key, tombstones dropped); None if nothing is committed.
+
+        ``up_to`` reads the table as it was after that commit.
+        """
+        done = [c for c in self.commits() if up_to is None or c <= up_to]
+        if not done:
+            return None
+        paths = [f"{self.path}/{COMMIT}={c}" for c in done]
+        raw = self.spark.read.option("basePath", self.path).parquet(*paths)
+        value_cols = [c for c in self.columns if c not in self.keys]
+        latest = raw.groupBy(*self.keys).agg(
+            F.max(F.struct(F.col(COMMIT), *[F.col(c) for c in value_cols], F.col(DELETED))).alias("_row")
+        )
+        current = latest.where(~F.col(f"_row.{DELETED}"))
+        out = self.keys + [f"_row.{c}" for c in value_cols]
+        if with_commit:
+            out.append(f"_row.{COMMIT}")
+        return current.select(*out)
