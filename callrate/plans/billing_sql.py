@@ -8,14 +8,14 @@ constant is a complete query over views named ``call_logs``, ``call_lines``,
 
 from __future__ import annotations
 
-# Lines of every raw log: trailing line feeds dropped, split at the rest.
-_LINES = """
+# Lines of every raw log of view {logs}: trailing line feeds dropped, split at the rest.
+_LINES_OF = """
 log_arrays AS (
   SELECT log_id, log_text,
          CASE WHEN log_text IS NULL THEN NULL
               WHEN rtrim(log_text, chr(10)) = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(log_text, chr(10)), chr(10)) END AS arr
-  FROM call_logs
+  FROM {logs}
 ),
 lines AS (
   SELECT log_id, CAST(generate_subscripts(arr, 1) AS BIGINT) AS line_no, unnest(arr) AS line
@@ -29,6 +29,8 @@ line_errors AS (
   FROM lines
 )"""
 
+_LINES = _LINES_OF.format(logs="call_logs")
+
 # Typed and priced calls of every well-formed line, standard tariff.
 _CALLS = """
 calls AS (
@@ -363,3 +365,58 @@ SELECT delivery_id, log_id, sent_at, received_at, newer_id AS newer_delivery_id,
        CAST(floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM pairs WHERE rk = 1"""
 )
+
+
+# ---------------------------------------------------------------- feed merged into raw logs
+
+_MERGED = (
+    _FEED
+    + """,
+current AS (SELECT log_id, log_text, delivery_id, sent_at FROM ranked WHERE rk = 1),
+merged AS (
+  SELECT log_id, log_text, CAST(NULL AS BIGINT) AS version_delivery_id FROM call_logs
+  WHERE log_id NOT IN (SELECT log_id FROM current)
+  UNION ALL
+  SELECT log_id, log_text, delivery_id FROM current
+),"""
+    + _LINES_OF.format(logs="merged")
+    + ","
+    + _CALLS
+    + ","
+    + _REJECTS
+    + ","
+    + _BILLS
+)
+
+UPSERT_BILLS_FROM_FEED_SQL = (
+    _MERGED + "\nSELECT b.log_id, b.bill_cents, m.version_delivery_id FROM bills b JOIN merged m USING (log_id)"
+)
+
+_FEED_ONLY = (
+    _FEED
+    + """,
+current AS (SELECT log_id, log_text, delivery_id, sent_at FROM ranked WHERE rk = 1),"""
+    + _LINES_OF.format(logs="current")
+    + ","
+    + _CALLS
+    + ","
+    + _REJECTS
+    + ","
+    + _BILLS
+)
+
+STREAM_BILL_LOG_FEED_SQL = (
+    _FEED_ONLY
+    + "\nSELECT b.log_id, c.delivery_id, c.sent_at, b.bill_cents FROM bills b JOIN current c USING (log_id)"
+)
+
+BILL_ALL_ACCOUNTS_SQL = (
+    _MERGED
+    + ","
+    + _LINE_FEED[len("WITH"):]
+    + """
+SELECT b.log_id, CASE WHEN m.version_delivery_id IS NULL THEN 'logs' ELSE 'feed' END AS source, b.bill_cents
+FROM bills b JOIN merged m USING (log_id)
+UNION ALL
+SELECT log_id, 'lines' AS source, bill_cents FROM lbills"""
+)

@@ -48,6 +48,9 @@ CASES = {
     "stream_dedupe_log_feed": (streams.stream_dedupe_log_feed, sql.DEDUPE_LOG_FEED_SQL),
     "latest_feed_versions": (delivery_feed.latest_feed_versions, sql.LATEST_FEED_VERSIONS_SQL),
     "stale_feed_deliveries": (delivery_feed.stale_feed_deliveries, sql.STALE_FEED_DELIVERIES_SQL),
+    "upsert_bills_from_feed": (delivery_feed.upsert_bills_from_feed, sql.UPSERT_BILLS_FROM_FEED_SQL),
+    "stream_bill_log_feed": (streams.stream_bill_log_feed, sql.STREAM_BILL_LOG_FEED_SQL),
+    "bill_all_accounts": (delivery_feed.bill_all_accounts, sql.BILL_ALL_ACCOUNTS_SQL),
 }
 
 
