@@ -23,19 +23,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _same_form(path: str) -> F.Column:
+    """A file URI with an empty authority written one way: ``file:///x`` and ``file:/x`` both become ``file:/x``."""
+    return F.regexp_replace(F.col(path), "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+
+
 def read_call_logs(spark: SparkSession, path: str, id_col: str = "log_id") -> DataFrame:
     """Loads a folder of text files, one call log per file: ``log_id bigint, log_text string``.
 
     Files are read whole as bytes and decoded as UTF-8, so nothing is split or
     trimmed: carriage returns, byte-order marks and trailing newlines stay.
-    A zero-byte file is an empty log. The log id comes from the partition
-    folder ``<id_col>=<id>`` that holds the file. Files are read in parallel,
-    one task per group of files, and the folder listing is done by Spark.
+    The log id comes from the partition folder ``<id_col>=<id>`` that holds the
+    file. Files are read in parallel, one task per group of files.
+
+    Spark plans no split for a zero-byte file, so no file source returns a
+    row for one. Such files are empty logs, and they are recovered from the
+    file listing Spark already made for the scan: listed paths with no row
+    (a distributed anti join on the path) become logs with text ``''``.
     """
     files = spark.read.format("binaryFile").load(path)
     if id_col not in files.columns:
         raise ValueError(f"expected files in folders named {id_col}=<id> under {path}")
-    return files.select(
+    read = files.select(
+        _same_form("path").alias("path"),
         F.col(id_col).cast("bigint").alias("log_id"),
         F.decode(F.col("content"), "UTF-8").alias("log_text"),
     )
+    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(
+        _same_form("path").alias("path")
+    )
+    folder_id = F.regexp_extract("path", f"[/\\\\]{id_col}=([^/\\\\]+)[/\\\\][^/\\\\]*$", 1)
+    empty = listed.join(read.select("path"), "path", "left_anti").select(
+        "path", folder_id.cast("bigint").alias("log_id"), F.lit("").alias("log_text")
+    )
+    return read.unionByName(empty).drop("path")
