@@ -17,11 +17,11 @@ from callrate.functions.pricing import STANDARD_TARIFF, Tariff
 from callrate.operators import billing, rating, records, reports, validation
 from callrate.operators.rating import rate_calls
 from callrate.session import job_dir
-from callrate.sources.files import CALL_LOGS, TARIFFS, read_table
+from callrate.sources.files import CALL_LOGS, TARIFFS, read_table, spread
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CALL_LOGS).select("log_id", "log_text")
+    return spread(read_table(spark, data_dir, CALL_LOGS).select("log_id", "log_text"))
 
 
 def write_billing(

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callrate.operators import approximate, line_feed
 from callrate.session import job_dir
-from callrate.sources.files import CALL_LINES, read_table
+from callrate.sources.files import CALL_LINES, read_table, spread
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CALL_LINES).select("log_id", "line_no", "line")
+    # Keyed by the line, never by the log alone: one log may hold a large share of all lines.
+    lines = read_table(spark, data_dir, CALL_LINES).select("log_id", "line_no", "line")
+    return spread(lines, "log_id", "line_no")
 
 
 def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:

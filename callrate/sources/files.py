@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spreads a table that arrives in fewer splits than the session has cores over all cores.
+
+    A small or unsplittable file is read as one split, which would leave all
+    per-log work to one task. Such a table is hash partitioned by ``keys``
+    (default ``log_id``: the rows of one log stay together). A large table
+    already arrives in many splits and is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *(keys or ("log_id",)))
+
+
 def _same_form(path: str) -> F.Column:
     """A file URI with an empty authority written one way: ``file:///x`` and ``file:/x`` both become ``file:/x``."""
     return F.regexp_replace(F.col(path), "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
