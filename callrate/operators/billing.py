@@ -230,11 +230,42 @@ def accepted_rated_calls(
     return rated_call_details(logs, tariff, max_lines).drop("waived", "billed_cents")
 
 
+# Largest size cap under which a log's statement is built inside its row. The
+# work there grows with lines times distinct numbers, so it is kept for capped logs.
+IN_ROW_STATEMENT_MAX_LINES = 1000
+
+
+def _statement_in_row(priced: Column) -> Column:
+    """``array<struct<phone, n_calls, cents, phone_rank>>`` of a log, numbers in code-point order."""
+    numbers = F.array_sort(F.array_distinct(F.transform(priced, lambda c: c["phone"])))
+    zero = F.lit(0).cast("bigint")
+
+    def line(phone: Column, i: Column) -> Column:
+        calls = F.filter(priced, lambda c: c["phone"] == phone)
+        return F.struct(
+            phone.alias("phone"),
+            F.size(calls).cast("bigint").alias("n_calls"),
+            F.aggregate(calls, zero, lambda acc, c: acc + c["cents"]).alias("cents"),
+            (i + 1).cast("bigint").alias("phone_rank"),
+        )
+
+    return F.transform(numbers, line)
+
+
 def itemised_statements(
     logs: DataFrame, tariff: Tariff = STANDARD_TARIFF, max_lines: int | None = DEFAULT_MAX_LINES
 ) -> DataFrame:
-    """One line per accepted log and dialled number (see ``STATEMENT_COLUMNS``)."""
-    return statement_from_rated(accepted_rated_calls(logs, tariff, max_lines))
+    """One line per accepted log and dialled number (see ``STATEMENT_COLUMNS``).
+
+    With a size cap, a log's statement is built in its row (sorted distinct
+    numbers, then their calls and cents) and exploded: no shuffle at all.
+    Without a cap, calls are exploded and go through ``statement_from_rated``.
+    """
+    if max_lines is None or max_lines > IN_ROW_STATEMENT_MAX_LINES:
+        return statement_from_rated(accepted_rated_calls(logs, tariff, max_lines))
+    priced = _accepted(_checked(logs, max_lines)).withColumn("_priced", _priced_lines(F.col("_lines"), tariff))
+    lines = priced.select("log_id", F.inline(_statement_in_row(F.col("_priced"))))
+    return waive_first_number(lines).select(*STATEMENT_COLUMNS)
 
 
 def statement_from_rated(rated: DataFrame) -> DataFrame:

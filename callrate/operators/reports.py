@@ -76,17 +76,21 @@ def revenue_by_tier(details: DataFrame) -> DataFrame:
     )
 
 
-def number_usage(details: DataFrame) -> DataFrame:
+def number_usage(statement: DataFrame) -> DataFrame:
     """Per dialled number: ``phone, n_logs, n_calls, rated_cents, billed_cents, n_logs_waived``.
 
-    First per log and number, then per number: counting logs needs no
-    distinct aggregate, and both steps combine partially before shuffling.
+    Built from statement lines (one per log and number), so counting logs
+    needs no distinct aggregate; the aggregation per number combines
+    partially before its shuffle, so a number dialled from a third of all
+    logs costs one row per task.
     """
-    per_log = details.groupBy("log_id", "phone").agg(
-        F.count(F.lit(1)).alias("n_calls"),
-        F.sum("cents").alias("rated_cents"),
-        F.sum("billed_cents").alias("billed_cents"),
-        F.max(F.col("waived").cast("int")).alias("waived"),
+    per_log = statement.select(
+        "log_id",
+        "phone",
+        "n_calls",
+        F.col("cents").alias("rated_cents"),
+        "billed_cents",
+        F.col("waived").cast("int").alias("waived"),
     )
     return per_log.groupBy("phone").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_logs"),

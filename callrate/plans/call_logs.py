@@ -99,7 +99,7 @@ def revenue_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.number_usage(billing.rated_call_details(_logs(spark, data_dir)))
+    return reports.number_usage(billing.itemised_statements(_logs(spark, data_dir)))
 
 
 def top_billed_numbers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -62,3 +62,20 @@ def test_line_bills_ignore_repeats_and_order(spark, data_root):
     doubled = lines.unionByName(lines).repartition(5, "line_no")
     twice = line_feed.bill_call_lines(line_feed.dedupe_call_lines(doubled)).bills
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_statements_in_the_row_equal_statements_over_calls(spark, data_root):
+    logs = _logs(spark, data_root)
+    in_row = billing.itemised_statements(logs)
+    over_calls = billing.statement_from_rated(billing.accepted_rated_calls(logs))
+    assert in_row.exceptAll(over_calls).count() == 0 and over_calls.exceptAll(in_row).count() == 0
+
+
+def test_lifting_the_cap_only_adds_bills(spark, data_root):
+    logs = _logs(spark, data_root)
+    capped = billing.bill_call_logs(logs).bills
+    uncapped = billing.bill_call_logs(logs, max_lines=None).bills
+    assert capped.exceptAll(uncapped).count() == 0
+    assert uncapped.count() >= capped.count()
+    statements = billing.itemised_statements(logs, max_lines=None)
+    assert billing.total_bill(statements).exceptAll(uncapped).count() == 0
