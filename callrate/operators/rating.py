@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from callrate.functions.pricing import STANDARD_TARIFF, TARIFF_COLUMNS, Tariff, call_cents, call_tier
 
-# Largest tariff table that is broadcast to every task. A tariff table is a
-# small dimension; beyond this size it is spread over buckets instead.
-TARIFF_BROADCAST_ROWS = 10_000
+# Largest tariff table that is shipped to every task with the plan. A tariff
+# table is a small dimension; beyond this size it is spread over buckets instead.
+TARIFF_BROADCAST_ROWS = 1_000
 
 
 def rate_calls(calls: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
@@ -23,25 +23,33 @@ def rate_calls_under_tariffs(
 ) -> DataFrame:
     """Every call repriced under every tariff: ``tariff_id``, the call's columns, ``tier, cents``.
 
-    The output is one row per call and tariff. Tariffs are given a bucket and
-    calls are equi-joined on it. When the tariff table is at most
-    ``broadcast_rows`` rows (counted first), there is one bucket and the table
-    is broadcast, so calls are never shuffled. A larger table is spread over
-    ``ceil(n / broadcast_rows)`` buckets by hash of ``tariff_id``, each call is
-    sent once to every bucket, and the join is a shuffled equi-join in which no
-    task holds more than about ``broadcast_rows`` tariffs.
+    The output is one row per call and tariff. The tariff table is a small
+    dimension: its rows are counted first, and when there are at most
+    ``broadcast_rows`` of them they are shipped with the plan as an array and
+    every call is expanded under each tariff in its own task, with no join
+    and no shuffle of calls. A larger table is spread over
+    ``ceil(n / broadcast_rows)`` buckets by hash of ``tariff_id``; each call
+    is sent once to every bucket and equi-joined with that bucket's tariffs,
+    so no task holds more than about ``broadcast_rows`` tariffs.
     """
     rates = tariffs.select("tariff_id", *TARIFF_COLUMNS)
     n_tariffs = rates.count()
-    n_buckets = max(1, -(-n_tariffs // broadcast_rows))
-    if n_buckets == 1:
-        rates = F.broadcast(rates.withColumn("_bucket", F.lit(0)))
-        spread = calls.withColumn("_bucket", F.lit(0))
-    else:
-        rates = rates.withColumn("_bucket", F.pmod(F.xxhash64("tariff_id"), F.lit(n_buckets)))
-        spread = calls.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
     hh, mm, ss = F.col("hh"), F.col("mm"), F.col("ss")
-    return spread.join(rates, "_bucket").select(
+    if n_tariffs <= broadcast_rows:
+        table = F.array(
+            *[
+                F.struct(*[F.lit(row[c]).cast(rates.schema[c].dataType).alias(c) for c in rates.columns])
+                for row in rates.collect()
+            ]
+        )
+        spread = calls.withColumn("_tariff", F.explode(table)).select(*calls.columns, "_tariff.*")
+    else:
+        n_buckets = -(-n_tariffs // broadcast_rows)
+        bucketed = rates.withColumn("_bucket", F.pmod(F.xxhash64("tariff_id"), F.lit(n_buckets)))
+        buckets = F.sequence(F.lit(0).cast("bigint"), F.lit(n_buckets - 1).cast("bigint"))
+        spread = calls.withColumn("_bucket", F.explode(buckets))
+        spread = spread.join(bucketed, "_bucket")
+    return spread.select(
         "tariff_id",
         *calls.columns,
         call_tier(mm, None).alias("tier"),

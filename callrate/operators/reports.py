@@ -51,19 +51,17 @@ def reject_summary(logs: DataFrame, max_lines: int | None = DEFAULT_MAX_LINES) -
     """Refused logs per reason: ``error_code, n_logs, share`` (share of all logs).
 
     Accepted logs are counted in the same aggregation under a null code, so
-    the denominator needs no second scan; only the few result rows meet in
-    the final window.
+    the denominator comes from the same counts (a scalar subquery over at
+    most six rows) and the logs are scanned once.
     """
     counts = (
         with_verdict(logs.select("log_id", "log_text"), max_lines)
         .groupBy(F.col("_verdict.error_code").alias("error_code"))
         .agg(F.count(F.lit(1)).alias("n_logs"))
     )
-    everything = Window.partitionBy()
-    return (
-        counts.withColumn("share", F.col("n_logs") / F.sum("n_logs").over(everything))
-        .where(F.col("error_code").isNotNull())
-        .select("error_code", F.col("n_logs").cast("bigint"), F.col("share").cast("double"))
+    total = counts.select(F.sum("n_logs")).scalar()
+    return counts.where(F.col("error_code").isNotNull()).select(
+        "error_code", F.col("n_logs").cast("bigint"), (F.col("n_logs") / total).cast("double").alias("share")
     )
 
 

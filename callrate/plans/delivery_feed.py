@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +49,18 @@ class BillTables:
 
         A log that is billed now is deleted from rejects and the other way round.
         """
-        outcome = reports.log_outcomes(texts, keep=VERSION_COLUMNS)
-        billed = outcome.where(F.col("status") == reports.BILLED)
-        refused = outcome.where(F.col("status") == reports.REFUSED)
-        self.bills.write(billed.select(*BILLS_TABLE_COLUMNS), commit, deleted_keys=refused.select("log_id"))
-        self.rejects.write(refused.select(*REJECTS_TABLE_COLUMNS), commit, deleted_keys=billed.select("log_id"))
+        # The outcome rows are small (no text); they are kept for the four uses
+        # below instead of validating and billing the texts four times.
+        outcome = reports.log_outcomes(texts, keep=VERSION_COLUMNS).drop("n_lines").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            billed = outcome.where(F.col("status") == reports.BILLED)
+            refused = outcome.where(F.col("status") == reports.REFUSED)
+            self.bills.write(billed.select(*BILLS_TABLE_COLUMNS), commit, deleted_keys=refused.select("log_id"))
+            self.rejects.write(refused.select(*REJECTS_TABLE_COLUMNS), commit, deleted_keys=billed.select("log_id"))
+        finally:
+            outcome.unpersist()
 
     def versions(self) -> DataFrame | None:
         bills, rejects = self.bills.read(), self.rejects.read()
@@ -100,10 +108,14 @@ def merge_feed(tables: BillTables, feed: DataFrame) -> bool:
         )
     else:
         newer = latest
-    if newer.isEmpty():
-        return False
-    tables.write(newer, tables.next_commit())
-    return True
+    newer = newer.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if newer.isEmpty():
+            return False
+        tables.write(newer, tables.next_commit())
+        return True
+    finally:
+        newer.unpersist()
 
 
 def upsert_bills_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -79,3 +79,16 @@ def test_lifting_the_cap_only_adds_bills(spark, data_root):
     assert uncapped.count() >= capped.count()
     statements = billing.itemised_statements(logs, max_lines=None)
     assert billing.total_bill(statements).exceptAll(uncapped).count() == 0
+
+
+def test_repricing_is_the_same_through_buckets(spark, data_root):
+    from callrate.operators.rating import rate_calls_under_tariffs
+
+    calls = billing.accepted_rated_calls(_logs(spark, data_root)).select("log_id", "line_no", "phone", "hh", "mm", "ss")
+    tariffs = read_table(spark, os.path.join(data_root, "sf0.01"), "tariffs")
+    shipped = rate_calls_under_tariffs(calls, tariffs)
+    bucketed = rate_calls_under_tariffs(calls, tariffs, broadcast_rows=2)
+    assert shipped.count() == calls.count() * tariffs.count()
+    assert shipped.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(shipped).count() == 0
+    plan = shipped._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
