@@ -99,3 +99,51 @@ def current_texts(base_logs: DataFrame, feed: DataFrame) -> DataFrame:
         )
     )
     return untouched.unionByName(latest)
+
+
+# Percentiles of delivery delay reported per day, and the summary accuracy.
+DELAY_PERCENTILES = (0.5, 0.99)
+DELAY_ACCURACY = 10_000
+# A delivery arriving this many seconds or more after it was sent counts as late.
+LATE_AFTER_SECONDS = 3600
+
+
+def feed_delivery_delays(feed: DataFrame) -> DataFrame:
+    """Per day of sending (UTC): how deliveries arrived, to size streaming watermarks.
+
+    Columns: ``sent_date, n_deliveries, n_logs_estimate, n_late,
+    max_delay_seconds, p50_delay_seconds, p99_delay_seconds``. Delays are
+    whole seconds from sending to arrival. Distinct logs and percentiles come
+    from mergeable sketches (HyperLogLog++, a quantile summary with rank error
+    about ``1 / DELAY_ACCURACY``), so a day holding most of the feed is
+    summarised in every task before the shuffle. Days are UTC whatever the
+    session time zone.
+    """
+    delay = F.floor((F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000)).cast("bigint")
+    deliveries = dedupe_log_feed(feed).select(
+        F.date_from_unix_date(F.floor(F.unix_micros("sent_at") / F.lit(86_400_000_000)).cast("int")).alias(
+            "sent_date"
+        ),
+        "log_id",
+        delay.alias("delay"),
+    )
+    percentiles = F.percentile_approx("delay", list(DELAY_PERCENTILES), DELAY_ACCURACY)
+    return (
+        deliveries.groupBy("sent_date")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_deliveries"),
+            F.approx_count_distinct("log_id", 0.01).cast("bigint").alias("n_logs_estimate"),
+            F.sum((F.col("delay") >= LATE_AFTER_SECONDS).cast("int")).cast("bigint").alias("n_late"),
+            F.max("delay").alias("max_delay_seconds"),
+            percentiles.alias("_p"),
+        )
+        .select(
+            "sent_date",
+            "n_deliveries",
+            "n_logs_estimate",
+            "n_late",
+            "max_delay_seconds",
+            F.col("_p")[0].cast("bigint").alias("p50_delay_seconds"),
+            F.col("_p")[1].cast("bigint").alias("p99_delay_seconds"),
+        )
+    )

@@ -152,3 +152,65 @@ def totals_by_number_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -
         .where(F.col("phone").isNotNull())
         .select("log_id", "phone", F.col("n_lines").cast("bigint").alias("n_calls"), "cents")
     )
+
+
+def reject_summary_lines(lines: DataFrame) -> DataFrame:
+    """Refused line-fed logs per reason: ``error_code, n_logs, share`` (share of all line-fed logs).
+
+    One aggregation over the per-log summary counts accepted logs under a null
+    code as well, so the denominator needs no second pass.
+    """
+    counts = log_summary(number_totals(lines)).groupBy("error_code").agg(F.count(F.lit(1)).alias("n_logs"))
+    total = counts.select(F.sum("n_logs")).scalar()
+    return counts.where(F.col("error_code").isNotNull()).select(
+        "error_code", F.col("n_logs").cast("bigint"), (F.col("n_logs") / total).cast("double").alias("share")
+    )
+
+
+def number_usage_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """Per dialled number across accepted line-fed logs.
+
+    Columns: ``phone, n_logs, n_calls, rated_cents, billed_cents,
+    n_logs_waived``. Built from statement lines (one per log and number), so
+    a number dialled from a third of all logs costs one partial row per task.
+    """
+    statement = statement_call_lines(lines, tariff)
+    return statement.groupBy("phone").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_logs"),
+        F.sum("n_calls").cast("bigint").alias("n_calls"),
+        F.sum("cents").cast("bigint").alias("rated_cents"),
+        F.sum("billed_cents").cast("bigint").alias("billed_cents"),
+        F.sum(F.col("waived").cast("int")).cast("bigint").alias("n_logs_waived"),
+    )
+
+
+def bills_under_tariffs_lines(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """What each accepted line-fed log would be billed under each tariff: ``tariff_id, log_id, bill_cents``.
+
+    Validation does not depend on the tariff, so logs refused by any malformed
+    line are dropped first (a semi join on the small per-log table). Calls are
+    repriced under every tariff of the checked tariff table and summed per
+    tariff, log and number, then per tariff and log; the smallest number's
+    cents come from ``min_by``, so no step gathers a log in one task.
+    """
+    from callrate.operators.rating import rate_calls_under_tariffs
+
+    accepted = log_summary(number_totals(lines)).where(F.col("error_code").isNull()).select("log_id")
+    calls = (
+        lines.where(F.col("log_id").isNotNull())
+        .join(accepted, "log_id", "left_semi")
+        .where(line_error("line").isNull())
+        .select(
+            "log_id",
+            "line_no",
+            phone_of("line").alias("phone"),
+            hours_of("line").alias("hh"),
+            minutes_of("line").alias("mm"),
+            seconds_of("line").alias("ss"),
+        )
+    )
+    repriced = rate_calls_under_tariffs(calls, tariffs)
+    per_number = repriced.groupBy("tariff_id", "log_id", "phone").agg(F.sum("cents").alias("cents"))
+    return per_number.groupBy("tariff_id", "log_id").agg(
+        (F.sum("cents") - F.min_by("cents", "phone")).cast("bigint").alias("bill_cents")
+    )

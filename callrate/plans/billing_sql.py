@@ -420,3 +420,54 @@ FROM bills b JOIN merged m USING (log_id)
 UNION ALL
 SELECT log_id, 'lines' AS source, bill_cents FROM lbills"""
 )
+
+
+# ---------------------------------------------------------------- added reports
+
+REJECT_SUMMARY_LINES_SQL = (
+    _LINE_FEED
+    + """
+SELECT error_code, CAST(count(*) AS BIGINT) AS n_logs,
+       CAST(count(*) AS DOUBLE) / (SELECT count(DISTINCT log_id) FROM call_lines) AS share
+FROM lrejects GROUP BY error_code"""
+)
+
+NUMBER_USAGE_LINES_SQL = (
+    _LINE_FEED
+    + """
+SELECT phone, CAST(count(*) AS BIGINT) AS n_logs, CAST(sum(n_calls) AS BIGINT) AS n_calls,
+       CAST(sum(cents) AS BIGINT) AS rated_cents,
+       CAST(sum(CASE WHEN phone_rank = 1 THEN 0 ELSE cents END) AS BIGINT) AS billed_cents,
+       CAST(count(*) FILTER (WHERE phone_rank = 1) AS BIGINT) AS n_logs_waived
+FROM ltotals GROUP BY phone"""
+)
+
+BILLS_UNDER_TARIFFS_LINES_SQL = (
+    _LINE_FEED
+    + """,
+repriced AS (
+  SELECT t.tariff_id, c.log_id, c.phone,
+         CAST(CASE WHEN c.mm < t.threshold_minutes
+                   THEN (CAST(c.hh AS BIGINT) * t.per_second_hour_factor + c.mm * 60 + c.ss) * t.cents_per_second
+                   WHEN c.ss > 0 THEN (CAST(c.hh AS BIGINT) * 60 + c.mm + 1) * t.cents_per_minute
+                   ELSE (CAST(c.hh AS BIGINT) * 60 + c.mm) * t.cents_per_minute END AS BIGINT) AS cents
+  FROM lcalls c CROSS JOIN tariffs t WHERE c.log_id NOT IN (SELECT log_id FROM lrejects)
+),
+per_number AS (
+  SELECT tariff_id, log_id, phone, sum(cents) AS cents,
+         row_number() OVER (PARTITION BY tariff_id, log_id ORDER BY phone) AS rk
+  FROM repriced GROUP BY tariff_id, log_id, phone
+)
+SELECT tariff_id, log_id, CAST(sum(CASE WHEN rk = 1 THEN 0 ELSE cents END) AS BIGINT) AS bill_cents
+FROM per_number GROUP BY tariff_id, log_id"""
+)
+
+# The exact columns of the delivery delay report (percentiles are checked by rank).
+FEED_DELIVERY_DELAYS_EXACT_SQL = (
+    _FEED
+    + """
+SELECT CAST(sent_at AS DATE) AS sent_date, CAST(count(*) AS BIGINT) AS n_deliveries,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(sent_at) >= 3600000000) AS BIGINT) AS n_late,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM feed GROUP BY CAST(sent_at AS DATE)"""
+)

@@ -33,6 +33,10 @@ def stale_feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_feed.stale_feed_deliveries(_feed(spark, data_dir))
 
 
+def feed_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_feed.feed_delivery_delays(_feed(spark, data_dir))
+
+
 class BillTables:
     """The bills and rejects tables of raw logs, keyed by ``log_id``, with the version each row came from."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callrate.operators import approximate, line_feed
 from callrate.session import job_dir
-from callrate.sources.files import CALL_LINES, read_table, spread
+from callrate.sources.files import CALL_LINES, TARIFFS, read_table, spread
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,15 @@ def approx_distinct_numbers_per_log(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_numbers_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_top_numbers(_deduped(spark, data_dir))
+
+
+def reject_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_feed.reject_summary_lines(_deduped(spark, data_dir))
+
+
+def number_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_feed.number_usage_lines(_deduped(spark, data_dir))
+
+
+def bills_under_tariffs_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_feed.bills_under_tariffs_lines(_deduped(spark, data_dir), read_table(spark, data_dir, TARIFFS))

@@ -51,6 +51,9 @@ CASES = {
     "upsert_bills_from_feed": (delivery_feed.upsert_bills_from_feed, sql.UPSERT_BILLS_FROM_FEED_SQL),
     "stream_bill_log_feed": (streams.stream_bill_log_feed, sql.STREAM_BILL_LOG_FEED_SQL),
     "bill_all_accounts": (delivery_feed.bill_all_accounts, sql.BILL_ALL_ACCOUNTS_SQL),
+    "reject_summary_lines": (line_feed.reject_summary_lines, sql.REJECT_SUMMARY_LINES_SQL),
+    "number_usage_lines": (line_feed.number_usage_lines, sql.NUMBER_USAGE_LINES_SQL),
+    "bills_under_tariffs_lines": (line_feed.bills_under_tariffs_lines, sql.BILLS_UNDER_TARIFFS_LINES_SQL),
 }
 
 
@@ -60,3 +63,16 @@ def test_job_matches_sql(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
     job, statement = CASES[name]
     assert_same(job(spark, data_dir), data_dir, statement)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delivery_delays(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    report = delivery_feed.feed_delivery_delays(spark, data_dir)
+    assert_same(
+        report.select("sent_date", "n_deliveries", "n_late", "max_delay_seconds"),
+        data_dir,
+        sql.FEED_DELIVERY_DELAYS_EXACT_SQL,
+    )
+    rows = report.collect()
+    assert all(r.p50_delay_seconds <= r.p99_delay_seconds <= r.max_delay_seconds for r in rows)
