@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from callrate.functions.errors import line_detail
 from callrate.functions.lines import BAD_DURATION, SHORT_LINE, hours_of, line_error, minutes_of, phone_of, seconds_of
 from callrate.functions.pricing import STANDARD_TARIFF, Tariff, call_cents, call_tier
-from callrate.operators.billing import rank_numbers, waive_first_number
+from callrate.operators.billing import HOT_LOG_NUMBERS, rank_numbers_spread, waive_first_number
 from callrate.operators.records import LINES_COLUMNS, find_malformed_records
 
 REJECT_COLUMNS = ("log_id", "error_code", "line_no", "detail")
@@ -128,17 +128,23 @@ def distinct_numbers_per_log(lines: DataFrame) -> DataFrame:
     return log_summary(number_totals(lines)).select("log_id", "n_lines", "n_malformed", "n_numbers")
 
 
-def statement_call_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+def statement_call_lines(
+    lines: DataFrame, tariff: Tariff = STANDARD_TARIFF, hot_numbers: int = HOT_LOG_NUMBERS
+) -> DataFrame:
     """Itemised statement lines of accepted line-fed logs.
 
-    Numbers of refused logs are dropped with a semi join on the small per-log
-    table; the ranking window then reuses that join's partitioning by
-    ``log_id``. It sorts one row per distinct number of a log, never its lines.
+    Numbers of refused logs are dropped by joining the small per-log table,
+    which also brings each log's count of distinct numbers. Ranking sorts one
+    row per distinct number of a log, never its lines; a log with more than
+    ``hot_numbers`` numbers is ranked in range-partitioned pieces instead of
+    one window task (``rank_numbers_spread``).
     """
     totals = number_totals(lines, tariff)
-    accepted = log_summary(totals).where(F.col("error_code").isNull()).select("log_id")
-    numbers = totals.where(F.col("phone").isNotNull()).join(accepted, "log_id", "left_semi")
-    statement = waive_first_number(rank_numbers(numbers.withColumnRenamed("n_lines", "n_calls")))
+    accepted = log_summary(totals).where(F.col("error_code").isNull()).select("log_id", "n_numbers")
+    numbers = totals.where(F.col("phone").isNotNull()).select(
+        "log_id", "phone", F.col("n_lines").alias("n_calls"), "cents"
+    )
+    statement = waive_first_number(rank_numbers_spread(numbers, accepted, hot_numbers))
     return statement.select("log_id", "phone", "n_calls", "cents", "phone_rank", "waived", "billed_cents")
 
 
