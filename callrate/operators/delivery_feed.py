@@ -46,24 +46,44 @@ def latest_feed_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def stale_feed_deliveries(feed: DataFrame) -> DataFrame:
+# Arrival-time pieces (in microseconds) in which a log's deliveries are scanned in parallel.
+ARRIVAL_PIECE_MICROS = 3_600 * 1_000_000
+
+
+def stale_feed_deliveries(feed: DataFrame, piece_micros: int = ARRIVAL_PIECE_MICROS) -> DataFrame:
     """Deliveries that arrived after a newer version of their log had arrived.
 
     For each delivery, the newest version among the deliveries of its log
-    received strictly earlier is a running maximum in arrival order (a window
-    frame ending one microsecond before its own arrival). The delivery is
-    stale when that version is newer than its own, and that version is then
-    ``newer_delivery_id``. Columns: ``delivery_id, log_id, sent_at,
-    received_at, newer_delivery_id, delay_seconds`` (whole seconds from sending
-    to arrival, rounded down).
+    received strictly earlier is a running maximum in arrival order. It is
+    computed in pieces of arrival time (an hour by default), so a log with a
+    very large share of the feed is never scanned in one task: within a piece,
+    a window frame ending one microsecond before the delivery's own arrival;
+    across pieces, the newest version of every earlier piece of the log (one
+    row per piece). The delivery is stale when that version is newer than its
+    own, and that version is then ``newer_delivery_id``.
+
+    Columns: ``delivery_id, log_id, sent_at, received_at, newer_delivery_id,
+    delay_seconds`` (whole seconds from sending to arrival, rounded down).
     """
-    arrived_before = (
-        Window.partitionBy("log_id")
-        .orderBy(F.unix_micros("received_at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    arrival = F.unix_micros("received_at")
+    deliveries = dedupe_log_feed(feed).withColumns(
+        {"_arrival": arrival, "_piece": F.floor(arrival / F.lit(piece_micros)).cast("bigint"), "_version": version_key()}
+    )
+    before_in_piece = (
+        Window.partitionBy("log_id", "_piece").orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    earlier_pieces = Window.partitionBy("log_id").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        deliveries.groupBy("log_id", "_piece")
+        .agg(F.max("_version").alias("_piece_newest"))
+        .withColumn("_carried", F.max("_piece_newest").over(earlier_pieces))
+        .drop("_piece_newest")
+    )
+    scanned = deliveries.withColumn("_in_piece", F.max("_version").over(before_in_piece)).join(
+        carried, ["log_id", "_piece"]
     )
-    deliveries = dedupe_log_feed(feed).withColumn("_newest_before", F.max(version_key()).over(arrived_before))
-    stale = deliveries.where(F.col("_newest_before") > version_key())
+    newest_before = F.greatest(F.col("_in_piece"), F.col("_carried"))
+    stale = scanned.withColumn("_newest_before", newest_before).where(F.col("_newest_before") > F.col("_version"))
     delay_micros = F.unix_micros("received_at") - F.unix_micros("sent_at")
     return stale.select(
         "delivery_id",

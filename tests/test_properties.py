@@ -105,3 +105,13 @@ def test_hot_logs_are_ranked_in_pieces_the_same_way(spark, data_root):
     for prefix in (1, 3, 11):
         pieces = billing.rank_numbers_spread(totals, sizes, hot_numbers=0, prefix=prefix)
         assert pieces.exceptAll(billing.rank_numbers(totals)).count() == 0
+
+
+def test_staleness_does_not_depend_on_arrival_pieces(spark, data_root):
+    from callrate.operators import delivery_feed
+
+    feed = read_table(spark, os.path.join(data_root, "sf0.01"), "log_feed")
+    hourly = sorted(tuple(r) for r in delivery_feed.stale_feed_deliveries(feed).collect())
+    for piece in (1, 60_000_000, 10**15):
+        other = delivery_feed.stale_feed_deliveries(feed, piece_micros=piece)
+        assert sorted(tuple(r) for r in other.collect()) == hourly
