@@ -19,11 +19,19 @@ def test_raw_log_bills_are_map_only(spark, data_root):
     assert "ReadSchema: struct<log_id:bigint,log_text:string>" in plan
 
 
-def test_statement_ranking_is_not_single_partition(spark, data_root):
+def test_capped_statements_are_map_only(spark, data_root):
     logs = read_table(spark, os.path.join(data_root, "sf0.01"), "call_logs")
-    plan = _plan(itemised_statements(logs))
-    assert "SinglePartition" not in plan
-    assert "hashpartitioning(log_id" in plan
+    assert "Exchange" not in _plan(itemised_statements(logs))
+    uncapped = _plan(itemised_statements(logs, max_lines=None))
+    assert "SinglePartition" not in uncapped and "hashpartitioning(log_id" in uncapped
+
+
+def test_line_statements_and_repricing_avoid_single_tasks_and_cross_joins(spark, data_root):
+    from callrate.operators.line_feed import statement_call_lines
+
+    lines = read_table(spark, os.path.join(data_root, "sf0.01"), "call_lines")
+    plan = _plan(statement_call_lines(dedupe_call_lines(lines)))
+    assert "SinglePartition" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_line_bills_combine_before_every_shuffle(spark, data_root):
