@@ -131,15 +131,20 @@ def distinct_numbers_per_log(lines: DataFrame) -> DataFrame:
 def statement_call_lines(
     lines: DataFrame, tariff: Tariff = STANDARD_TARIFF, hot_numbers: int = HOT_LOG_NUMBERS
 ) -> DataFrame:
-    """Itemised statement lines of accepted line-fed logs.
+    """Itemised statement lines of accepted line-fed logs (see ``statement_from_totals``)."""
+    return statement_from_totals(number_totals(lines, tariff), hot_numbers)
 
-    Numbers of refused logs are dropped by joining the small per-log table,
+
+def statement_from_totals(totals: DataFrame, hot_numbers: int = HOT_LOG_NUMBERS) -> DataFrame:
+    """Statement lines from ``number_totals`` rows.
+
+    Numbers of refused logs are dropped by joining the small per-log summary,
     which also brings each log's count of distinct numbers. Ranking sorts one
     row per distinct number of a log, never its lines; a log with more than
-    ``hot_numbers`` numbers is ranked in range-partitioned pieces instead of
-    one window task (``rank_numbers_spread``).
+    ``hot_numbers`` numbers is ranked in pieces instead of one window task
+    (``rank_numbers_spread``). ``totals`` is read several times, so a job
+    that runs this once should persist it first.
     """
-    totals = number_totals(lines, tariff)
     accepted = log_summary(totals).where(F.col("error_code").isNull()).select("log_id", "n_numbers")
     numbers = totals.where(F.col("phone").isNotNull()).select(
         "log_id", "phone", F.col("n_lines").alias("n_calls"), "cents"
@@ -164,13 +169,12 @@ def reject_summary_lines(lines: DataFrame) -> DataFrame:
     """Refused line-fed logs per reason: ``error_code, n_logs, share`` (share of all line-fed logs).
 
     One aggregation over the per-log summary counts accepted logs under a null
-    code as well, so the denominator needs no second pass.
+    code as well, so the lines are processed once.
     """
+    from callrate.operators.reports import share_of_all
+
     counts = log_summary(number_totals(lines)).groupBy("error_code").agg(F.count(F.lit(1)).alias("n_logs"))
-    total = counts.select(F.sum("n_logs")).scalar()
-    return counts.where(F.col("error_code").isNotNull()).select(
-        "error_code", F.col("n_logs").cast("bigint"), (F.col("n_logs") / total).cast("double").alias("share")
-    )
+    return share_of_all(counts)
 
 
 def number_usage_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:

@@ -51,17 +51,27 @@ def reject_summary(logs: DataFrame, max_lines: int | None = DEFAULT_MAX_LINES) -
     """Refused logs per reason: ``error_code, n_logs, share`` (share of all logs).
 
     Accepted logs are counted in the same aggregation under a null code, so
-    the denominator comes from the same counts (a scalar subquery over at
-    most six rows) and the logs are scanned once.
+    the logs are scanned once; the denominator is a sum over the at most six
+    resulting rows.
     """
     counts = (
         with_verdict(logs.select("log_id", "log_text"), max_lines)
         .groupBy(F.col("_verdict.error_code").alias("error_code"))
         .agg(F.count(F.lit(1)).alias("n_logs"))
     )
-    total = counts.select(F.sum("n_logs")).scalar()
-    return counts.where(F.col("error_code").isNotNull()).select(
-        "error_code", F.col("n_logs").cast("bigint"), (F.col("n_logs") / total).cast("double").alias("share")
+    return share_of_all(counts)
+
+
+def share_of_all(counts: DataFrame) -> DataFrame:
+    """From ``error_code, n_logs`` rows (accepted under a null code): refused codes with their share.
+
+    The window runs over one row per code, a handful of rows whatever the data size.
+    """
+    all_codes = Window.partitionBy()
+    return (
+        counts.withColumn("share", (F.col("n_logs") / F.sum("n_logs").over(all_codes)).cast("double"))
+        .where(F.col("error_code").isNotNull())
+        .select("error_code", F.col("n_logs").cast("bigint"), "share")
     )
 
 

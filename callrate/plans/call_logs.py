@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrate.functions.errors import DEFAULT_MAX_LINES
+from callrate.functions.lines import hours_of, minutes_of, phone_of, seconds_of
 from callrate.functions.pricing import STANDARD_TARIFF, Tariff
 from callrate.operators import billing, rating, records, reports, validation
 from callrate.operators.rating import rate_calls
@@ -202,22 +203,40 @@ def tariff_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated and billed revenue of every tariff against the standard tariff's bills.
 
     Columns: ``tariff_id, tariff_code, n_logs, rated_cents, billed_cents,
-    diff_cents, change_ratio``. The standard total is a scalar subquery over
-    the standard bills, so it is computed once.
+    diff_cents, change_ratio``. Each accepted log's standard bill is computed
+    in its row and carried with its calls through the repricing, so the logs
+    are read once and the standard total comes out of the same aggregation.
     """
-    logs = _logs(spark, data_dir)
-    repriced = rate_calls_under_tariffs(spark, data_dir)
-    per_number = repriced.groupBy("tariff_id", "log_id", "phone").agg(F.sum("cents").alias("cents"))
+    accepted = billing.with_bill(billing._accepted(billing._checked(_logs(spark, data_dir), DEFAULT_MAX_LINES)))
+    calls = accepted.select(
+        "log_id",
+        (F.col("_bill.rated_cents") - F.col("_bill.waived_cents")).alias("_standard_bill"),
+        F.posexplode("_lines").alias("_pos", "_line"),
+    ).select(
+        "log_id",
+        "_standard_bill",
+        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
+        phone_of("_line").alias("phone"),
+        hours_of("_line").alias("hh"),
+        minutes_of("_line").alias("mm"),
+        seconds_of("_line").alias("ss"),
+    )
+    repriced = rating.rate_calls_under_tariffs(calls, _tariffs(spark, data_dir))
+    per_number = repriced.groupBy("tariff_id", "log_id", "phone").agg(
+        F.sum("cents").alias("cents"), F.max("_standard_bill").alias("_standard_bill")
+    )
     per_log = per_number.groupBy("tariff_id", "log_id").agg(
-        F.sum("cents").alias("rated"), (F.sum("cents") - F.min_by("cents", "phone")).alias("billed")
+        F.sum("cents").alias("rated"),
+        (F.sum("cents") - F.min_by("cents", "phone")).alias("billed"),
+        F.max("_standard_bill").alias("standard"),
     )
     per_tariff = per_log.groupBy("tariff_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_logs"),
         F.sum("rated").cast("bigint").alias("rated_cents"),
         F.sum("billed").cast("bigint").alias("billed_cents"),
+        F.sum("standard").cast("bigint").alias("standard_cents"),
     )
-    standard_total = billing.bill_call_logs(logs).bills.select(F.sum("bill_cents").cast("bigint")).scalar()
-    diff = (F.col("billed_cents") - standard_total).cast("bigint")
+    standard = F.coalesce(F.col("standard_cents"), F.lit(0))
     return (
         _tariffs(spark, data_dir)
         .select("tariff_id", "tariff_code")
@@ -228,11 +247,10 @@ def tariff_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("n_logs", F.lit(0)).cast("bigint").alias("n_logs"),
             F.coalesce("rated_cents", F.lit(0)).cast("bigint").alias("rated_cents"),
             F.coalesce("billed_cents", F.lit(0)).cast("bigint").alias("billed_cents"),
-        )
-        .withColumn("diff_cents", diff)
-        .withColumn(
-            "change_ratio",
-            F.when(standard_total != 0, F.col("diff_cents") / standard_total).cast("double"),
+            (F.coalesce("billed_cents", F.lit(0)) - standard).cast("bigint").alias("diff_cents"),
+            F.when(standard != 0, (F.coalesce("billed_cents", F.lit(0)) - standard) / standard)
+            .cast("double")
+            .alias("change_ratio"),
         )
     )
 

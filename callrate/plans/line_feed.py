@@ -61,11 +61,17 @@ def bill_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def statement_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Statement lines of accepted line-fed logs; writes the statement table."""
+    """Statement lines of accepted line-fed logs; writes the statement table.
+
+    The per-number totals (one row per log and number) are kept while the
+    statement is built, so the lines are read, deduplicated and summed once.
+    """
     out_dir = out_dir or job_dir(spark, "statement_call_lines")
-    line_feed.statement_call_lines(_deduped(spark, data_dir)).write.mode("overwrite").parquet(
-        f"{out_dir}/statements"
-    )
+    totals = line_feed.number_totals(_deduped(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        line_feed.statement_from_totals(totals).write.mode("overwrite").parquet(f"{out_dir}/statements")
+    finally:
+        totals.unpersist()
     return spark.read.parquet(f"{out_dir}/statements")
 
 
