@@ -31,8 +31,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     (default ``log_id``: the rows of one log stay together). A large table
     already arrives in many splits and is returned as it is, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the plan's partitions (a remote client) keep the table as read.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *(keys or ("log_id",)))
 
