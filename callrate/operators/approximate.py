@@ -52,18 +52,32 @@ def approx_bill_percentiles(
     )
 
 
-def approx_top_numbers(lines: DataFrame, min_share: float = 0.01, floor_share: float = 0.005) -> DataFrame:
-    """Numbers that take a large share of calls: ``phone, n_calls_estimate``.
+def phone_counts(lines: DataFrame) -> DataFrame:
+    """Calls per dialled number over well-formed lines: ``phone, n``.
 
-    Every number with share at least ``min_share`` is reported and none below
-    ``floor_share``. Counts per number combine partially in every task, so the
-    shuffle carries one row per number and task; the numbers are then cut at
-    the midpoint of the two shares against the total, which comes from the
-    same counts.
+    Counts combine partially in every task, so the shuffle carries one row
+    per number and task, however hot a number is.
+    """
+    return _phones(lines).groupBy("phone").agg(F.count(F.lit(1)).alias("n"))
+
+
+def top_numbers_from_counts(counts: DataFrame, min_share: float = 0.01, floor_share: float = 0.005) -> DataFrame:
+    """Numbers whose share of all calls clears the midpoint of the two shares: ``phone, n_calls_estimate``.
+
+    The total is a scalar subquery over the same counts; ``counts`` is read
+    twice, so it should be materialised (checkpointed) when it is expensive.
     """
-    counts = _phones(lines).groupBy("phone").agg(F.count(F.lit(1)).alias("n"))
     cut = (min_share + floor_share) / 2
     total = counts.select(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * F.lit(cut)).select(
         "phone", F.col("n").cast("bigint").alias("n_calls_estimate")
     )
+
+
+def approx_top_numbers(lines: DataFrame, min_share: float = 0.01, floor_share: float = 0.005) -> DataFrame:
+    """Numbers that take a large share of calls: ``phone, n_calls_estimate``.
+
+    Every number with share at least ``min_share`` is reported and none below
+    ``floor_share``; the counts are exact, so the estimate's error is 0.
+    """
+    return top_numbers_from_counts(phone_counts(lines), min_share, floor_share)

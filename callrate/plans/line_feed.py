@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from callrate.operators import approximate, line_feed
-from callrate.session import job_dir
+from callrate.session import job_dir, shared_dir
 from callrate.sources.files import CALL_LINES, TARIFFS, read_table, spread
 
 
@@ -89,7 +89,15 @@ def approx_distinct_numbers_per_log(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_top_numbers_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approximate.approx_top_numbers(_deduped(spark, data_dir))
+    """Numbers with a large share of line-fed calls.
+
+    The per-number counts are checkpointed to the session's shared checkpoint
+    folder, so the total and the cut read them instead of deduplicating the
+    lines twice.
+    """
+    shared_dir(spark)
+    counts = approximate.phone_counts(_deduped(spark, data_dir)).checkpoint(eager=True)
+    return approximate.top_numbers_from_counts(counts)
 
 
 def reject_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,12 @@ def test_top_numbers_shares(spark, data_root):
             assert phone not in reported
     for phone, estimate in reported.items():
         assert abs(estimate - exact[phone]) <= 0.001 * n
+
+
+def test_top_numbers_job_reads_checkpointed_counts(spark, data_root):
+    from callrate.plans import line_feed as line_jobs
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    job = sorted(tuple(r) for r in line_jobs.approx_top_numbers_lines(spark, data_dir).collect())
+    direct = approximate.approx_top_numbers(line_feed.dedupe_call_lines(_lines(spark, data_root)))
+    assert job == sorted(tuple(r) for r in direct.collect())
