@@ -187,14 +187,16 @@ def bill_call_logs(
     logs: DataFrame,
     tariff: Tariff = STANDARD_TARIFF,
     max_lines: int | None = DEFAULT_MAX_LINES,
-    on_error: str = "skip",
+    on_error: str = "fail",
 ) -> BillingResult:
     """Raw logs to bills: ``bills`` (``log_id, bill_cents``) and ``rejects`` (reject report).
 
-    ``on_error="skip"`` leaves refused logs to ``rejects``. ``on_error="fail"``
-    makes any action on ``bills`` fail on the first refused log it meets, with
-    an error naming that log and its code; since the failure aborts the job,
-    a write of ``bills`` leaves no partial output behind.
+    ``on_error="fail"`` (the default, as the original calculator refuses a
+    bad log outright) makes any action on ``bills`` fail on the first refused
+    log it meets, with an error naming that log and its code; since the
+    failure aborts the job, a write of ``bills`` leaves no partial output
+    behind. ``on_error="skip"`` bills the accepted logs and leaves refused
+    ones to ``rejects``.
     """
     if on_error not in ("skip", "fail"):
         raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")

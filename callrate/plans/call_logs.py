@@ -108,7 +108,7 @@ def top_billed_numbers(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
 
 def largest_bills(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    return reports.largest_bills(billing.bill_call_logs(_logs(spark, data_dir)).bills, k)
+    return reports.largest_bills(billing.bill_call_logs(_logs(spark, data_dir), on_error="skip").bills, k)
 
 
 def log_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,4 +258,4 @@ def tariff_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_bill_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from callrate.operators.approximate import approx_bill_percentiles as percentiles
 
-    return percentiles(billing.bill_call_logs(_logs(spark, data_dir)).bills)
+    return percentiles(billing.bill_call_logs(_logs(spark, data_dir), on_error="skip").bills)

@@ -47,13 +47,14 @@ def _same_form(path: str) -> F.Column:
     return F.regexp_replace(F.col(path), "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
 
 
-def read_call_logs(spark: SparkSession, path: str, id_col: str = "log_id") -> DataFrame:
-    """Loads a folder of text files, one call log per file: ``log_id bigint, log_text string``.
+def read_call_logs(spark: SparkSession, path: str, id_col: str | None = "log_id") -> DataFrame:
+    """Loads a folder of text files, one call log per file: ``log_id, log_text string``.
 
     Files are read whole as bytes and decoded as UTF-8, so nothing is split or
     trimmed: carriage returns, byte-order marks and trailing newlines stay.
-    The log id comes from the partition folder ``<id_col>=<id>`` that holds the
-    file. Files are read in parallel, one task per group of files.
+    With ``id_col`` the log id is the ``bigint`` value of the partition folder
+    ``<id_col>=<id>`` that holds the file; with ``id_col=None`` it is the
+    file's path. Files are read in parallel, one task per group of files.
 
     Spark plans no split for a zero-byte file, so no file source returns a
     row for one. Such files are empty logs, and they are recovered from the
@@ -61,18 +62,15 @@ def read_call_logs(spark: SparkSession, path: str, id_col: str = "log_id") -> Da
     (a distributed anti join on the path) become logs with text ``''``.
     """
     files = spark.read.format("binaryFile").load(path)
-    if id_col not in files.columns:
+    if id_col is not None and id_col not in files.columns:
         raise ValueError(f"expected files in folders named {id_col}=<id> under {path}")
-    read = files.select(
-        _same_form("path").alias("path"),
-        F.col(id_col).cast("bigint").alias("log_id"),
-        F.decode(F.col("content"), "UTF-8").alias("log_text"),
-    )
+    read = files.select(_same_form("path").alias("path"), F.decode(F.col("content"), "UTF-8").alias("log_text"))
     listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(
         _same_form("path").alias("path")
     )
+    empty = listed.join(read.select("path"), "path", "left_anti").withColumn("log_text", F.lit(""))
+    logs = read.unionByName(empty)
+    if id_col is None:
+        return logs.select(F.col("path").alias("log_id"), "log_text")
     folder_id = F.regexp_extract("path", f"[/\\\\]{id_col}=([^/\\\\]+)[/\\\\][^/\\\\]*$", 1)
-    empty = listed.join(read.select("path"), "path", "left_anti").select(
-        "path", folder_id.cast("bigint").alias("log_id"), F.lit("").alias("log_text")
-    )
-    return read.unionByName(empty).drop("path")
+    return logs.select(folder_id.cast("bigint").alias("log_id"), "log_text")

@@ -34,7 +34,7 @@ def test_distinct_numbers_per_log_within_five_percent(spark, data_root):
 
 
 def test_bill_percentiles_rank_error(spark, data_root):
-    bills = bill_call_logs(read_table(spark, os.path.join(data_root, "sf0.01"), "call_logs")).bills
+    bills = bill_call_logs(read_table(spark, os.path.join(data_root, "sf0.01"), "call_logs"), on_error="skip").bills
     values = sorted(r.bill_cents for r in bills.collect())
     n = len(values)
     rows = approximate.approx_bill_percentiles(bills).orderBy("p").collect()

@@ -35,6 +35,7 @@ PRICES = [
     ("+1:+5:+0", 9750),
 ]
 
+# Whole logs made up for the test, several of them malformed on purpose.
 LOGS = [
     (SAMPLE, 900),
     (SAMPLE[:-1], 900),
@@ -86,7 +87,7 @@ def test_price_of_one_call(spark):
 
 
 def test_whole_logs(logs):
-    result = bill_call_logs(logs)
+    result = bill_call_logs(logs, on_error="skip")
     bills = {r.log_id: r.bill_cents for r in result.bills.collect()}
     rejects = {r.log_id: r for r in result.rejects.collect()}
     for i, (_, want) in enumerate(LOGS):
@@ -96,7 +97,7 @@ def test_whole_logs(logs):
 
 
 def test_reject_details(logs):
-    rejects = {r.log_id: r for r in bill_call_logs(logs).rejects.collect()}
+    rejects = {r.log_id: r for r in bill_call_logs(logs, on_error="skip").rejects.collect()}
     assert (rejects[16].line_no, rejects[16].detail) == (None, "Log size out of range")
     assert (rejects[18].detail, rejects[19].detail) == ("Log has no calls", "Log is null")
     assert (rejects[21].line_no, rejects[21].detail) == (2, "Line 2 is too short")
@@ -105,7 +106,7 @@ def test_reject_details(logs):
 
 
 def test_statements_sum_to_bills(logs):
-    bills = {r.log_id: r.bill_cents for r in bill_call_logs(logs).bills.collect()}
+    bills = {r.log_id: r.bill_cents for r in bill_call_logs(logs, on_error="skip").bills.collect()}
     statement = itemised_statements(logs)
     from_statements = {r.log_id: r.bill_cents for r in total_bill(statement).collect()}
     assert from_statements == bills

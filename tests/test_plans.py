@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 def test_raw_log_bills_are_map_only(spark, data_root):
     logs = read_table(spark, os.path.join(data_root, "sf0.01"), "call_logs")
-    plan = _plan(bill_call_logs(logs).bills)
+    plan = _plan(bill_call_logs(logs, on_error="skip").bills)
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<log_id:bigint,log_text:string>" in plan

@@ -14,7 +14,7 @@ def _logs(spark, data_root):
 
 def test_each_log_is_billed_or_refused_once(spark, data_root):
     logs = _logs(spark, data_root)
-    result = billing.bill_call_logs(logs)
+    result = billing.bill_call_logs(logs, on_error="skip")
     ids = result.bills.select("log_id").unionByName(result.rejects.select("log_id"))
     assert ids.count() == ids.distinct().count() == logs.count()
 
@@ -29,8 +29,8 @@ def test_line_order_and_partitioning_do_not_change_bills(spark, data_root):
             F.array_join(F.reverse(F.split(F.rtrim("log_text", F.lit("\n")), "\n", -1)), "\n"),
         ).otherwise(F.col("log_text")),
     )
-    base = {tuple(r) for r in billing.bill_call_logs(logs).bills.collect()}
-    moved = {tuple(r) for r in billing.bill_call_logs(reversed_lines.repartition(7)).bills.collect()}
+    base = {tuple(r) for r in billing.bill_call_logs(logs, on_error="skip").bills.collect()}
+    moved = {tuple(r) for r in billing.bill_call_logs(reversed_lines.repartition(7), on_error="skip").bills.collect()}
     assert base == moved
 
 
@@ -44,7 +44,7 @@ def test_outcomes_agree_with_bills_and_rejects(spark, data_root):
     logs = _logs(spark, data_root)
     outcomes = reports.log_outcomes(logs)
     billed = outcomes.where("status = 'billed'").select("log_id", "bill_cents")
-    assert billed.exceptAll(billing.bill_call_logs(logs).bills).count() == 0
+    assert billed.exceptAll(billing.bill_call_logs(logs, on_error="skip").bills).count() == 0
     refused = outcomes.where("status = 'refused'").select("log_id", "error_code", "line_no", "detail")
     assert refused.exceptAll(validation.reject_report(logs)).count() == 0
 
@@ -73,8 +73,8 @@ def test_statements_in_the_row_equal_statements_over_calls(spark, data_root):
 
 def test_lifting_the_cap_only_adds_bills(spark, data_root):
     logs = _logs(spark, data_root)
-    capped = billing.bill_call_logs(logs).bills
-    uncapped = billing.bill_call_logs(logs, max_lines=None).bills
+    capped = billing.bill_call_logs(logs, on_error="skip").bills
+    uncapped = billing.bill_call_logs(logs, max_lines=None, on_error="skip").bills
     assert capped.exceptAll(uncapped).count() == 0
     assert uncapped.count() >= capped.count()
     statements = billing.itemised_statements(logs, max_lines=None)

@@ -35,7 +35,7 @@ def test_files_round_trip_exactly(spark, scratch):
 def test_application_bills_a_folder_and_replaces_its_output(spark, scratch):
     folder = _write_folder(scratch)
     out = os.path.join(scratch, "out")
-    expected = bill_call_logs(spark.createDataFrame(list(TEXTS.items()), "log_id bigint, log_text string"))
+    expected = bill_call_logs(spark.createDataFrame(list(TEXTS.items()), "log_id bigint, log_text string"), on_error="skip")
     first = sorted(tuple(r) for r in bill_log_files(spark, folder, out).collect())
     assert first == sorted(tuple(r) for r in expected.bills.collect())
     assert main([folder, out]) == 0
@@ -44,3 +44,10 @@ def test_application_bills_a_folder_and_replaces_its_output(spark, scratch):
     assert [(r.log_id, r.error_code) for r in rejects] == [(3, "BAD_DURATION"), (5, "LOG_SIZE")] or sorted(
         (r.log_id, r.error_code) for r in rejects
     ) == [(3, "BAD_DURATION"), (5, "LOG_SIZE")]
+
+
+def test_log_ids_can_be_file_paths(spark, scratch):
+    logs = read_call_logs(spark, _write_folder(scratch), id_col=None).collect()
+    assert len(logs) == len(TEXTS)
+    by_folder = {int(r.log_id.split("log_id=")[1].split("/")[0]): r.log_text for r in logs}
+    assert by_folder == TEXTS

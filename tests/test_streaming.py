@@ -66,7 +66,7 @@ def test_feed_bills_survive_restarts_and_batch_sizes(spark, data_root, scratch,
     assert normalise(tables.rejects.read().collect()) == normalise(one_go.rejects.read().collect())
     # The current version of every log lands in exactly one table.
     latest = delivery_feed.latest_feed_versions(read_table(spark, os.path.join(data_root, "sf0.01"), "log_feed"))
-    expected = bill_call_logs(latest.select("log_id", "log_text")).bills
+    expected = bill_call_logs(latest.select("log_id", "log_text"), on_error="skip").bills
     assert normalise(tables.bills.read().select("log_id", "bill_cents").collect()) == normalise(expected.collect())
     n_logs = tables.bills.read().count() + tables.rejects.read().count()
     assert n_logs == latest.count()
@@ -107,6 +107,6 @@ def test_backfill_resumes_without_duplicates(spark, data_root, scratch):
         _stage(paths, upto, source)
         backfill.backfill_bills(spark, source, out, ckpt)
     logs = read_table(spark, os.path.join(data_root, "sf0.01"), "call_logs")
-    want = bill_call_logs(logs)
+    want = bill_call_logs(logs, on_error="skip")
     assert normalise(backfill.read_backfill(spark, out).collect()) == normalise(want.bills.collect())
     assert normalise(backfill.read_backfill(spark, out, "rejects").collect()) == normalise(want.rejects.collect())
