@@ -33,12 +33,17 @@ def build_session(app_name: str = "callrate", master: str | None = None) -> Spar
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session has none, as in a local run, a fresh local folder is made
-    and set as the checkpoint folder, so later calls agree on it.
+    Jobs keep their tables, checkpoints and stream state there, so every
+    executor must see it. When a local session (master ``local[...]``) has
+    none, a fresh local folder is made and set as the checkpoint folder, so
+    later calls agree on it; on a cluster a missing setting is an error,
+    since a machine-local folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the whole cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="callrate-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
