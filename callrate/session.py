@@ -40,7 +40,10 @@ def shared_dir(spark: SparkSession) -> str:
     since a machine-local folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not current and spark.conf.get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        current = sc.getCheckpointDir()
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the whole cluster")
