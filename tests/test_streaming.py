@@ -110,3 +110,13 @@ def test_backfill_resumes_without_duplicates(spark, data_root, scratch):
     want = bill_call_logs(logs, on_error="skip")
     assert normalise(backfill.read_backfill(spark, out).collect()) == normalise(want.bills.collect())
     assert normalise(backfill.read_backfill(spark, out, "rejects").collect()) == normalise(want.rejects.collect())
+
+
+def test_dedupe_stream_with_a_horizon_drops_the_same_copies(spark, data_root, scratch, feed_files):
+    paths, source = feed_files
+    _stage(paths, 6, source)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    feeds.dedupe_feed_stream(spark, source, out, ckpt, max_files_per_trigger=2, dedupe_horizon="3650 days")
+    got = spark.read.parquet(out)
+    want = delivery_feed.dedupe_log_feed(read_table(spark, os.path.join(data_root, "sf0.01"), "log_feed"))
+    assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
