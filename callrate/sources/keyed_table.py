@@ -6,6 +6,11 @@ number was started before. A row is either a new state of its key or a
 tombstone (``_deleted``). Reading resolves, per key, the row of the highest
 commit and drops tombstones.
 
+A commit may also be a snapshot: the whole resolved table as of that
+commit, marked by a ``_SNAPSHOT`` file. Reads start from the latest snapshot,
+so a table that takes a commit per micro-batch stays cheap to read when it
+snapshots every so many commits. Older commits are left in place.
+
 That gives three properties the billing jobs rely on:
 
 * a retried commit replaces its own partial output, so a job stopped at
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 
 COMMIT = "commit"
 DELETED = "_deleted"
+SNAPSHOT_MARKER = "_SNAPSHOT"
 
 
 class KeyedTable:
@@ -41,8 +47,8 @@ class KeyedTable:
         jpath = jvm.org.apache.hadoop.fs.Path(self.path)
         return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def commits(self) -> list[int]:
-        """Numbers of the commits whose writes completed."""
+    def _listing(self) -> list[tuple[int, bool]]:
+        """``(commit, is_snapshot)`` of the commits whose writes completed, in order."""
         jpath, fs = self._fs()
         if not fs.exists(jpath):
             return []
@@ -51,16 +57,42 @@ class KeyedTable:
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(f"{COMMIT}="):
                 if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                    done.append(int(name.split("=", 1)[1]))
+                    snapshot = fs.exists(status.getPath().suffix(f"/{SNAPSHOT_MARKER}"))
+                    done.append((int(name.split("=", 1)[1]), snapshot))
         return sorted(done)
 
+    def commits(self) -> list[int]:
+        """Numbers of the commits whose writes completed."""
+        return [c for c, _ in self._listing()]
+
     def last_commit(self) -> int | None:
         done = self.commits()
         return done[-1] if done else None
 
-    def write(self, changes: DataFrame, commit: int, deleted_keys: DataFrame | None = None) -> None:
-        """Commits ``changes`` (rows with all table columns) and tombstones for ``deleted_keys``."""
+    def write(
+        self, changes: DataFrame, commit: int, deleted_keys: DataFrame | None = None, snapshot: bool = False
+    ) -> None:
+        """Commits ``changes`` (rows with all table columns) and tombstones for ``deleted_keys``.
+
+        With ``snapshot`` the commit holds the whole table as of this commit:
+        the table as of the previous commits, minus the changed and deleted
+        keys, plus the changed rows.
+        """
         rows = changes.select(*self.columns).withColumn(DELETED, F.lit(False))
+        target = f"{self.path}/{COMMIT}={commit}"
+        if snapshot:
+            before = self.read(up_to=commit - 1)
+            if before is not None:
+                touched = changes.select(*self.keys)
+                if deleted_keys is not None:
+                    touched = touched.unionByName(deleted_keys.select(*self.keys))
+                kept = before.join(touched, self.keys, "left_anti").select(*self.columns)
+                rows = rows.unionByName(kept.withColumn(DELETED, F.lit(False)))
+            rows.write.mode("overwrite").parquet(target)
+            jvm = self.spark.sparkContext._jvm
+            marker = jvm.org.apache.hadoop.fs.Path(f"{target}/{SNAPSHOT_MARKER}")
+            marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+            return
         if deleted_keys is not None:
             tombstones = deleted_keys.select(*self.keys).select(
                 *[
@@ -69,17 +101,19 @@ class KeyedTable:
                 ]
             ).withColumn(DELETED, F.lit(True))
             rows = rows.unionByName(tombstones)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{COMMIT}={commit}")
+        rows.write.mode("overwrite").parquet(target)
 
     def read(self, up_to: int | None = None, with_commit: bool = False) -> DataFrame | None:
         """Current rows (latest commit per key, tombstones dropped); None if nothing is committed.
 
-        ``up_to`` reads the table as it was after that commit.
+        ``up_to`` reads the table as it was after that commit. Only the latest
+        snapshot at or before it and the commits after that are read.
         """
-        done = [c for c in self.commits() if up_to is None or c <= up_to]
-        if not done:
+        listing = [(c, snap) for c, snap in self._listing() if up_to is None or c <= up_to]
+        if not listing:
             return None
-        paths = [f"{self.path}/{COMMIT}={c}" for c in done]
+        start = max((c for c, snap in listing if snap), default=listing[0][0])
+        paths = [f"{self.path}/{COMMIT}={c}" for c, _ in listing if c >= start]
         raw = self.spark.read.option("basePath", self.path).parquet(*paths)
         value_cols = [c for c in self.columns if c not in self.keys]
         latest = raw.groupBy(*self.keys).agg(

@@ -97,21 +97,35 @@ def dedupe_feed_stream(
     _run(writer)
 
 
+# Micro-batches between snapshots of the keyed tables a stream upserts into.
+SNAPSHOT_EVERY = 100
+
+
+def _is_snapshot(batch_id: int, snapshot_every: int) -> bool:
+    return snapshot_every > 0 and batch_id > 0 and batch_id % snapshot_every == 0
+
+
 class FeedBillTables:
     """Bills and rejects of the feed's current versions, keyed by ``log_id``."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, snapshot_every: int = SNAPSHOT_EVERY):
         self.bills = KeyedTable(spark, f"{out_dir}/bills", "log_id", FEED_BILLS_COLUMNS)
         self.rejects = KeyedTable(spark, f"{out_dir}/rejects", "log_id", FEED_REJECTS_COLUMNS)
+        self.snapshot_every = snapshot_every
 
     def upsert(self, current: DataFrame, batch_id: int) -> None:
         """Bills the current versions of the logs updated in one micro-batch and upserts both tables."""
         outcome = reports.log_outcomes(current, keep=("delivery_id", "sent_at")).persist()
+        snapshot = _is_snapshot(batch_id, self.snapshot_every)
         try:
             billed = outcome.where(F.col("status") == reports.BILLED)
             refused = outcome.where(F.col("status") == reports.REFUSED)
-            self.bills.write(billed.select(*FEED_BILLS_COLUMNS), batch_id, deleted_keys=refused.select("log_id"))
-            self.rejects.write(refused.select(*FEED_REJECTS_COLUMNS), batch_id, deleted_keys=billed.select("log_id"))
+            self.bills.write(
+                billed.select(*FEED_BILLS_COLUMNS), batch_id, deleted_keys=refused.select("log_id"), snapshot=snapshot
+            )
+            self.rejects.write(
+                refused.select(*FEED_REJECTS_COLUMNS), batch_id, deleted_keys=billed.select("log_id"), snapshot=snapshot
+            )
         finally:
             outcome.unpersist()
 
@@ -122,6 +136,7 @@ def bill_feed_stream(
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> FeedBillTables:
     """Bills delivered logs continuously, keeping one current bill per log.
 
@@ -131,9 +146,10 @@ def bill_feed_stream(
     or by an older version arriving late, and it does not depend on how the
     stream is cut into batches. Each micro-batch emits the logs it touched
     (update mode); their current text is billed and upserted into the bills
-    and rejects tables under ``out_dir`` as commit number ``batch_id``.
+    and rejects tables under ``out_dir`` as commit number ``batch_id``; every
+    ``snapshot_every`` batches the commit is a snapshot of the whole table.
     """
-    tables = FeedBillTables(spark, out_dir)
+    tables = FeedBillTables(spark, out_dir, snapshot_every)
     feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
     current = feed.groupBy("log_id").agg(F.max(F.struct("sent_at", "delivery_id", "log_text")).alias("v")).select(
         "log_id", "v.delivery_id", "v.sent_at", "v.log_text"
@@ -153,13 +169,15 @@ def totals_by_number_stream(
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> KeyedTable:
     """Running calls and cents per line-fed log and number while lines stream in.
 
     Lines are deduplicated on ``(log_id, line_no)`` in checkpointed state, so a
     line delivered twice counts once; well-formed lines are priced and summed
     per ``(log_id, phone)`` in a streaming aggregation. Each micro-batch
-    upserts the totals it changed into the keyed table at ``out_dir``.
+    upserts the totals it changed into the keyed table at ``out_dir``, as a
+    snapshot every ``snapshot_every`` batches.
     """
     table = KeyedTable(spark, out_dir, ("log_id", "phone"), TOTALS_COLUMNS)
     lines = read_stream(spark, source, LINES_SCHEMA, max_files_per_trigger).dropDuplicates(["log_id", "line_no"])
@@ -172,7 +190,9 @@ def totals_by_number_stream(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id))
+        .foreachBatch(
+            lambda batch, batch_id: table.write(batch, batch_id, snapshot=_is_snapshot(batch_id, snapshot_every))
+        )
     )
     _run(writer)
     return table

@@ -58,7 +58,7 @@ def test_feed_bills_survive_restarts_and_batch_sizes(spark, data_root, scratch,
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (1, 3, 3, 6):
         _stage(paths, upto, source)
-        tables = feeds.bill_feed_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+        tables = feeds.bill_feed_stream(spark, source, out, ckpt, max_files_per_trigger=1, snapshot_every=2)
     one_go = feeds.bill_feed_stream(
         spark, source, os.path.join(scratch, "one_go"), os.path.join(scratch, "ckpt2")
     )
@@ -81,6 +81,13 @@ def test_a_replayed_batch_is_not_applied_twice(spark, scratch):
     table.write(update, 1, deleted_keys=spark.createDataFrame([(1,)], "log_id bigint"))
     assert sorted(tuple(r) for r in table.read().collect()) == [(2, 25)]
     assert sorted(tuple(r) for r in table.read(up_to=0).collect()) == [(1, 10), (2, 20)]
+    insert = spark.createDataFrame([(3, 30)], "log_id bigint, bill_cents bigint")
+    for _ in range(2):
+        table.write(insert, 2, deleted_keys=spark.createDataFrame([(2,)], "log_id bigint"), snapshot=True)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(3, 30)]
+    table.write(spark.createDataFrame([(1, 11)], "log_id bigint, bill_cents bigint"), 3)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 11), (3, 30)]
+    assert sorted(tuple(r) for r in table.read(up_to=1).collect()) == [(2, 25)]
 
 
 def test_running_totals_survive_restarts(spark, data_root, scratch):
@@ -91,7 +98,7 @@ def test_running_totals_survive_restarts(spark, data_root, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (2, 4, 5):
         _stage(paths, upto, source)
-        table = feeds.totals_by_number_stream(spark, source, out, ckpt, max_files_per_trigger=2)
+        table = feeds.totals_by_number_stream(spark, source, out, ckpt, max_files_per_trigger=1, snapshot_every=2)
     lines = read_table(spark, os.path.join(data_root, "sf0.01"), "call_lines")
     want = line_feed.totals_by_number_lines(line_feed.dedupe_call_lines(lines))
     assert normalise(table.read().collect()) == normalise(want.collect())
