@@ -39,3 +39,11 @@ def test_line_bills_combine_before_every_shuffle(spark, data_root):
     plan = _plan(bill_call_lines(dedupe_call_lines(lines)).bills)
     assert "SinglePartition" not in plan
     assert plan.count("partial_") >= 3
+
+
+def test_size_guard_reaches_the_scan(spark, data_root):
+    from callrate.operators.validation import filter_log_size
+
+    logs = read_table(spark, os.path.join(data_root, "sf0.01"), "call_logs")
+    plan = _plan(filter_log_size(logs))
+    assert "PushedFilters: [IsNotNull(log_text), Not(EqualTo(log_text,))]" in plan
