@@ -66,8 +66,9 @@ class BillTables:
         finally:
             outcome.unpersist()
 
-    def versions(self) -> DataFrame | None:
-        bills, rejects = self.bills.read(), self.rejects.read()
+    def versions(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """``log_id`` and the version columns held for each log (only ``keys``' logs when given)."""
+        bills, rejects = self.bills.read(keys=keys), self.rejects.read(keys=keys)
         if bills is None or rejects is None:
             return None
         return bills.select("log_id", *VERSION_COLUMNS).unionByName(rejects.select("log_id", *VERSION_COLUMNS))
@@ -98,7 +99,7 @@ def merge_feed(tables: BillTables, feed: DataFrame) -> bool:
         F.col("delivery_id").alias("version_delivery_id"),
         F.col("sent_at").alias("version_sent_at"),
     )
-    held = tables.versions()
+    held = tables.versions(keys=latest.select("log_id"))
     if held is not None:
         held = held.select(
             "log_id",

@@ -103,11 +103,15 @@ class KeyedTable:
             rows = rows.unionByName(tombstones)
         rows.write.mode("overwrite").parquet(target)
 
-    def read(self, up_to: int | None = None, with_commit: bool = False) -> DataFrame | None:
+    def read(
+        self, up_to: int | None = None, with_commit: bool = False, keys: DataFrame | None = None
+    ) -> DataFrame | None:
         """Current rows (latest commit per key, tombstones dropped); None if nothing is committed.
 
         ``up_to`` reads the table as it was after that commit. Only the latest
         snapshot at or before it and the commits after that are read.
+        ``keys`` restricts the result to those keys before any aggregation, so
+        looking up a few keys in a large table costs a scan, not a full merge.
         """
         listing = [(c, snap) for c, snap in self._listing() if up_to is None or c <= up_to]
         if not listing:
@@ -115,6 +119,8 @@ class KeyedTable:
         start = max((c for c, snap in listing if snap), default=listing[0][0])
         paths = [f"{self.path}/{COMMIT}={c}" for c, _ in listing if c >= start]
         raw = self.spark.read.option("basePath", self.path).parquet(*paths)
+        if keys is not None:
+            raw = raw.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
         value_cols = [c for c in self.columns if c not in self.keys]
         latest = raw.groupBy(*self.keys).agg(
             F.max(F.struct(F.col(COMMIT), *[F.col(c) for c in value_cols], F.col(DELETED))).alias("_row")
