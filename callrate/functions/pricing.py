@@ -49,10 +49,13 @@ STANDARD_TARIFF = Tariff()
 TARIFF_COLUMNS = ("cents_per_second", "cents_per_minute", "threshold_minutes", "per_second_hour_factor")
 
 
-def _rates(tariff: Tariff | None) -> tuple[Column, Column, Column, Column]:
-    """Literal rates of ``tariff``, or the rate columns of a joined tariff table when None."""
+def _rates(tariff) -> tuple[Column, Column, Column, Column]:
+    """Rates as columns: literals of a ``Tariff``, the rate columns of a joined tariff table when
+    None, or four given columns in ``TARIFF_COLUMNS`` order."""
     if tariff is None:
         return tuple(F.col(c) for c in TARIFF_COLUMNS)
+    if isinstance(tariff, tuple):
+        return tariff
     return tariff.columns()
 
 

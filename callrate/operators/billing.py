@@ -315,3 +315,40 @@ def itemised_statements(
 def statement_from_rated(rated: DataFrame) -> DataFrame:
     """``total_by_number`` -> ``rank_numbers`` -> ``waive_first_number`` over rated calls."""
     return waive_first_number(rank_numbers(total_by_number(rated))).select(*STATEMENT_COLUMNS)
+
+
+def bills_under_tariffs(
+    logs: DataFrame, tariffs: DataFrame, max_lines: int | None = DEFAULT_MAX_LINES
+) -> DataFrame | None:
+    """Each accepted log's bill under every tariff: ``tariff_id, log_id, rated_cents, bill_cents, standard_cents``.
+
+    The waived number does not depend on the tariff. When the tariff table is
+    within the shipping bound, each accepted log is expanded under every
+    tariff and its lines are priced and folded in its row, so this is
+    map-only; ``standard_cents`` is the log's bill on the standard tariff,
+    carried along for comparisons. Returns None for a larger tariff table;
+    callers then reprice exploded calls instead.
+    """
+    from callrate.functions.pricing import TARIFF_COLUMNS
+    from callrate.operators.rating import tariff_literals
+
+    table = tariff_literals(tariffs.select("tariff_id", *TARIFF_COLUMNS))
+    if table is None:
+        return None
+    accepted = with_bill(_accepted(_checked(logs, max_lines))).select(
+        "log_id",
+        "_lines",
+        (F.col("_bill.rated_cents") - F.col("_bill.waived_cents")).alias("standard_cents"),
+        F.explode(table).alias("_t"),
+    )
+    rates = tuple(F.col("_t")[c] for c in TARIFF_COLUMNS)
+    billed = accepted.withColumn("_priced", _priced_lines(F.col("_lines"), rates)).withColumn(
+        "_bill", _fold_bill(F.col("_priced"))
+    )
+    return billed.select(
+        F.col("_t.tariff_id").alias("tariff_id"),
+        "log_id",
+        F.col("_bill.rated_cents").alias("rated_cents"),
+        (F.col("_bill.rated_cents") - F.col("_bill.waived_cents")).alias("bill_cents"),
+        "standard_cents",
+    )

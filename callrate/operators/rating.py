@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrate.functions.pricing import STANDARD_TARIFF, TARIFF_COLUMNS, Tariff, call_cents, call_tier
@@ -18,6 +18,22 @@ def rate_calls(calls: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     return calls.withColumns({"tier": call_tier(mm, tariff), "cents": call_cents(hh, mm, ss, tariff)})
 
 
+def tariff_literals(rates: DataFrame, max_rows: int = TARIFF_BROADCAST_ROWS) -> Column | None:
+    """The rows of a tariff table as a literal ``array<struct>``, or None when it has more than ``max_rows``.
+
+    The table is counted first; only a table within the bound is collected and
+    shipped with the plan.
+    """
+    if rates.count() > max_rows:
+        return None
+    return F.array(
+        *[
+            F.struct(*[F.lit(row[c]).cast(rates.schema[c].dataType).alias(c) for c in rates.columns])
+            for row in rates.collect()
+        ]
+    )
+
+
 def rate_calls_under_tariffs(
     calls: DataFrame, tariffs: DataFrame, broadcast_rows: int = TARIFF_BROADCAST_ROWS
 ) -> DataFrame:
@@ -33,18 +49,12 @@ def rate_calls_under_tariffs(
     so no task holds more than about ``broadcast_rows`` tariffs.
     """
     rates = tariffs.select("tariff_id", *TARIFF_COLUMNS)
-    n_tariffs = rates.count()
+    table = tariff_literals(rates, broadcast_rows)
     hh, mm, ss = F.col("hh"), F.col("mm"), F.col("ss")
-    if n_tariffs <= broadcast_rows:
-        table = F.array(
-            *[
-                F.struct(*[F.lit(row[c]).cast(rates.schema[c].dataType).alias(c) for c in rates.columns])
-                for row in rates.collect()
-            ]
-        )
+    if table is not None:
         spread = calls.withColumn("_tariff", F.explode(table)).select(*calls.columns, "_tariff.*")
     else:
-        n_buckets = -(-n_tariffs // broadcast_rows)
+        n_buckets = -(-rates.count() // broadcast_rows)
         bucketed = rates.withColumn("_bucket", F.pmod(F.xxhash64("tariff_id"), F.lit(n_buckets)))
         buckets = F.sequence(F.lit(0).cast("bigint"), F.lit(n_buckets - 1).cast("bigint"))
         spread = calls.withColumn("_bucket", F.explode(buckets))

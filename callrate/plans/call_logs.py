@@ -185,11 +185,15 @@ def rate_calls_under_tariffs_of(calls: DataFrame, tariffs: DataFrame) -> DataFra
 def bills_under_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each accepted log would be billed under each tariff: ``tariff_id, log_id, bill_cents``.
 
-    The waived number does not depend on the tariff, so bills come from
-    per-number totals with ``bills_from_totals``, shuffled by log and tariff.
+    With a tariff table within the shipping bound, every log is billed under
+    every tariff in its own row (no shuffle). Otherwise calls are repriced
+    and summed per tariff, log and number, then per tariff and log; the
+    waived number does not depend on the tariff.
     """
-    repriced = rate_calls_under_tariffs(spark, data_dir)
-    return _bills_under_tariffs(repriced)
+    in_row = billing.bills_under_tariffs(_logs(spark, data_dir), _tariffs(spark, data_dir))
+    if in_row is not None:
+        return in_row.select("tariff_id", "log_id", "bill_cents")
+    return _bills_under_tariffs(rate_calls_under_tariffs(spark, data_dir))
 
 
 def _bills_under_tariffs(repriced: DataFrame) -> DataFrame:
@@ -204,8 +208,43 @@ def tariff_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: ``tariff_id, tariff_code, n_logs, rated_cents, billed_cents,
     diff_cents, change_ratio``. Each accepted log's standard bill is computed
-    in its row and carried with its calls through the repricing, so the logs
-    are read once and the standard total comes out of the same aggregation.
+    in its row and carried along with its bills under every tariff, so the
+    logs are read once and the standard total comes out of the same
+    aggregation, whose only shuffle carries one partial row per tariff and task.
+    """
+    per_log = billing.bills_under_tariffs(_logs(spark, data_dir), _tariffs(spark, data_dir))
+    if per_log is None:
+        per_log = _repriced_per_log(spark, data_dir)
+    per_tariff = per_log.groupBy("tariff_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_logs"),
+        F.sum("rated_cents").cast("bigint").alias("rated_cents"),
+        F.sum("bill_cents").cast("bigint").alias("billed_cents"),
+        F.sum("standard_cents").cast("bigint").alias("standard_cents"),
+    )
+    standard = F.coalesce(F.col("standard_cents"), F.lit(0))
+    billed = F.coalesce(F.col("billed_cents"), F.lit(0))
+    return (
+        _tariffs(spark, data_dir)
+        .select("tariff_id", "tariff_code")
+        .join(per_tariff, "tariff_id", "left")
+        .select(
+            "tariff_id",
+            "tariff_code",
+            F.coalesce("n_logs", F.lit(0)).cast("bigint").alias("n_logs"),
+            F.coalesce("rated_cents", F.lit(0)).cast("bigint").alias("rated_cents"),
+            billed.cast("bigint").alias("billed_cents"),
+            (billed - standard).cast("bigint").alias("diff_cents"),
+            F.when(standard != 0, (billed - standard) / standard).cast("double").alias("change_ratio"),
+        )
+    )
+
+
+def _repriced_per_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``tariff_id, log_id, rated_cents, bill_cents, standard_cents`` through exploded calls.
+
+    For tariff tables beyond the shipping bound: each accepted log's standard
+    bill is computed in its row and carried with its calls through the
+    repricing.
     """
     accepted = billing.with_bill(billing._accepted(billing._checked(_logs(spark, data_dir), DEFAULT_MAX_LINES)))
     calls = accepted.select(
@@ -225,33 +264,10 @@ def tariff_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     per_number = repriced.groupBy("tariff_id", "log_id", "phone").agg(
         F.sum("cents").alias("cents"), F.max("_standard_bill").alias("_standard_bill")
     )
-    per_log = per_number.groupBy("tariff_id", "log_id").agg(
-        F.sum("cents").alias("rated"),
-        (F.sum("cents") - F.min_by("cents", "phone")).alias("billed"),
-        F.max("_standard_bill").alias("standard"),
-    )
-    per_tariff = per_log.groupBy("tariff_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_logs"),
-        F.sum("rated").cast("bigint").alias("rated_cents"),
-        F.sum("billed").cast("bigint").alias("billed_cents"),
-        F.sum("standard").cast("bigint").alias("standard_cents"),
-    )
-    standard = F.coalesce(F.col("standard_cents"), F.lit(0))
-    return (
-        _tariffs(spark, data_dir)
-        .select("tariff_id", "tariff_code")
-        .join(per_tariff, "tariff_id", "left")
-        .select(
-            "tariff_id",
-            "tariff_code",
-            F.coalesce("n_logs", F.lit(0)).cast("bigint").alias("n_logs"),
-            F.coalesce("rated_cents", F.lit(0)).cast("bigint").alias("rated_cents"),
-            F.coalesce("billed_cents", F.lit(0)).cast("bigint").alias("billed_cents"),
-            (F.coalesce("billed_cents", F.lit(0)) - standard).cast("bigint").alias("diff_cents"),
-            F.when(standard != 0, (F.coalesce("billed_cents", F.lit(0)) - standard) / standard)
-            .cast("double")
-            .alias("change_ratio"),
-        )
+    return per_number.groupBy("tariff_id", "log_id").agg(
+        F.sum("cents").alias("rated_cents"),
+        (F.sum("cents") - F.min_by("cents", "phone")).alias("bill_cents"),
+        F.max("_standard_bill").alias("standard_cents"),
     )
 
 

@@ -115,3 +115,13 @@ def test_staleness_does_not_depend_on_arrival_pieces(spark, data_root):
     for piece in (1, 60_000_000, 10**15):
         other = delivery_feed.stale_feed_deliveries(feed, piece_micros=piece)
         assert sorted(tuple(r) for r in other.collect()) == hourly
+
+
+def test_tariff_bills_in_the_row_equal_bills_through_repriced_calls(spark, data_root):
+    from callrate.plans import call_logs as log_jobs
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    in_row = billing.bills_under_tariffs(_logs(spark, data_root), read_table(spark, data_dir, "tariffs"))
+    through_calls = log_jobs._repriced_per_log(spark, data_dir)
+    assert in_row.exceptAll(through_calls).count() == 0 and through_calls.exceptAll(in_row).count() == 0
+    assert "Exchange" not in in_row._jdf.queryExecution().executedPlan().toString()
