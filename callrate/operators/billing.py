@@ -191,8 +191,7 @@ def bill_call_logs(
 ) -> BillingResult:
     """Raw logs to bills: ``bills`` (``log_id, bill_cents``) and ``rejects`` (reject report).
 
-    ``on_error="fail"`` (the default, as the original calculator refuses a
-    bad log outright) makes any action on ``bills`` fail on the first refused
+    ``on_error="fail"`` (the default: a run refuses a bad log outright) makes any action on ``bills`` fail on the first refused
     log it meets, with an error naming that log and its code; since the
     failure aborts the job, a write of ``bills`` leaves no partial output
     behind. ``on_error="skip"`` bills the accepted logs and leaves refused

@@ -63,7 +63,7 @@ def bill_call_logs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def bill_call_logs_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bills raw logs like the original calculator: one refused log fails the whole run.
+    """Bills raw logs all or nothing: one refused log fails the whole run.
 
     The error names a refused log and its code, and no bills are written.
     """
