@@ -179,6 +179,11 @@ def _accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("_verdict.error_code").isNull())
 
 
+def accepted_logs(logs: DataFrame, max_lines: int | None = DEFAULT_MAX_LINES) -> DataFrame:
+    """The logs the reject report does not refuse, with their ``_lines`` array and ``n_lines``."""
+    return _accepted(_checked(logs, max_lines))
+
+
 def _refused(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("_verdict.error_code").isNotNull()).select("log_id", "_verdict.*")
 

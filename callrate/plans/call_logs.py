@@ -214,7 +214,7 @@ def tariff_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     per_log = billing.bills_under_tariffs(_logs(spark, data_dir), _tariffs(spark, data_dir))
     if per_log is None:
-        per_log = _repriced_per_log(spark, data_dir)
+        per_log = repriced_per_log(spark, data_dir)
     per_tariff = per_log.groupBy("tariff_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_logs"),
         F.sum("rated_cents").cast("bigint").alias("rated_cents"),
@@ -239,14 +239,14 @@ def tariff_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _repriced_per_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def repriced_per_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tariff_id, log_id, rated_cents, bill_cents, standard_cents`` through exploded calls.
 
     For tariff tables beyond the shipping bound: each accepted log's standard
     bill is computed in its row and carried with its calls through the
     repricing.
     """
-    accepted = billing.with_bill(billing._accepted(billing._checked(_logs(spark, data_dir), DEFAULT_MAX_LINES)))
+    accepted = billing.with_bill(billing.accepted_logs(_logs(spark, data_dir)))
     calls = accepted.select(
         "log_id",
         (F.col("_bill.rated_cents") - F.col("_bill.waived_cents")).alias("_standard_bill"),

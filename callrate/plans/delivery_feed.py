@@ -147,7 +147,7 @@ def bill_all_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = BillTables(spark, f"{out_dir}/by_log")
     load_logs(tables, read_table(spark, data_dir, CALL_LOGS))
     merge_feed(tables, _feed(spark, data_dir))
-    line_jobs.write_line_billing(line_jobs._deduped(spark, data_dir), f"{out_dir}/by_line")
+    line_jobs.write_line_billing(line_jobs.deduped_lines(spark, data_dir), f"{out_dir}/by_line")
 
     def source(version: F.Column) -> F.Column:
         return F.when(version.isNotNull(), F.lit("feed")).otherwise(F.lit("logs"))

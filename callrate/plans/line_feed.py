@@ -16,23 +16,24 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(lines, "log_id", "line_no")
 
 
-def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line-fed lines with repeated deliveries dropped."""
     return line_feed.dedupe_call_lines(_lines(spark, data_dir))
 
 
 def dedupe_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drops repeated deliveries of a line; writes the deduplicated lines table."""
     out_dir = out_dir or job_dir(spark, "dedupe_call_lines")
-    _deduped(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/lines")
+    deduped_lines(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/lines")
     return spark.read.parquet(f"{out_dir}/lines")
 
 
 def find_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_feed.find_malformed_lines(_deduped(spark, data_dir))
+    return line_feed.find_malformed_lines(deduped_lines(spark, data_dir))
 
 
 def reject_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_feed.reject_report_lines(_deduped(spark, data_dir))
+    return line_feed.reject_report_lines(deduped_lines(spark, data_dir))
 
 
 def write_line_billing(lines: DataFrame, out_dir: str) -> None:
@@ -56,7 +57,7 @@ def write_line_billing(lines: DataFrame, out_dir: str) -> None:
 def bill_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bills line-fed logs with no size cap; writes bills and rejects tables."""
     out_dir = out_dir or job_dir(spark, "bill_call_lines")
-    write_line_billing(_deduped(spark, data_dir), out_dir)
+    write_line_billing(deduped_lines(spark, data_dir), out_dir)
     return spark.read.parquet(f"{out_dir}/bills")
 
 
@@ -67,7 +68,7 @@ def statement_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     statement is built, so the lines are read, deduplicated and summed once.
     """
     out_dir = out_dir or job_dir(spark, "statement_call_lines")
-    totals = line_feed.number_totals(_deduped(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = line_feed.number_totals(deduped_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         line_feed.statement_from_totals(totals).write.mode("overwrite").parquet(f"{out_dir}/statements")
     finally:
@@ -76,7 +77,7 @@ def statement_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def distinct_numbers_per_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_feed.distinct_numbers_per_log(_deduped(spark, data_dir))
+    return line_feed.distinct_numbers_per_log(deduped_lines(spark, data_dir))
 
 
 def approx_distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,17 +97,17 @@ def approx_top_numbers_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines twice.
     """
     shared_dir(spark)
-    counts = approximate.phone_counts(_deduped(spark, data_dir)).checkpoint(eager=True)
+    counts = approximate.phone_counts(deduped_lines(spark, data_dir)).checkpoint(eager=True)
     return approximate.top_numbers_from_counts(counts)
 
 
 def reject_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_feed.reject_summary_lines(_deduped(spark, data_dir))
+    return line_feed.reject_summary_lines(deduped_lines(spark, data_dir))
 
 
 def number_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_feed.number_usage_lines(_deduped(spark, data_dir))
+    return line_feed.number_usage_lines(deduped_lines(spark, data_dir))
 
 
 def bills_under_tariffs_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_feed.bills_under_tariffs_lines(_deduped(spark, data_dir), read_table(spark, data_dir, TARIFFS))
+    return line_feed.bills_under_tariffs_lines(deduped_lines(spark, data_dir), read_table(spark, data_dir, TARIFFS))

@@ -122,6 +122,6 @@ def test_tariff_bills_in_the_row_equal_bills_through_repriced_calls(spark, data_
 
     data_dir = os.path.join(data_root, "sf0.01")
     in_row = billing.bills_under_tariffs(_logs(spark, data_root), read_table(spark, data_dir, "tariffs"))
-    through_calls = log_jobs._repriced_per_log(spark, data_dir)
+    through_calls = log_jobs.repriced_per_log(spark, data_dir)
     assert in_row.exceptAll(through_calls).count() == 0 and through_calls.exceptAll(in_row).count() == 0
     assert "Exchange" not in in_row._jdf.queryExecution().executedPlan().toString()
