@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callrate.operators import delivery_feed, reports
 from callrate.plans import line_feed as line_jobs
 from callrate.session import job_dir
-from callrate.sources.files import CALL_LOGS, LOG_FEED, read_table
+from callrate.sources.files import CALL_LOGS, LOG_FEED, read_table, spread
 from callrate.sources.keyed_table import KeyedTable
 
 VERSION_COLUMNS = ("version_delivery_id", "version_sent_at")
@@ -18,7 +18,11 @@ REJECTS_TABLE_COLUMNS = ("log_id", "error_code", "line_no", "detail", *VERSION_C
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LOG_FEED)
+    return spread(read_table(spark, data_dir, LOG_FEED))
+
+
+def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, CALL_LOGS).select("log_id", "log_text"))
 
 
 def dedupe_log_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,7 @@ def upsert_bills_from_feed(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or job_dir(spark, "upsert_bills_from_feed")
     tables = BillTables(spark, out_dir)
     if not tables.bills.commits():
-        load_logs(tables, read_table(spark, data_dir, CALL_LOGS))
+        load_logs(tables, _logs(spark, data_dir))
     merge_feed(tables, _feed(spark, data_dir))
     return tables.bills.read().select("log_id", "bill_cents", "version_delivery_id")
 
@@ -145,7 +149,7 @@ def bill_all_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or job_dir(spark, "bill_all_accounts")
     tables = BillTables(spark, f"{out_dir}/by_log")
-    load_logs(tables, read_table(spark, data_dir, CALL_LOGS))
+    load_logs(tables, _logs(spark, data_dir))
     merge_feed(tables, _feed(spark, data_dir))
     line_jobs.write_line_billing(line_jobs.deduped_lines(spark, data_dir), f"{out_dir}/by_line")
 
