@@ -10,10 +10,12 @@ Two shapes of the same computation:
 * **In the log's row.** A raw log is one row, so its bill is a fold over its
   array of lines (``aggregate``): one pass keeps the smallest number, that
   number's cents and the total. Billing a table of raw logs is then map-only:
-  no shuffle, no skew, and a huge table of logs costs one scan.
+  no shuffle, no skew, and a huge table of logs costs one scan. Statements of
+  size-capped logs and bills under every tariff of a small tariff table are
+  built in the row as well.
 * **Over rows of calls** (``total_by_number`` -> ``rank_numbers`` ->
-  ``waive_first_number`` -> ``total_bill``), for itemised statements and for
-  logs delivered line by line, where one log may span many partitions.
+  ``waive_first_number`` -> ``total_bill``), for logs without a size cap and
+  for logs delivered line by line, where one log may span many partitions.
 """
 
 from __future__ import annotations
