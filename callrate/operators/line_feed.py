@@ -143,7 +143,7 @@ def statement_from_totals(totals: DataFrame, hot_numbers: int = HOT_LOG_NUMBERS)
     row per distinct number of a log, never its lines; a log with more than
     ``hot_numbers`` numbers is ranked in pieces instead of one window task
     (``rank_numbers_spread``). ``totals`` is read several times, so a job
-    that runs this once should persist it first.
+    that runs this once should store it first (``session.materialize``).
     """
     accepted = log_summary(totals).where(F.col("error_code").isNull()).select("log_id", "n_numbers")
     numbers = totals.where(F.col("phone").isNotNull()).select(

@@ -8,7 +8,6 @@ return the written table read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from callrate.functions.lines import hours_of, minutes_of, phone_of, seconds_of
 from callrate.functions.pricing import STANDARD_TARIFF, Tariff
 from callrate.operators import billing, rating, records, reports, validation
 from callrate.operators.rating import rate_calls
-from callrate.session import job_dir
+from callrate.session import job_dir, materialize
 from callrate.sources.files import CALL_LOGS, TARIFFS, read_table, spread
 
 
@@ -35,24 +34,21 @@ def write_billing(
     """Bills ``logs`` and writes ``<out_dir>/bills`` and ``<out_dir>/rejects``, replacing earlier output.
 
     The per-log outcome (a few small columns, no text) is computed once and
-    kept for the two writes, so the logs are read and validated once.
+    stored in the checkpoint folder for the two writes, so the logs are read
+    and validated once.
     """
     outcome = reports.log_outcomes(logs, tariff, max_lines)
     if on_error == "fail":
         message = F.format_string("log %s refused: %s", F.col("log_id").cast("string"), F.col("error_code"))
         outcome = outcome.where(F.when(F.col("error_code").isNull(), F.lit(True)).otherwise(F.raise_error(message)))
-    outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if on_error == "fail":
-            outcome.count()
-        outcome.where(F.col("status") == reports.BILLED).select(*billing.BILL_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/bills")
-        outcome.where(F.col("status") == reports.REFUSED).select(*validation.REJECT_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/rejects")
-    finally:
-        outcome.unpersist()
+    # Stored once before either write; with on_error="fail" a refused log stops the job here.
+    outcome = materialize(outcome)
+    outcome.where(F.col("status") == reports.BILLED).select(*billing.BILL_COLUMNS).write.mode("overwrite").parquet(
+        f"{out_dir}/bills"
+    )
+    outcome.where(F.col("status") == reports.REFUSED).select(*validation.REJECT_COLUMNS).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/rejects")
 
 
 def bill_call_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrate.operators import delivery_feed, reports
 from callrate.plans import line_feed as line_jobs
-from callrate.session import job_dir
+from callrate.session import job_dir, materialize
 from callrate.sources.files import CALL_LOGS, LOG_FEED, read_table, spread
 from callrate.sources.keyed_table import KeyedTable
 
@@ -57,18 +56,13 @@ class BillTables:
 
         A log that is billed now is deleted from rejects and the other way round.
         """
-        # The outcome rows are small (no text); they are kept for the four uses
-        # below instead of validating and billing the texts four times.
-        outcome = reports.log_outcomes(texts, keep=VERSION_COLUMNS).drop("n_lines").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            billed = outcome.where(F.col("status") == reports.BILLED)
-            refused = outcome.where(F.col("status") == reports.REFUSED)
-            self.bills.write(billed.select(*BILLS_TABLE_COLUMNS), commit, deleted_keys=refused.select("log_id"))
-            self.rejects.write(refused.select(*REJECTS_TABLE_COLUMNS), commit, deleted_keys=billed.select("log_id"))
-        finally:
-            outcome.unpersist()
+        # The outcome rows are small (no text); they are stored once for the four
+        # uses below instead of validating and billing the texts four times.
+        outcome = materialize(reports.log_outcomes(texts, keep=VERSION_COLUMNS).drop("n_lines"))
+        billed = outcome.where(F.col("status") == reports.BILLED)
+        refused = outcome.where(F.col("status") == reports.REFUSED)
+        self.bills.write(billed.select(*BILLS_TABLE_COLUMNS), commit, deleted_keys=refused.select("log_id"))
+        self.rejects.write(refused.select(*REJECTS_TABLE_COLUMNS), commit, deleted_keys=billed.select("log_id"))
 
     def versions(self, keys: DataFrame | None = None) -> DataFrame | None:
         """``log_id`` and the version columns held for each log (only ``keys``' logs when given)."""
@@ -117,14 +111,11 @@ def merge_feed(tables: BillTables, feed: DataFrame) -> bool:
         )
     else:
         newer = latest
-    newer = newer.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if newer.isEmpty():
-            return False
-        tables.write(newer, tables.next_commit())
-        return True
-    finally:
-        newer.unpersist()
+    newer = materialize(newer)
+    if newer.isEmpty():
+        return False
+    tables.write(newer, tables.next_commit())
+    return True
 
 
 def upsert_bills_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

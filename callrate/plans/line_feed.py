@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from callrate.operators import approximate, line_feed
-from callrate.session import job_dir, shared_dir
+from callrate.session import job_dir, materialize, shared_dir
 from callrate.sources.files import CALL_LINES, TARIFFS, read_table, spread
 
 
@@ -39,19 +38,16 @@ def reject_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_line_billing(lines: DataFrame, out_dir: str) -> None:
     """Bills deduplicated line-fed logs; writes ``<out_dir>/bills`` and ``<out_dir>/rejects``.
 
-    The per-log summary is small (one row per log) and is kept for the two
-    writes, so the lines are shuffled once.
+    The per-log summary is small (one row per log) and is stored in the
+    checkpoint folder for the two writes, so the lines are shuffled once.
     """
-    summary = line_feed.log_summary(line_feed.number_totals(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        summary.where("error_code IS NULL").select("log_id", "n_calls", "bill_cents").write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/bills")
-        summary.where("error_code IS NOT NULL").select(*line_feed.REJECT_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_dir}/rejects"
-        )
-    finally:
-        summary.unpersist()
+    summary = materialize(line_feed.log_summary(line_feed.number_totals(lines)))
+    summary.where("error_code IS NULL").select("log_id", "n_calls", "bill_cents").write.mode("overwrite").parquet(
+        f"{out_dir}/bills"
+    )
+    summary.where("error_code IS NOT NULL").select(*line_feed.REJECT_COLUMNS).write.mode("overwrite").parquet(
+        f"{out_dir}/rejects"
+    )
 
 
 def bill_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,15 +60,13 @@ def bill_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def statement_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Statement lines of accepted line-fed logs; writes the statement table.
 
-    The per-number totals (one row per log and number) are kept while the
-    statement is built, so the lines are read, deduplicated and summed once.
+    The per-number totals (one row per log and number) are stored in the
+    checkpoint folder while the statement is built, so the lines are read,
+    deduplicated and summed once.
     """
     out_dir = out_dir or job_dir(spark, "statement_call_lines")
-    totals = line_feed.number_totals(deduped_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        line_feed.statement_from_totals(totals).write.mode("overwrite").parquet(f"{out_dir}/statements")
-    finally:
-        totals.unpersist()
+    totals = materialize(line_feed.number_totals(deduped_lines(spark, data_dir)))
+    line_feed.statement_from_totals(totals).write.mode("overwrite").parquet(f"{out_dir}/statements")
     return spark.read.parquet(f"{out_dir}/statements")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a billing application is meant to run with. Adaptive execution
 # coalesces small shuffle partitions, splits skewed ones and turns joins into
@@ -57,3 +57,15 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and writes it to the shared checkpoint folder; returns the stored copy.
+
+    For small intermediates a job reads more than once (per-log outcomes,
+    per-number totals). Unlike a cache, the stored copy survives the loss of
+    executors, cuts the lineage, and keeps the partitioning adaptive
+    execution chose, rather than one task per configured shuffle partition.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
