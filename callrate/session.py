@@ -59,13 +59,17 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once and writes it to the shared checkpoint folder; returns the stored copy.
+def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Computes ``df`` once, writes it as a Parquet table in a new folder of the shared checkpoint
+    folder, and returns that table.
 
     For small intermediates a job reads more than once (per-log outcomes,
-    per-number totals). Unlike a cache, the stored copy survives the loss of
-    executors, cuts the lineage, and keeps the partitioning adaptive
-    execution chose, rather than one task per configured shuffle partition.
+    per-number totals). Unlike a cache, the stored table survives the loss of
+    executors, cuts the lineage, and has the partitioning adaptive execution
+    chose for the write, rather than one task per configured shuffle
+    partition.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
