@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callrate.operators import approximate, line_feed
-from callrate.session import job_dir, materialize, shared_dir
+from callrate.session import job_dir, materialize
 from callrate.sources.files import CALL_LINES, TARIFFS, read_table, spread
 
 
@@ -86,12 +86,11 @@ def approx_distinct_numbers_per_log(spark: SparkSession, data_dir: str) -> DataF
 def approx_top_numbers_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers with a large share of line-fed calls.
 
-    The per-number counts are checkpointed to the session's shared checkpoint
+    The per-number counts are stored in the session's shared checkpoint
     folder, so the total and the cut read them instead of deduplicating the
     lines twice.
     """
-    shared_dir(spark)
-    counts = approximate.phone_counts(deduped_lines(spark, data_dir)).checkpoint(eager=True)
+    counts = materialize(approximate.phone_counts(deduped_lines(spark, data_dir)), "phone_counts")
     return approximate.top_numbers_from_counts(counts)
 
 

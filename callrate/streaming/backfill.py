@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callrate.operators import billing, reports, validation
+from callrate.session import materialize
 from callrate.streaming.feeds import read_stream
 
 LOGS_STREAM_SCHEMA = T.StructType(
@@ -27,16 +28,13 @@ CHUNK = "chunk"
 
 
 def _write_chunk(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    outcome = reports.log_outcomes(batch).persist()
-    try:
-        outcome.where(F.col("status") == reports.BILLED).select(*billing.BILL_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/bills/{CHUNK}={batch_id}")
-        outcome.where(F.col("status") == reports.REFUSED).select(*validation.REJECT_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/rejects/{CHUNK}={batch_id}")
-    finally:
-        outcome.unpersist()
+    outcome = materialize(reports.log_outcomes(batch), "chunk_outcome")
+    outcome.where(F.col("status") == reports.BILLED).select(*billing.BILL_COLUMNS).write.mode("overwrite").parquet(
+        f"{out_dir}/bills/{CHUNK}={batch_id}"
+    )
+    outcome.where(F.col("status") == reports.REFUSED).select(*validation.REJECT_COLUMNS).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/rejects/{CHUNK}={batch_id}")
 
 
 def backfill_bills(

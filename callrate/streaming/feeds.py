@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from callrate.operators import reports
 from callrate.operators.line_feed import rated_lines
+from callrate.session import materialize
 from callrate.sources.keyed_table import KeyedTable
 
 FEED_SCHEMA = T.StructType(
@@ -115,19 +116,17 @@ class FeedBillTables:
 
     def upsert(self, current: DataFrame, batch_id: int) -> None:
         """Bills the current versions of the logs updated in one micro-batch and upserts both tables."""
-        outcome = reports.log_outcomes(current, keep=("delivery_id", "sent_at")).persist()
+        # Stored once for its four uses; a stream's batch has one partition per state partition.
+        outcome = materialize(reports.log_outcomes(current, keep=("delivery_id", "sent_at")), "feed_outcome")
         snapshot = _is_snapshot(batch_id, self.snapshot_every)
-        try:
-            billed = outcome.where(F.col("status") == reports.BILLED)
-            refused = outcome.where(F.col("status") == reports.REFUSED)
-            self.bills.write(
-                billed.select(*FEED_BILLS_COLUMNS), batch_id, deleted_keys=refused.select("log_id"), snapshot=snapshot
-            )
-            self.rejects.write(
-                refused.select(*FEED_REJECTS_COLUMNS), batch_id, deleted_keys=billed.select("log_id"), snapshot=snapshot
-            )
-        finally:
-            outcome.unpersist()
+        billed = outcome.where(F.col("status") == reports.BILLED)
+        refused = outcome.where(F.col("status") == reports.REFUSED)
+        self.bills.write(
+            billed.select(*FEED_BILLS_COLUMNS), batch_id, deleted_keys=refused.select("log_id"), snapshot=snapshot
+        )
+        self.rejects.write(
+            refused.select(*FEED_REJECTS_COLUMNS), batch_id, deleted_keys=billed.select("log_id"), snapshot=snapshot
+        )
 
 
 def bill_feed_stream(
