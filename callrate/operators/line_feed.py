@@ -194,8 +194,8 @@ def number_usage_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> Da
     )
 
 
-def bills_under_tariffs_lines(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """What each accepted line-fed log would be billed under each tariff: ``tariff_id, log_id, bill_cents``.
+def line_bills_under_tariffs(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Each accepted line-fed log under each tariff: ``tariff_id, log_id, rated_cents, bill_cents``.
 
     Validation does not depend on the tariff, so logs refused by any malformed
     line are dropped first (a semi join on the small per-log table). Calls are
@@ -222,5 +222,45 @@ def bills_under_tariffs_lines(lines: DataFrame, tariffs: DataFrame) -> DataFrame
     repriced = rate_calls_under_tariffs(calls, tariffs)
     per_number = repriced.groupBy("tariff_id", "log_id", "phone").agg(F.sum("cents").alias("cents"))
     return per_number.groupBy("tariff_id", "log_id").agg(
-        (F.sum("cents") - F.min_by("cents", "phone")).cast("bigint").alias("bill_cents")
+        F.sum("cents").cast("bigint").alias("rated_cents"),
+        (F.sum("cents") - F.min_by("cents", "phone")).cast("bigint").alias("bill_cents"),
+    )
+
+
+def bills_under_tariffs_lines(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """What each accepted line-fed log would be billed under each tariff: ``tariff_id, log_id, bill_cents``."""
+    return line_bills_under_tariffs(lines, tariffs).select("tariff_id", "log_id", "bill_cents")
+
+
+def tariff_revenue_comparison_lines(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Revenue of every tariff over accepted line-fed logs against their standard bills.
+
+    Columns: ``tariff_id, tariff_code, n_logs, rated_cents, billed_cents,
+    diff_cents, change_ratio``. The standard total is the sum of the line-fed
+    bills on the standard tariff (a scalar subquery); ``change_ratio`` is null
+    when that total is 0.
+    """
+    per_tariff = (
+        line_bills_under_tariffs(lines, tariffs)
+        .groupBy("tariff_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_logs"),
+            F.sum("rated_cents").cast("bigint").alias("rated_cents"),
+            F.sum("bill_cents").cast("bigint").alias("billed_cents"),
+        )
+    )
+    standard = F.coalesce(bill_call_lines(lines).bills.select(F.sum("bill_cents").cast("bigint")).scalar(), F.lit(0))
+    billed = F.coalesce(F.col("billed_cents"), F.lit(0))
+    return (
+        tariffs.select("tariff_id", "tariff_code")
+        .join(per_tariff, "tariff_id", "left")
+        .select(
+            "tariff_id",
+            "tariff_code",
+            F.coalesce("n_logs", F.lit(0)).cast("bigint").alias("n_logs"),
+            F.coalesce("rated_cents", F.lit(0)).cast("bigint").alias("rated_cents"),
+            billed.cast("bigint").alias("billed_cents"),
+            (billed - standard).cast("bigint").alias("diff_cents"),
+            F.when(standard != 0, (billed - standard) / standard).cast("double").alias("change_ratio"),
+        )
     )

@@ -471,3 +471,34 @@ SELECT CAST(sent_at AS DATE) AS sent_date, CAST(count(*) AS BIGINT) AS n_deliver
        CAST(max(floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
 FROM feed GROUP BY CAST(sent_at AS DATE)"""
 )
+
+TARIFF_REVENUE_COMPARISON_LINES_SQL = (
+    _LINE_FEED
+    + """,
+repriced AS (
+  SELECT t.tariff_id, c.log_id, c.phone,
+         CAST(CASE WHEN c.mm < t.threshold_minutes
+                   THEN (CAST(c.hh AS BIGINT) * t.per_second_hour_factor + c.mm * 60 + c.ss) * t.cents_per_second
+                   WHEN c.ss > 0 THEN (CAST(c.hh AS BIGINT) * 60 + c.mm + 1) * t.cents_per_minute
+                   ELSE (CAST(c.hh AS BIGINT) * 60 + c.mm) * t.cents_per_minute END AS BIGINT) AS cents
+  FROM lcalls c CROSS JOIN tariffs t WHERE c.log_id NOT IN (SELECT log_id FROM lrejects)
+),
+per_number AS (
+  SELECT tariff_id, log_id, phone, sum(cents) AS cents,
+         row_number() OVER (PARTITION BY tariff_id, log_id ORDER BY phone) AS rk
+  FROM repriced GROUP BY tariff_id, log_id, phone
+),
+per_log AS (
+  SELECT tariff_id, log_id, sum(cents) AS rated, sum(CASE WHEN rk = 1 THEN 0 ELSE cents END) AS billed
+  FROM per_number GROUP BY tariff_id, log_id
+),
+standard AS (SELECT CAST(coalesce(sum(bill_cents), 0) AS BIGINT) AS total FROM lbills)
+SELECT t.tariff_id, t.tariff_code, CAST(count(p.log_id) AS BIGINT) AS n_logs,
+       CAST(coalesce(sum(p.rated), 0) AS BIGINT) AS rated_cents,
+       CAST(coalesce(sum(p.billed), 0) AS BIGINT) AS billed_cents,
+       CAST(coalesce(sum(p.billed), 0) - (SELECT total FROM standard) AS BIGINT) AS diff_cents,
+       CASE WHEN (SELECT total FROM standard) <> 0
+            THEN (coalesce(sum(p.billed), 0) - (SELECT total FROM standard)) / (SELECT total FROM standard)
+       END AS change_ratio
+FROM tariffs t LEFT JOIN per_log p USING (tariff_id) GROUP BY t.tariff_id, t.tariff_code"""
+)

@@ -104,3 +104,7 @@ def number_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bills_under_tariffs_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_feed.bills_under_tariffs_lines(deduped_lines(spark, data_dir), read_table(spark, data_dir, TARIFFS))
+
+
+def tariff_revenue_comparison_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_feed.tariff_revenue_comparison_lines(deduped_lines(spark, data_dir), read_table(spark, data_dir, TARIFFS))

@@ -54,6 +54,10 @@ CASES = {
     "reject_summary_lines": (line_feed.reject_summary_lines, sql.REJECT_SUMMARY_LINES_SQL),
     "number_usage_lines": (line_feed.number_usage_lines, sql.NUMBER_USAGE_LINES_SQL),
     "bills_under_tariffs_lines": (line_feed.bills_under_tariffs_lines, sql.BILLS_UNDER_TARIFFS_LINES_SQL),
+    "tariff_revenue_comparison_lines": (
+        line_feed.tariff_revenue_comparison_lines,
+        sql.TARIFF_REVENUE_COMPARISON_LINES_SQL,
+    ),
 }
 
 
