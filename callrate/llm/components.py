@@ -1,0 +1,34 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callrate.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component``: the smallest node reachable from each node of ``links`` (``a, b``).
+
+    Alternating stars: every node passes its smallest neighbour to its larger
+    neighbours, then to its smaller ones, until each component is one star. The
+    number of passes grows with the logarithm of a component's size. Each pass
+    is stored, so a lost executor repeats one pass at most.
+    """
+    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low")
+    edges = materialize(edges.distinct(), "links")
+    before = None
+    while True:
+        both = edges.union(edges.select("low", "high")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+        large = both.where("other > node").join(least, "node").select(F.col("other").alias("high"), "least").distinct()
+        lowest = large.groupBy("high").agg(F.min("least").alias("lowest"))
+        small = large.join(lowest, "high").select(F.explode(F.array("high", "least")).alias("high"), "lowest")
+        edges = materialize(small.where("high > lowest").distinct().toDF("high", "low"), "links")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = edges.select("low").distinct().select(F.col("low").alias("node"), F.col("low").alias("component"))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)

@@ -19,7 +19,7 @@ from callrate.sources.files import read_table
 MARK = "▁"
 CHUNK = re.compile(" *[^ ]+| +")
 # Chunks a worker process keeps at once; the table starts anew beyond that, which changes no result.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 300_000
 
 
 class ChunkEncoder:

@@ -16,6 +16,16 @@ DOCUMENTS = "documents"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+# Rows that are handled at once, which bounds a task's memory whatever batches Spark sends.
+SLICE_ROWS = 512
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def map_texts(
     table: DataFrame,
     function: Callable[[list[str]], Iterable[tuple]],
@@ -25,7 +35,7 @@ def map_texts(
 ) -> DataFrame:
     """One row per row of ``table``: its id and what ``function`` makes of its text, as ``columns`` (DDL).
 
-    ``function`` gets the texts of a batch and gives one tuple for each. A null text counts as an empty one. Only the two named columns are read, so
+    ``function`` gets the texts of some rows and gives one tuple for each. A null text counts as an empty one. Only the two named columns are read, so
     other columns of any name do no harm. Rows are handled in Arrow batches
     where they lie; nothing is shuffled.
     """
@@ -34,9 +44,8 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(schema)
-        for batch in batches:
-            rows = list(function(batch.column(1).to_pylist()))
-            values = zip(*rows) if rows else [()] * (len(arrow) - 1)
+        for batch in in_slices(batches):
+            values = zip(*function(batch.column(1).to_pylist()))
             made = [pa.array(column, field.type) for column, field in zip(values, list(arrow)[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], schema=arrow)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrate.llm.texts import DOCUMENTS, map_texts
+from callrate.session import materialize
 from callrate.sources.files import read_table
 
 LABELS = "labels"
@@ -55,30 +56,21 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    terms: list[np.ndarray], labels: np.ndarray, n_terms: int = 1000, n_factors: int = 8, epochs: int = 40
+    slots: np.ndarray, terms: list[np.ndarray], labels: np.ndarray, n_factors: int = 8, epochs: int = 40
 ) -> FactorizationMachine:
     """Fits the machine by mini-batch gradient steps (Adam) on the logistic loss.
 
-    Only the ``n_terms`` terms that differ most between the labels (by the
-    standard score of their count) take part, so memory is bounded by texts
-    times ``n_terms``. Without texts, or with one label only, the machine gives
-    every text that label's share.
+    ``terms`` holds the positions in ``slots`` of each text's terms. Without
+    texts, or with one label only, the machine gives every text that label's share.
     """
-    n, positive = len(labels), float(labels.sum())
-    share = positive / n if n else 0.0
+    n = len(labels)
+    share = float(labels.mean()) if n else 0.0
     if not 0 < share < 1:
-        empty = np.zeros(0)
-        return FactorizationMachine(empty.astype(np.int64), 30.0 if share else -30.0, empty, np.zeros((0, n_factors)))
-    count = np.bincount(np.concatenate(terms), minlength=SLOTS)
-    hits = np.bincount(np.concatenate([t for t, y in zip(terms, labels) if y]), minlength=SLOTS)
-    standard = np.abs(hits - count * share) / np.sqrt(np.maximum(count, 1) * share * (1 - share))
-    standard[count < min(5, n / 2)] = 0
-    slots = np.sort(np.argsort(-standard, kind="stable")[:n_terms])
-    slots = slots[standard[slots] > 3]
-
-    table = np.zeros((n, len(slots)), np.float32)
+        none = np.zeros(0)
+        return FactorizationMachine(none.astype(np.int64), 30.0 if share else -30.0, none, np.zeros((0, n_factors)))
+    table = np.zeros((n, len(slots)), np.int8)
     for row, found in zip(table, terms):
-        row[np.flatnonzero(np.isin(slots, found, assume_unique=True))] = 1
+        row[found] = 1
     random = np.random.default_rng(0)
     values = [
         np.array([np.log(share / (1 - share))]),
@@ -91,7 +83,7 @@ def fit_machine(
         order = random.permutation(n)
         for start in range(0, n, 256):
             rows = order[start : start + 256]
-            x, y = table[rows], labels[rows]
+            x, y = table[rows].astype(np.float64), labels[rows]
             bias, weights, factors = values
             sums = x @ factors
             pairs = (sums**2 - x @ factors**2).sum(axis=1) / 2  # terms are present or absent, so x squared is x
@@ -109,13 +101,16 @@ def fit_machine(
     return FactorizationMachine(slots, float(values[0][0]), values[1], values[2])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) -> FactorizationMachine:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, max_terms: int = 1000
+) -> FactorizationMachine:
     """Trains on texts of ``docs`` whose ``doc_id`` is labelled 0 or 1 in ``labels`` (``doc_id, toxic``).
 
     At most ``max_rows`` labelled ids are used, those with the smallest hash;
     an id labelled more than once counts as toxic if any label says so, and
-    null ids and labels are left out. Only the chosen ids' hashed terms reach
-    the driver.
+    null ids and labels are left out. The ``max_terms`` terms whose count
+    differs most between the labels (by standard score, above 3) take part.
+    Only they reach the driver.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -125,11 +120,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) -
         .limit(max_rows)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = map_texts(
+    read = map_texts(
         texts.select(F.struct("doc_id", "toxic").alias("doc"), "text"), partial(map, text_terms), "terms array<int>", "doc"
     )
-    found = rows.select("doc.doc_id", "doc.toxic", "terms").toPandas().sort_values("doc_id", kind="stable")
-    return fit_machine([np.asarray(t, np.int64) for t in found["terms"]], found["toxic"].to_numpy(np.float64))
+    rows = materialize(read.select("doc.doc_id", "doc.toxic", "terms"), "labelled")
+    n, share = rows.agg(F.count("*"), F.avg("toxic")).first()
+    share = share or 0.0
+
+    found = rows.select("doc_id", "toxic", F.explode("terms").alias("slot"))
+    counts = found.groupBy("slot").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
+    spread = F.sqrt(F.col("n") * F.lit(share * (1 - share)))
+    counts = counts.where(F.col("n") >= min(5, n / 2)).withColumn("standard", F.abs(F.col("hits") - F.col("n") * share) / spread)
+    best = counts.where("standard > 3").orderBy(F.desc("standard"), "slot").limit(max_terms)
+    slots = np.sort(np.array([row["slot"] for row in best.select("slot").collect()], np.int64))
+
+    kept = F.array_intersect("terms", F.array(*map(F.lit, slots.tolist())).cast("array<int>"))
+    sample = rows.select("doc_id", "toxic", kept.alias("terms")).toPandas().sort_values("doc_id", kind="stable")
+    terms = [np.searchsorted(slots, np.asarray(term, np.int64)) for term in sample["terms"]]
+    return fit_machine(slots, terms, sample["toxic"].to_numpy(np.float64))
 
 
 def score_toxicity(
