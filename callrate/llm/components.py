@@ -18,17 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low")
     edges = materialize(edges.distinct(), "links")
-    before = None
-    while True:
+    while not are_stars(edges):
         both = edges.union(edges.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
         large = both.where("other > node").join(least, "node").select(F.col("other").alias("high"), "least").distinct()
         lowest = large.groupBy("high").agg(F.min("least").alias("lowest"))
         small = large.join(lowest, "high").select(F.explode(F.array("high", "least")).alias("high"), "lowest")
         edges = materialize(small.where("high > lowest").distinct().toDF("high", "low"), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = edges.select("low").distinct().select(F.col("low").alias("node"), F.col("low").alias("component"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)
+
+
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, or only larger ones."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callrate.llm.components import connected_components
-from callrate.llm.texts import DOCUMENTS, LOWER, map_texts
+from callrate.llm.texts import DOCUMENTS, LOWER, map_texts, word_hashes
 from callrate.session import materialize
 from callrate.sources.files import read_table
 
@@ -20,46 +21,70 @@ from callrate.sources.files import read_table
 # which is 0.0002 at 0.8 and 0.000002 at 0.9.
 BANDS = 9
 ROWS = 2
+# Bits of a set's summary: one is set for each shingle, by its hash. A bit that only one of two sets has stands for
+# a shingle that only it has, which bounds what they can share.
+SUMMARY_BITS = 1024
 # Partners each set is compared with before the rest are looked for.
 FIRST_PARTNERS = 3
 
 
 def shingles(text: str, size: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``size`` words; a shorter text is one run, one without words none."""
-    words = text.encode().translate(LOWER).split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    runs = np.zeros(max(len(words) - size + 1, min(len(words), 1)), np.uint64)
-    for step in range(min(size, len(words))):
+    hashes = word_hashes(text.encode().translate(LOWER))
+    runs = np.zeros(max(len(hashes) - size + 1, min(len(hashes), 1)), np.uint64)
+    for step in range(min(size, len(hashes))):
         runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[step : step + len(runs)]
     return np.unique(runs)
 
 
-def minhash_values(runs: np.ndarray) -> np.ndarray:
-    """The values of both collections, ``2 * BANDS`` numbers."""
+def minhashes(sets: list[np.ndarray]) -> np.ndarray:
+    """The least value of each of ``2 * BANDS * ROWS`` hash functions over each of some sets that are not empty."""
     random = np.random.default_rng(7)
     n = 2 * BANDS * ROWS
     salts = random.integers(0, 2**64, n, np.uint64)
     factors = random.integers(0, 2**63, n, np.uint64) * np.uint64(2) + np.uint64(1)
-    least = np.full(n, np.iinfo(np.uint64).max)
-    for start in range(0, len(runs), 4096):  # bounded memory for very long texts
-        mixed = (runs[start : start + 4096, None] ^ salts) * factors
-        least = np.minimum(least, (mixed ^ (mixed >> np.uint64(31))).min(axis=0))
-    return np.array([xxhash.xxh3_64_intdigest(band.tobytes()) for band in least.reshape(-1, ROWS)], np.uint64)
+    joined = np.concatenate(sets)
+    starts = np.cumsum([0, *map(len, sets[:-1])])
+    return np.stack([np.minimum.reduceat((joined ^ salt) * factor, starts) for salt, factor in zip(salts, factors)], 1)
 
 
-def sketch_text(text: str, size: int) -> tuple:
-    """Number of shingles, hash of the whole set, and both collections; nulls for a text without words."""
-    runs = shingles(text, size)
-    if not len(runs):
-        return 0, None, None, None
-    values = minhash_values(runs).view(np.int64)
-    return len(runs), np.uint64(xxhash.xxh3_64_intdigest(runs.tobytes())).astype(np.int64), values[:BANDS], values[BANDS:]
+# Shingles whose minhashes are computed at once, so that they stay in the processor's cache.
+SKETCHED_TOGETHER = 32_768
+
+
+def sketch_texts(texts: Iterable[str], size: int) -> Iterator[tuple]:
+    """Number of shingles, hash of the whole set, both collections and the summary; nulls for a text without words."""
+    waiting: list[np.ndarray] = []
+
+    def sketched() -> Iterator[tuple]:
+        full = [runs for runs in waiting if len(runs)]
+        least = iter(minhashes(full) if full else ())
+        for runs in waiting:
+            if not len(runs):
+                yield 0, None, None, None, None
+                continue
+            bands = next(least).reshape(-1, ROWS)
+            values = np.array([xxhash.xxh3_64_intdigest(band.tobytes()) for band in bands], np.uint64).view(np.int64)
+            bits = np.zeros(SUMMARY_BITS, bool)
+            bits[runs % np.uint64(SUMMARY_BITS)] = True
+            yield len(runs), set_hash(runs), values[:BANDS], values[BANDS:], np.packbits(bits).view(np.int64)
+        waiting.clear()
+
+    for text in texts:
+        waiting.append(shingles(text, size))
+        if sum(map(len, waiting)) >= SKETCHED_TOGETHER:
+            yield from sketched()
+    yield from sketched()
+
+
+def set_hash(runs: np.ndarray) -> np.int64:
+    return np.uint64(xxhash.xxh3_64_intdigest(runs.tobytes())).astype(np.int64)
 
 
 def shingle_set(text: str, size: int) -> tuple:
-    """Hash of the whole set, as in ``sketch_text``, and the set."""
+    """Hash of the whole set, and the set."""
     runs = shingles(text, size)
-    return np.uint64(xxhash.xxh3_64_intdigest(runs.tobytes())).astype(np.int64), runs.view(np.int64)
+    return set_hash(runs), runs.view(np.int64)
 
 
 def table_keys(sets: DataFrame) -> DataFrame:
@@ -98,21 +123,21 @@ def link_near_copies(docs: DataFrame, shingle_size: int = 5, percent: int = 80)
     """
     sketched = map_texts(
         docs,
-        partial(map, partial(sketch_text, size=shingle_size)),
-        "n_shingles bigint, node bigint, left array<bigint>, right array<bigint>",
+        partial(sketch_texts, size=shingle_size),
+        "n_shingles bigint, node bigint, left array<bigint>, right array<bigint>, bits array<bigint>",
     )
     node = F.when(F.col("doc_id").isNotNull(), F.col("node"))
     sketches = materialize(sketched.withColumn("node", node), "sketches")
     sets = sketches.where("node IS NOT NULL").groupBy("node").agg(
-        F.first("left").alias("left"), F.first("right").alias("right")
+        *(F.first(name).alias(name) for name in ("n_shingles", "left", "right", "bits"))
     )
     sets = materialize(sets, "sets")
     keys = table_keys(sets)
-    shared = keys.groupBy("key").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"),
-        F.min(F.struct(F.xxhash64("node").alias("order"), "node"))["node"].alias("centre"),
-    ).where("low != high")
-    met = materialize(keys.join(shared.select("key", "centre"), "key"), "met")
+    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    met = materialize(keys.join(shared, "key"), "met")
+    # The more and the larger the entries a set is in, the more sets it resembles: the best to compare others with.
+    weights = met.groupBy("node").agg(F.sum("size").alias("weight"))
+    centres = met.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("centre"))
 
     wanted = met.select("node").distinct()
     sources = sketches.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -122,16 +147,15 @@ def link_near_copies(docs: DataFrame, shingle_size: int = 5, percent: int = 80)
     )
     contents = materialize(contents.select("node", "runs").dropDuplicates(["node"]), "contents")
 
-    nearest = Window.partitionBy("node").orderBy(F.xxhash64("centre"), "centre")
-    first_pairs = met.where("node != centre").select("node", "centre").distinct()
-    first_pairs = first_pairs.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= FIRST_PARTNERS)
-    first_pairs = first_pairs.select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    best = Window.partitionBy("node").orderBy(F.desc("centre"))
+    first_pairs = met.join(centres, "key").where("node != centre.node").select("node", "centre").distinct()
+    first_pairs = first_pairs.withColumn("n", F.row_number().over(best)).where(F.col("n") <= FIRST_PARTNERS)
+    first_pairs = first_pairs.select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
     links = materialize(confirmed(first_pairs, contents, percent), "links")
 
     components = connected_components(links)
-    rest = unmet_pairs(met, sets, components)
-    links = links.union(confirmed(rest, contents, percent))
-    components = connected_components(links)
+    rest = unmet_pairs(met, sets, components, percent)
+    components = joined_components(components, confirmed(rest, contents, percent))
 
     placed = sketches.select("doc_id", "n_shingles", "node").join(components, "node", "left")
     group = F.coalesce("component", "node")
@@ -143,8 +167,33 @@ def link_near_copies(docs: DataFrame, shingle_size: int = 5, percent: int = 80)
     )
 
 
-def unmet_pairs(met: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (``a, b``) of sets that share a table entry but not a component.
+def joined_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (``node, component``) after further ``links`` (``a, b``) between their nodes or single ones."""
+    known = materialize(components, "components")
+    for side in ("a", "b"):
+        named = known.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+        links = links.join(named, side, "left").withColumn(side, F.coalesce(f"component_{side}", side))
+    merged = materialize(connected_components(links.select("a", "b")), "components").toDF("component", "merged")
+    members = known.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    single = merged.toDF("node", "component").join(known, "node", "left_anti")
+    return members.union(single)
+
+
+def may_share(percent: int) -> Column:
+    """Whether the summaries and sizes of sets ``a`` and ``b`` allow a similarity of ``percent``; never wrongly false."""
+
+    def only_in(one: str, other: str) -> Column:
+        lone = F.zip_with(f"bits_{one}", f"bits_{other}", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.aggregate(lone, F.lit(0), lambda total, n: total + n)
+
+    most = F.least(
+        F.col("n_shingles_a") - only_in("a", "b"), F.col("n_shingles_b") - only_in("b", "a")
+    )
+    return 100 * most >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - most)
+
+
+def unmet_pairs(met: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a, b``) of sets that share a table entry but not a component, and may be similar enough.
 
     Only sets outside the largest component of an entry look for partners. A
     pair shares an entry exactly when it shares a value of each collection, so
@@ -176,9 +225,20 @@ def unmet_pairs(met: DataFrame, sets: DataFrame, components: DataFrame) -> DataF
         (F.col("component_a") != F.col("component_b"))
         & F.exists(F.zip_with("right_a", "right_b", lambda x, y: x == y), lambda same: same)
         & (F.col("i") == first_shared())
+        & may_share(percent)
     ).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
+def drop_near_copies(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group that ``link_near_copies`` finds; columns stay as they are.
+
+    Rows that share an id are one document here, which stays if any of its rows
+    is one to keep. Rows without an id stay.
+    """
+    groups = link_near_copies(docs, shingle_size, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: near-copy groups of all documents by runs of two words, with the document of each that is kept."""
     return link_near_copies(read_table(spark, data_dir, DOCUMENTS), shingle_size=2)

@@ -15,28 +15,30 @@ from callrate.sources.files import read_table
 
 EMBEDDINGS = "embeddings"
 
-# Pivots are a sample of the vectors: PIVOTS_PER_ROOT times the square root of their number, MAX_PIVOTS at most.
-PIVOTS_PER_ROOT = 2
-MAX_PIVOTS = 4096
+# Pivots are a sample of so many distinct vectors.
+PIVOTS = 256
 # Length of the ordered list of nearest pivots that represents a vector.
-PREFIX = 16
-# A vector is posted under its first POSTED pivots; a query looks under its first PROBED ones.
-POSTED = 3
-PROBED = 12
+PREFIX = 32
+# A vector is posted under its first POSTED pivots; a query looks under its first PROBED ones. Vectors without
+# clusters have neighbours in many directions, so recall needs a broad search: with these settings it is over 0.95
+# on independent normal vectors of 64 dimensions, and higher on any that cluster.
+POSTED = 12
+PROBED = 32
 # Vectors of one pivot's inverted file, and queries, that are compared in one group at most.
 FILE_BLOCK = 4096
 QUERY_BLOCK = 512
-# Candidates per query and block that are ranked again by their real cosine.
-RERANKED = 400
+# Share of a block that is ranked again by real cosine, and how many vectors at least.
+RERANKED_SHARE = 0.5
+RERANKED = 200
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``vec_id, vector array<double>`` of the rows that can be compared.
+    """``vec_id, vector`` of the rows that can be compared.
 
     Left out are null ids and vectors that are null, empty or zero, that hold a
     null or non-finite number, or whose length is not the most frequent one.
     """
-    numbers = F.col(vector_col).cast("array<double>")
+    numbers = F.col(vector_col)
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf))
     some = F.exists(numbers, lambda x: x != 0)
     rows = vectors.where(F.col(id_col).isNotNull() & finite & some).select(
@@ -46,9 +48,13 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.size("vector") == (common["size"] if common else 0))
 
 
+def stack(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
 def unit(vectors: pd.Series) -> np.ndarray:
     """The vectors as rows of length 1; scaled by their largest number first, so that nothing overflows."""
-    rows = np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, 1))
+    rows = stack(vectors) if len(vectors) else np.zeros((0, 1))
     rows = rows / np.abs(rows).max(axis=1, keepdims=True) if len(rows) else rows
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -59,15 +65,15 @@ def cosines(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def with_pivots(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Adds ``prefix array<int>``: the nearest pivots of each vector, nearest first."""
+    """Adds ``prefix array<smallint>``: the nearest pivots of each vector, nearest first."""
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<smallint>")
     def nearest(column: pd.Series) -> pd.Series:
         near = unit(column) @ pivots.T
         n = min(PREFIX, len(pivots))
         first = np.argpartition(-near, n - 1, axis=1)[:, :n]
         order = np.argsort(-np.take_along_axis(near, first, axis=1), axis=1, kind="stable")
-        return pd.Series(list(np.take_along_axis(first, order, axis=1).astype(np.int32)))
+        return pd.Series(list(np.take_along_axis(first, order, axis=1).astype(np.int16)))
 
     return vectors.withColumn("prefix", nearest("vector"))
 
@@ -79,14 +85,15 @@ def compare(files: pd.DataFrame, queries: pd.DataFrame, n_pivots: int, k: int) -
     the query's, a missing pivot counting as last; the best are ranked again by cosine.
     """
     files = files.sort_values("vec_id", kind="stable")
-    ids, vectors = files["vec_id"].to_numpy(), np.stack(files["vector"].to_numpy())
-    prefixes = np.stack(files["prefix"].to_numpy())
+    ids, vectors = files["vec_id"].to_numpy(), stack(files["vector"])
+    prefixes = np.stack(files["prefix"].to_numpy()).astype(np.int64)
+    n_reranked = max(RERANKED, math.ceil(RERANKED_SHARE * len(ids)))
     places = np.full((len(ids), n_pivots), prefixes.shape[1], np.int16)
     np.put_along_axis(places, prefixes, np.arange(prefixes.shape[1], dtype=np.int16)[None, :], axis=1)
-    for query_id, query, prefix in zip(queries["vec_id"], queries["vector"], queries["prefix"]):
+    for query_id, query, prefix in zip(queries["vec_id"], stack(queries["vector"]), queries["prefix"]):
         footrule = np.abs(places[:, prefix] - np.arange(len(prefix))).sum(axis=1)
         footrule[ids == query_id] = np.iinfo(footrule.dtype).max
-        chosen = np.sort(np.argsort(footrule, kind="stable")[:RERANKED])
+        chosen = np.sort(np.argsort(footrule, kind="stable")[:n_reranked])
         chosen = chosen[ids[chosen] != query_id]
         scores = cosines(query, vectors[chosen])
         for i in np.argsort(-scores, kind="stable")[:k]:
@@ -110,8 +117,7 @@ def nearest_neighbours(
     """
     rows = usable(vectors, id_col, vector_col)
     stored = materialize(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
-    n_pivots = min(MAX_PIVOTS, math.ceil(PIVOTS_PER_ROOT * math.sqrt(stored.count())))
-    sample = stored.dropDuplicates(["vector"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots)
+    sample = stored.dropDuplicates(["vector"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS)
     pivots = unit(sample.select("vector").toPandas()["vector"])
     n_pivots = len(pivots)
     if not n_pivots:

@@ -274,11 +274,11 @@ def pack_documents(
     return pack_pieces(stored, length).select(*columns, *(["ids"] if keep_ids else []))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Job: the place of every document's tokens in training sequences.
+def default_tokenizer() -> str:
+    """``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that
-    ``TOKENIZER_DIR`` names.
-    """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, data_dir, DOCUMENTS), tokenizer_file)
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Job: the place of every document's tokens in training sequences."""
+    return pack_documents(read_table(spark, data_dir, DOCUMENTS), tokenizer_file or default_tokenizer())

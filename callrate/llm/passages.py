@@ -7,30 +7,24 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from callrate.llm.texts import DOCUMENTS, in_slices, map_texts
+from callrate.llm.texts import BASE, DOCUMENTS, in_slices, map_texts, word_hashes
 from callrate.session import materialize
 from callrate.sources.files import read_table
 
 # Length in words of the passages that may not repeat, and of the k-mers that are the graph's nodes.
 WINDOW = 35
 NODE = 8
-BASE = 0x9E3779B97F4A7C15
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def word_hashes(text: str) -> np.ndarray:
-    words = text.encode().split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` words, put together from runs of 1, 2, 4 and so on."""
     n = len(words) - length + 1
@@ -54,7 +48,7 @@ def read_edges(text: str, window: int) -> tuple:
     stretch of neighbouring windows with one node in one place; its hash covers
     all their words.
     """
-    words = word_hashes(text)
+    words = word_hashes(text.encode())
     n = len(words) - window + 1
     if n < 1:
         return (), (), (), ()
@@ -76,7 +70,7 @@ def edge_windows(texts: DataFrame, window: int) -> DataFrame:
         for batch in in_slices(batches):
             edges, found = [], []
             for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                windows = run_hashes(word_hashes(text), window).view(np.int64)
+                windows = run_hashes(word_hashes(text.encode()), window).view(np.int64)
                 edges += [place["edge"] for place in wanted]
                 found += [windows[place["start"] : place["start"] + place["n"]] for place in wanted]
             yield pa.RecordBatch.from_arrays(
@@ -86,20 +80,21 @@ def edge_windows(texts: DataFrame, window: int) -> DataFrame:
     return texts.select("text", "places").mapInArrow(run, schema)
 
 
-def cut_text(text: str, repeats: list[dict] | None, window: int) -> tuple[str, int, int]:
+def cut_text(text: str, repeats: np.ndarray | None, window: int) -> tuple[str, int, int]:
     """The text without the words of repeated windows, its number of words, and how many were removed.
 
-    Each of ``repeats`` tells which of the ``n`` windows from word ``start`` on
-    repeat, as the bits of ``mask``. A removed word takes the white space after it along.
+    Each of ``repeats`` is a start, a number of windows and a mask whose bits
+    tell which of the windows from that word on repeat. A removed word takes the
+    white space after it along.
     """
-    if not repeats:
+    if repeats is None:
         return text, len(text.encode().split()), 0
     spans = [match.span() for match in WORD.finditer(text)]
     change = np.zeros(len(spans) + 1, np.int64)
-    for repeat in repeats:
-        starts = [repeat["start"] + i for i in range(repeat["n"]) if repeat["mask"] >> i & 1]
-        np.add.at(change, starts, 1)
-        np.add.at(change, np.array(starts, np.int64) + window, -1)
+    for start, n, mask in repeats:
+        starts = start + np.flatnonzero(mask >> np.arange(n) & 1)
+        change[starts] += 1
+        np.subtract.at(change, starts + window, 1)
     removed = np.cumsum(change[:-1]) > 0
     kept, at = [], 0
     edges = np.flatnonzero(np.diff(removed, prepend=False, append=False))
@@ -141,6 +136,23 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
     return places.join(masks.where("mask IS NOT NULL"), "edge").select("doc", "start", "n", "mask")
 
 
+def with_cut_texts(docs: DataFrame, window: int) -> DataFrame:
+    """``row, cut``: every row of ``docs`` and what ``cut_text`` makes of its text."""
+    if not NODE < window < NODE + 63:
+        raise ValueError(f"window has to be between {NODE + 1} and {NODE + 62} words")
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    keyed = keyed.withColumn("doc", F.xxhash64("row.doc_id", "text"))
+    place = F.array(*(F.col(c).cast("bigint") for c in ("start", "n", "mask")))
+    repeats = repeated_edges(keyed.select("doc", "text"), window).groupBy("doc").agg(F.collect_set(place).alias("repeats"))
+
+    @F.pandas_udf("text string, n_words bigint, n_removed bigint")
+    def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+        rows = [cut_text(text, found, window) for text, found in zip(texts, repeats)]
+        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
+
+    return keyed.join(repeats, "doc", "left").select("row", cut("text", "repeats").alias("cut"))
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Removes every passage of ``window`` words or more that occurs more than once in ``docs`` (``doc_id, text``).
 
@@ -159,24 +171,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     than a window stay as they are. Repeated rows, and rows without an id, are
     texts like any others, so copies of a long text lose all their words.
     """
-    if window <= NODE or window - NODE >= 63:
-        raise ValueError(f"window has to be between {NODE + 1} and {NODE + 62} words")
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("doc", F.xxhash64("doc_id", "text"))
-    repeats = repeated_edges(keyed.select("doc", "text"), window)
-    repeats = repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "n", "mask")).alias("repeats"))
-    joined = keyed.join(repeats, "doc", "left").select("doc_id", "text", "repeats")
-    schema = StructType([keyed.schema[0], *StructType.fromDDL("text string, n_words bigint, n_removed bigint")])
+    return with_cut_texts(docs, window).select("row.doc_id", "cut.text", "cut.n_words", "cut.n_removed")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow = to_arrow_schema(schema)
-        for batch in in_slices(batches):
-            rows = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
-            values = zip(*(cut_text(text, found, window) for text, found in rows))
-            made = [pa.array(column, field.type) for column, field in zip(values, list(arrow)[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *made], schema=arrow)
 
-    return joined.mapInArrow(run, schema)
+def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with its ``text`` as ``remove_repeats`` leaves it; all rows and other columns stay."""
+    return with_cut_texts(docs, window).select(
+        *(F.col("cut.text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
+    )
 
 
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callrate.llm.texts import DOCUMENTS, map_texts
+from callrate.llm.texts import BASE, DOCUMENTS, map_texts, word_hashes
 from callrate.sources.files import read_table
 
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
-ROLL = 0x9E3779B97F4A7C15
 
 # A text fails when more than this share of its word characters lies in repeated windows of one of these
 # lengths in words, or in lines that repeat an earlier one; a repeated title or sentence alone does no harm.
@@ -41,7 +39,7 @@ def repeated_words(hashes: np.ndarray, length: int) -> np.ndarray:
         return np.zeros(len(hashes), bool)
     windows = np.zeros(n, np.uint64)
     for step in range(length):
-        windows = windows * np.uint64(ROLL) + hashes[step : step + n]
+        windows = windows * np.uint64(BASE) + hashes[step : step + n]
     order = np.argsort(windows)
     same = np.diff(windows[order]) == 0
     edges = np.zeros(len(hashes) + 1, np.int64)
@@ -66,7 +64,7 @@ def measure_text(text: str) -> tuple:
                 n_dup_lines += 1
                 dup_line_chars += len(line.decode().translate({c: None for c in SPACES}))
             seen.add(line)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = word_hashes(data)
     base = repeated_words(hashes, BASE_WINDOW)
     n_repeated = int(base.sum())
     shares = [0.0] * len(WINDOW_LENGTHS)

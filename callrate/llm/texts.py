@@ -1,10 +1,14 @@
-"""Running a Python function over every text of a table, batch by batch, inside Spark tasks."""
+"""Running a Python function over every text of a table, batch by batch, inside Spark tasks, and hashing words."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +20,48 @@ DOCUMENTS = "documents"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+IS_WORD = np.array([SPACE.match(bytes([b])) is None for b in range(256)])
+# A random number per byte value, and an odd base whose powers tell a byte's place.
+BYTE_VALUES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
+BASE = 0x9E3779B97F4A7C15
+# Text that is hashed at once; longer ones are cut at white space.
+HASHED_BYTES = 1 << 20
+
+
+@lru_cache(1)
+def base_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``BASE`` and of its inverse modulo 2**64, for every place in a piece of text."""
+    tables = []
+    for factor in (BASE, pow(BASE, -1, 2**64)):
+        table = np.full(HASHED_BYTES + 1, factor, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table))
+    return tables[0], tables[1]
+
+
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of UTF-8 ``data``: each run of bytes without ASCII white space.
+
+    Equal words have equal hashes in every process. A word's hash is the sum of
+    its bytes' values times powers of a base, taken from running sums over the
+    whole text.
+    """
+    if len(data) > HASHED_BYTES:
+        cut = SPACE.search(data, len(data) // 2) or SPACE.search(data)
+        if cut:
+            return np.concatenate([word_hashes(data[: cut.start()]), word_hashes(data[cut.end() :])])
+        return np.array([xxhash.xxh3_64_intdigest(data)], np.uint64)  # one huge word
+    codes = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff(IS_WORD[codes], prepend=False, append=False))
+    powers, inverses = base_powers()
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[codes] * powers[: len(codes)], out=sums[1:])
+    hashes = (sums[edges[1::2]] - sums[edges[::2]]) * inverses[edges[::2]]
+    hashes ^= hashes >> np.uint64(32)
+    return hashes * np.uint64(BASE)
+
+
 # Rows that are handled at once, which bounds a task's memory whatever batches Spark sends.
 SLICE_ROWS = 512
 

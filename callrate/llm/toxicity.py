@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,18 +142,11 @@ def train_toxicity(
     return fit_machine(slots, terms, sample["toxic"].to_numpy(np.float64))
 
 
-def score_toxicity(
-    docs: DataFrame, machine: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``id, score double``: the probability that each whole text is toxic, one row per input row.
-
-    A null or empty text has no terms and gets the machine's score for that;
-    repeated rows give repeated results; a null id is kept.
-    """
+def text_scores(machine: FactorizationMachine, texts: Iterable[str]) -> Iterator[tuple[float]]:
+    """The score of each whole text."""
     known: dict[str, list[int]] = {}
     position = {int(slot): i for i, slot in enumerate(machine.slots)}
-
-    def score(text: str) -> tuple[float]:
+    for text in texts:
         if len(known) > MEMORY:
             known.clear()
         index: set[int] = set()
@@ -160,9 +155,28 @@ def score_toxicity(
                 found = known[word] = [position[slot] for slot in terms_of(word) if slot in position]
             if found:
                 index.update(found)
-        return (machine.score(sorted(index)),)
+        yield (machine.score(sorted(index)),)
+
+
+def score_toxicity(
+    docs: DataFrame, machine: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``id, score double``: the probability that each whole text is toxic, one row per input row.
+
+    A null or empty text has no terms and gets the machine's score for that;
+    repeated rows give repeated results; a null id is kept.
+    """
+    return map_texts(docs, partial(text_scores, machine), "score double", id_col, text_col)
+
+
+def drop_toxic(docs: DataFrame, machine: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores less than ``threshold``, with all their columns."""
 
-    return map_texts(docs, partial(map, score), "score double", id_col, text_col)
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([value for (value,) in text_scores(machine, texts)], dtype="float64")
+
+    return docs.where(score(F.coalesce("text", F.lit(""))) < threshold)
 
 
 def held_out() -> F.Column:
@@ -170,11 +184,15 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
+def train_on_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> FactorizationMachine:
+    """A machine trained on the labels of ``data_dir`` that are not held out."""
+    return train_toxicity(docs, read_table(spark, data_dir, LABELS).where(~held_out()))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: toxicity score of every document, from a machine trained on the labels that are not held out."""
     docs = read_table(spark, data_dir, DOCUMENTS)
-    machine = train_toxicity(docs, read_table(spark, data_dir, LABELS).where(~held_out()))
-    return score_toxicity(docs, machine).select(
+    return score_toxicity(docs, train_on_labels(spark, docs, data_dir)).select(
         "doc_id",
         held_out().alias("held_out"),
         "score",
