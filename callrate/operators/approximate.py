@@ -16,6 +16,8 @@ from callrate.functions.lines import is_well_formed, phone_of
 # Relative standard deviation of the distinct-count sketch; 1% keeps estimates
 # well inside a 5% error bound.
 DISTINCT_RSD = 0.01
+# Binary logarithm of the size of a log's own sketch.
+LOG_SKETCH_SIZE = 14
 # Accuracy of the percentile summary; the rank error is about 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
 BILL_PERCENTILES = (0.5, 0.9, 0.99)
@@ -30,10 +32,15 @@ def approx_distinct_numbers(lines: DataFrame, rsd: float = DISTINCT_RSD) -> Data
     return _phones(lines).agg(F.approx_count_distinct("phone", rsd).cast("double").alias("n_numbers_estimate"))
 
 
-def approx_distinct_numbers_per_log(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct numbers per log: ``log_id, n_numbers_estimate``; 0 for a log with none."""
+def approx_distinct_numbers_per_log(lines: DataFrame, log2_size: int = LOG_SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct numbers per log: ``log_id, n_numbers_estimate``; 0 for a log with none.
+
+    The sketch lists the numbers of a small log themselves, so it stays as small
+    as they are and its estimate close to exact.
+    """
     phone = F.when(is_well_formed("line"), phone_of("line"))
-    return lines.groupBy("log_id").agg(F.approx_count_distinct(phone, rsd).cast("double").alias("n_numbers_estimate"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(phone, F.lit(log2_size)))
+    return lines.groupBy("log_id").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("n_numbers_estimate"))
 
 
 def approx_bill_percentiles(

@@ -61,46 +61,36 @@ def rank_numbers(totals: DataFrame) -> DataFrame:
     return totals.withColumn("phone_rank", F.row_number().over(by_phone).cast("bigint"))
 
 
-# Distinct numbers above which a log's numbers are ranked without a per-log window.
-HOT_LOG_NUMBERS = 1_000_000
-# Characters of a number that name its piece when a hot log is ranked in pieces.
+# Characters of a number that name its piece when a log's numbers are ranked in pieces.
 PIECE_PREFIX = 7
 
 
-def rank_numbers_spread(
-    totals: DataFrame, n_numbers: DataFrame, hot_numbers: int = HOT_LOG_NUMBERS, prefix: int = PIECE_PREFIX
-) -> DataFrame:
-    """``rank_numbers`` that never sorts one huge log in one task.
-
-    ``n_numbers`` gives each log's count of distinct numbers (``log_id,
-    n_numbers``); the join also keeps only the logs it lists. Logs with at
-    most ``hot_numbers`` numbers use the per-log window. A bigger log is cut
-    into pieces by the first ``prefix`` characters of the number: comparing
-    prefixes first keeps binary code-point order, so a number's rank is its
-    position within its piece plus the count of the log's numbers in smaller
-    pieces. Pieces are ranked in parallel, and the offsets come from one row
-    per piece.
+def rank_numbers_in_pieces(totals: DataFrame, accepted: DataFrame, prefix: int = PIECE_PREFIX) -> DataFrame:
+    """``rank_numbers`` for logs of any size, keeping only the logs of ``accepted`` (``log_id``).
+
+    Each log is cut into pieces by the first ``prefix`` characters of the
+    number: comparing prefixes first keeps binary code-point order, so a
+    number's rank is its position within its piece plus the count of the log's
+    numbers in smaller pieces. Those offsets come from one row per piece, where
+    logs that are not accepted are dropped too, so numbers are only ever
+    shuffled by log and piece.
     """
-    sized = totals.join(n_numbers.select("log_id", "n_numbers"), "log_id")
-    small = rank_numbers(sized.where(F.col("n_numbers") <= hot_numbers).drop("n_numbers"))
-    hot = sized.where(F.col("n_numbers") > hot_numbers).drop("n_numbers").withColumn(
-        "_piece", F.substring("phone", 1, prefix)
-    )
+    pieces = totals.withColumn("_piece", F.substring("phone", 1, prefix))
     in_piece = Window.partitionBy("log_id", "_piece").orderBy("phone")
     earlier = Window.partitionBy("log_id").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        hot.groupBy("log_id", "_piece")
+        pieces.groupBy("log_id", "_piece")
         .agg(F.count(F.lit(1)).alias("_n"))
+        .join(accepted.select("log_id"), "log_id", "left_semi")
         .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
         .drop("_n")
     )
-    ranked_hot = (
-        hot.withColumn("_local", F.row_number().over(in_piece))
+    return (
+        pieces.withColumn("_local", F.row_number().over(in_piece))
         .join(offsets, ["log_id", "_piece"])
         .withColumn("phone_rank", (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_piece", "_local", "_offset")
     )
-    return small.unionByName(ranked_hot)
 
 
 def waive_first_number(ranked: DataFrame) -> DataFrame:

@@ -28,11 +28,14 @@ def latest_feed_versions(feed: DataFrame) -> DataFrame:
     """The current version of every log with ``n_versions`` (distinct deliveries).
 
     Columns: ``log_id, delivery_id, sent_at, received_at, log_text, n_versions``.
-    The current delivery has the latest ``sent_at``, then the larger id.
+    The current delivery has the latest ``sent_at``, then the larger id. Copies
+    share their ``log_id``, so one shuffle by log serves both steps.
     """
     current = F.max(F.struct("sent_at", "delivery_id", "received_at", "log_text")).alias("current")
     return (
-        dedupe_log_feed(feed)
+        feed.select(*FEED_COLUMNS)
+        .repartition("log_id")
+        .dropDuplicates(["log_id", "delivery_id"])
         .groupBy("log_id")
         .agg(current, F.count(F.lit(1)).cast("bigint").alias("n_versions"))
         .select(
@@ -46,6 +49,29 @@ def latest_feed_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+def feed_resend_report(feed: DataFrame) -> DataFrame:
+    """Per log, how many versions repeat the one before and how many correct it, to find switches that resend needlessly.
+
+    Columns: ``log_id, n_versions, n_resends, n_corrections``. Versions follow
+    ``(sent_at, delivery_id)``; texts are compared by their SHA-256 digest, so
+    the texts themselves are not sorted. Two null texts are the same.
+    """
+    versions = feed.select("log_id", "delivery_id", "sent_at", F.sha2("log_text", 256).alias("digest"))
+    versions = versions.repartition("log_id").dropDuplicates(["log_id", "delivery_id"])
+    order = Window.partitionBy("log_id").orderBy("sent_at", "delivery_id")
+    first = F.row_number().over(order) == 1
+    same = F.lag("digest").over(order).eqNullSafe(F.col("digest"))
+    return (
+        versions.select("log_id", (~first & same).alias("resend"), (~first & ~same).alias("correction"))
+        .groupBy("log_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_versions"),
+            F.sum(F.col("resend").cast("int")).cast("bigint").alias("n_resends"),
+            F.sum(F.col("correction").cast("int")).cast("bigint").alias("n_corrections"),
+        )
+    )
+
+
 # Arrival-time pieces (in microseconds) in which a log's deliveries are scanned in parallel.
 ARRIVAL_PIECE_MICROS = 3_600 * 1_000_000
 

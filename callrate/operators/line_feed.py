@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from callrate.functions.errors import line_detail
 from callrate.functions.lines import BAD_DURATION, SHORT_LINE, hours_of, line_error, minutes_of, phone_of, seconds_of
 from callrate.functions.pricing import STANDARD_TARIFF, Tariff, call_cents, call_tier
-from callrate.operators.billing import HOT_LOG_NUMBERS, rank_numbers_spread, waive_first_number
+from callrate.operators.billing import rank_numbers_in_pieces, waive_first_number
+from callrate.operators.rating import rate_calls_under_tariffs
 from callrate.operators.records import LINES_COLUMNS, find_malformed_records
 
 REJECT_COLUMNS = ("log_id", "error_code", "line_no", "detail")
@@ -71,7 +72,7 @@ def number_totals(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFra
 
 
 def log_summary(totals: DataFrame) -> DataFrame:
-    """Per log: lines, malformed lines, numbers, calls, bill and the first error."""
+    """Per log: lines, malformed lines, numbers, calls, waived number, bill and the first error."""
     is_call = F.col("phone").isNotNull()
     per_log = totals.groupBy("log_id").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"),
@@ -93,6 +94,7 @@ def log_summary(totals: DataFrame) -> DataFrame:
         "n_malformed",
         "n_numbers",
         "n_calls",
+        F.col("waived.phone").alias("waived_phone"),
         (F.coalesce("rated_cents", F.lit(0)) - F.coalesce("waived.cents", F.lit(0))).cast("bigint").alias("bill_cents"),
         code.alias("error_code"),
         line_no.cast("bigint").alias("line_no"),
@@ -128,41 +130,37 @@ def distinct_numbers_per_log(lines: DataFrame) -> DataFrame:
     return log_summary(number_totals(lines)).select("log_id", "n_lines", "n_malformed", "n_numbers")
 
 
-def statement_call_lines(
-    lines: DataFrame, tariff: Tariff = STANDARD_TARIFF, hot_numbers: int = HOT_LOG_NUMBERS
-) -> DataFrame:
+def statement_call_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Itemised statement lines of accepted line-fed logs (see ``statement_from_totals``)."""
-    return statement_from_totals(number_totals(lines, tariff), hot_numbers)
+    return statement_from_totals(number_totals(lines, tariff))
 
 
-def statement_from_totals(totals: DataFrame, hot_numbers: int = HOT_LOG_NUMBERS) -> DataFrame:
+def statement_from_totals(totals: DataFrame) -> DataFrame:
     """Statement lines from ``number_totals`` rows.
 
-    Numbers of refused logs are dropped by joining the small per-log summary,
-    which also brings each log's count of distinct numbers. Ranking sorts one
-    row per distinct number of a log, never its lines; a log with more than
-    ``hot_numbers`` numbers is ranked in pieces instead of one window task
-    (``rank_numbers_spread``). ``totals`` is read several times, so a job
-    that runs this once should store it first (``session.materialize``).
+    Ranking sorts one row per distinct number, in pieces of a log
+    (``rank_numbers_in_pieces``), never its lines. ``totals`` is read several
+    times, so a job that runs this once should store it first
+    (``session.materialize``).
     """
-    accepted = log_summary(totals).where(F.col("error_code").isNull()).select("log_id", "n_numbers")
-    numbers = totals.where(F.col("phone").isNotNull()).select(
-        "log_id", "phone", F.col("n_lines").alias("n_calls"), "cents"
-    )
-    statement = waive_first_number(rank_numbers_spread(numbers, accepted, hot_numbers))
+    accepted = log_summary(totals).where(F.col("error_code").isNull()).select("log_id")
+    statement = waive_first_number(rank_numbers_in_pieces(called_numbers(totals), accepted))
     return statement.select("log_id", "phone", "n_calls", "cents", "phone_rank", "waived", "billed_cents")
 
 
+def called_numbers(totals: DataFrame) -> DataFrame:
+    """The ``number_totals`` rows of dialled numbers: ``log_id, phone, n_calls, cents``."""
+    return totals.where(F.col("phone").isNotNull()).select(
+        "log_id", "phone", F.col("n_lines").cast("bigint").alias("n_calls"), "cents"
+    )
+
+
 def totals_by_number_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Running usage per line-fed log and number, with no waiver: ``log_id, phone, n_calls, cents``.
 
     Logs that would be refused are included.
     """
-    return (
-        number_totals(lines, tariff)
-        .where(F.col("phone").isNotNull())
-        .select("log_id", "phone", F.col("n_lines").cast("bigint").alias("n_calls"), "cents")
-    )
+    return called_numbers(number_totals(lines, tariff))
 
 
 def reject_summary_lines(lines: DataFrame) -> DataFrame:
@@ -177,54 +175,65 @@ def reject_summary_lines(lines: DataFrame) -> DataFrame:
     return share_of_all(counts)
 
 
-def number_usage_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """Per dialled number across accepted line-fed logs.
+def accepted_numbers(totals: DataFrame) -> DataFrame:
+    """``log_id, phone, n_calls, cents, waived`` of accepted line-fed logs, from ``number_totals`` rows.
+
+    The waived number is the smallest one, which the per-log summary has
+    already, so nothing is ranked.
+    """
+    accepted = log_summary(totals).where(F.col("error_code").isNull()).select("log_id", "waived_phone")
+    numbers = called_numbers(totals).join(accepted, "log_id")
+    return numbers.withColumn("waived", F.col("phone") == F.col("waived_phone")).drop("waived_phone")
+
+
+def usage_per_number(numbers: DataFrame) -> DataFrame:
+    """Sums ``accepted_numbers`` rows per phone: ``phone, n_logs, n_calls, rated_cents, billed_cents, n_logs_waived``.
 
-    Columns: ``phone, n_logs, n_calls, rated_cents, billed_cents,
-    n_logs_waived``. Built from statement lines (one per log and number), so
-    a number dialled from a third of all logs costs one partial row per task.
+    A number dialled from a third of all logs costs one partial row per task.
     """
-    statement = statement_call_lines(lines, tariff)
-    return statement.groupBy("phone").agg(
+    return numbers.groupBy("phone").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_logs"),
         F.sum("n_calls").cast("bigint").alias("n_calls"),
         F.sum("cents").cast("bigint").alias("rated_cents"),
-        F.sum("billed_cents").cast("bigint").alias("billed_cents"),
+        F.sum(F.when(F.col("waived"), 0).otherwise(F.col("cents"))).cast("bigint").alias("billed_cents"),
         F.sum(F.col("waived").cast("int")).cast("bigint").alias("n_logs_waived"),
     )
 
 
+def number_usage_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """Per dialled number across accepted line-fed logs (see ``usage_per_number``)."""
+    return usage_per_number(accepted_numbers(number_totals(lines, tariff)))
+
+
 def line_bills_under_tariffs(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Each accepted line-fed log under each tariff: ``tariff_id, log_id, rated_cents, bill_cents``.
+    """Each accepted line-fed log under each tariff: ``tariff_id, log_id, rated_cents, bill_cents, standard_cents``.
 
-    Validation does not depend on the tariff, so logs refused by any malformed
-    line are dropped first (a semi join on the small per-log table). Calls are
-    repriced under every tariff of the checked tariff table and summed per
-    tariff, log and number, then per tariff and log; the smallest number's
-    cents come from ``min_by``, so no step gathers a log in one task.
+    Every line is expanded under every tariff of the checked tariff table and
+    summed per tariff, log and number, malformed lines under a null number; a
+    log that has any is dropped once a tariff's log is one row. So the lines
+    are read once and never shuffled by log. ``standard_cents`` is the log's
+    bill on the standard tariff, carried along for comparisons.
     """
-    from callrate.operators.rating import rate_calls_under_tariffs
-
-    accepted = log_summary(number_totals(lines)).where(F.col("error_code").isNull()).select("log_id")
-    calls = (
-        lines.where(F.col("log_id").isNotNull())
-        .join(accepted, "log_id", "left_semi")
-        .where(line_error("line").isNull())
-        .select(
-            "log_id",
-            "line_no",
-            phone_of("line").alias("phone"),
-            hours_of("line").alias("hh"),
-            minutes_of("line").alias("mm"),
-            seconds_of("line").alias("ss"),
-        )
+    ok = line_error("line").isNull()
+    hh, mm, ss = hours_of("line"), minutes_of("line"), seconds_of("line")
+    calls = lines.where(F.col("log_id").isNotNull()).select(
+        "log_id",
+        F.when(ok, phone_of("line")).alias("phone"),
+        F.when(ok, hh).alias("hh"),
+        F.when(ok, mm).alias("mm"),
+        F.when(ok, ss).alias("ss"),
+        F.when(ok, call_cents(hh, mm, ss, STANDARD_TARIFF)).alias("standard"),
+    )
+    per_number = rate_calls_under_tariffs(calls, tariffs).groupBy("tariff_id", "log_id", "phone").agg(
+        F.sum("cents").alias("cents"), F.sum("standard").alias("standard")
     )
-    repriced = rate_calls_under_tariffs(calls, tariffs)
-    per_number = repriced.groupBy("tariff_id", "log_id", "phone").agg(F.sum("cents").alias("cents"))
-    return per_number.groupBy("tariff_id", "log_id").agg(
+    per_log = per_number.groupBy("tariff_id", "log_id").agg(
+        F.max(F.col("phone").isNull()).alias("refused"),
         F.sum("cents").cast("bigint").alias("rated_cents"),
         (F.sum("cents") - F.min_by("cents", "phone")).cast("bigint").alias("bill_cents"),
+        (F.sum("standard") - F.min_by("standard", "phone")).cast("bigint").alias("standard_cents"),
     )
+    return per_log.where(~F.col("refused")).drop("refused")
 
 
 def bills_under_tariffs_lines(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
@@ -236,9 +245,8 @@ def tariff_revenue_comparison_lines(lines: DataFrame, tariffs: DataFrame) -> Dat
     """Revenue of every tariff over accepted line-fed logs against their standard bills.
 
     Columns: ``tariff_id, tariff_code, n_logs, rated_cents, billed_cents,
-    diff_cents, change_ratio``. The standard total is the sum of the line-fed
-    bills on the standard tariff (a scalar subquery); ``change_ratio`` is null
-    when that total is 0.
+    diff_cents, change_ratio``. The standard total is the sum of the same logs'
+    bills on the standard tariff; ``change_ratio`` is null when that total is 0.
     """
     per_tariff = (
         line_bills_under_tariffs(lines, tariffs)
@@ -247,9 +255,10 @@ def tariff_revenue_comparison_lines(lines: DataFrame, tariffs: DataFrame) -> Dat
             F.count(F.lit(1)).cast("bigint").alias("n_logs"),
             F.sum("rated_cents").cast("bigint").alias("rated_cents"),
             F.sum("bill_cents").cast("bigint").alias("billed_cents"),
+            F.sum("standard_cents").cast("bigint").alias("standard_cents"),
         )
     )
-    standard = F.coalesce(bill_call_lines(lines).bills.select(F.sum("bill_cents").cast("bigint")).scalar(), F.lit(0))
+    standard = F.coalesce(F.col("standard_cents"), F.lit(0))
     billed = F.coalesce(F.col("billed_cents"), F.lit(0))
     return (
         tariffs.select("tariff_id", "tariff_code")

@@ -502,3 +502,32 @@ SELECT t.tariff_id, t.tariff_code, CAST(count(p.log_id) AS BIGINT) AS n_logs,
        END AS change_ratio
 FROM tariffs t LEFT JOIN per_log p USING (tariff_id) GROUP BY t.tariff_id, t.tariff_code"""
 )
+
+FEED_RESEND_REPORT_SQL = (
+    _FEED
+    + """,
+versions AS (
+  SELECT log_id, log_text, row_number() OVER w AS n, lag(log_text) OVER w AS before
+  FROM feed WINDOW w AS (PARTITION BY log_id ORDER BY sent_at, delivery_id)
+)
+SELECT log_id, CAST(count(*) AS BIGINT) AS n_versions,
+       CAST(count(*) FILTER (WHERE n > 1 AND log_text IS NOT DISTINCT FROM before) AS BIGINT) AS n_resends,
+       CAST(count(*) FILTER (WHERE n > 1 AND log_text IS DISTINCT FROM before) AS BIGINT) AS n_corrections
+FROM versions GROUP BY log_id"""
+)
+
+NUMBER_USAGE_ALL_SOURCES_SQL = (
+    _MERGED
+    + ","
+    + _LINE_FEED[len("WITH"):]
+    + """,
+numbers AS (
+  SELECT phone, n_calls, cents, phone_rank FROM statement
+  UNION ALL
+  SELECT phone, n_calls, cents, phone_rank FROM ltotals
+)
+SELECT phone, CAST(count(*) AS BIGINT) AS n_logs, CAST(sum(n_calls) AS BIGINT) AS n_calls,
+       CAST(sum(cents) AS BIGINT) AS rated_cents,
+       CAST(sum(CASE WHEN phone_rank = 1 THEN 0 ELSE cents END) AS BIGINT) AS billed_cents
+FROM numbers GROUP BY phone"""
+)

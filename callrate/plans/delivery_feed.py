@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrate.operators import delivery_feed, reports
+from callrate.operators.billing import itemised_statements
+from callrate.operators.line_feed import accepted_numbers, number_totals, usage_per_number
 from callrate.plans import line_feed as line_jobs
-from callrate.session import job_dir, materialize
+from callrate.session import job_dir, stored_for
 from callrate.sources.files import CALL_LOGS, LOG_FEED, read_table, spread
-from callrate.sources.keyed_table import KeyedTable
+from callrate.sources.keyed_table import KeyedTable, TwinTables
 
 VERSION_COLUMNS = ("version_delivery_id", "version_sent_at")
 BILLS_TABLE_COLUMNS = ("log_id", "bill_cents", *VERSION_COLUMNS)
@@ -36,6 +38,10 @@ def stale_feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_feed.stale_feed_deliveries(_feed(spark, data_dir))
 
 
+def feed_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_feed.feed_resend_report(_feed(spark, data_dir))
+
+
 def feed_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_feed.feed_delivery_delays(_feed(spark, data_dir))
 
@@ -44,32 +50,38 @@ class BillTables:
     """The bills and rejects tables of raw logs, keyed by ``log_id``, with the version each row came from."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.bills = KeyedTable(spark, f"{out_dir}/bills", "log_id", BILLS_TABLE_COLUMNS)
-        self.rejects = KeyedTable(spark, f"{out_dir}/rejects", "log_id", REJECTS_TABLE_COLUMNS)
+        self.tables = TwinTables(
+            KeyedTable(spark, f"{out_dir}/bills", "log_id", BILLS_TABLE_COLUMNS),
+            KeyedTable(spark, f"{out_dir}/rejects", "log_id", REJECTS_TABLE_COLUMNS),
+        )
 
-    def next_commit(self) -> int:
-        done = self.bills.commits() + self.rejects.commits()
-        return max(done) + 1 if done else 0
+    def loaded(self) -> bool:
+        return bool(self.tables.commits())
 
-    def write(self, texts: DataFrame, commit: int) -> None:
+    def write(self, texts: DataFrame) -> None:
         """Bills ``texts`` (``log_id, log_text`` + version columns) and upserts both tables.
 
         A log that is billed now is deleted from rejects and the other way round.
         """
         # The outcome rows are small (no text); they are stored once for the four
         # uses below instead of validating and billing the texts four times.
-        outcome = materialize(reports.log_outcomes(texts, keep=VERSION_COLUMNS).drop("n_lines"))
-        billed = outcome.where(F.col("status") == reports.BILLED)
-        refused = outcome.where(F.col("status") == reports.REFUSED)
-        self.bills.write(billed.select(*BILLS_TABLE_COLUMNS), commit, deleted_keys=refused.select("log_id"))
-        self.rejects.write(refused.select(*REJECTS_TABLE_COLUMNS), commit, deleted_keys=billed.select("log_id"))
-
-    def versions(self, keys: DataFrame | None = None) -> DataFrame | None:
-        """``log_id`` and the version columns held for each log (only ``keys``' logs when given)."""
-        bills, rejects = self.bills.read(keys=keys), self.rejects.read(keys=keys)
-        if bills is None or rejects is None:
+        with stored_for(reports.log_outcomes(texts, keep=VERSION_COLUMNS).drop("n_lines")) as outcome:
+            billed = outcome.where(F.col("status") == reports.BILLED).select(*BILLS_TABLE_COLUMNS)
+            refused = outcome.where(F.col("status") == reports.REFUSED).select(*REJECTS_TABLE_COLUMNS)
+            self.tables.write(billed, refused, self.tables.next_commit())
+
+    def bills(self) -> DataFrame:
+        return self.tables.read()[0]
+
+    def rejects(self) -> DataFrame:
+        return self.tables.read()[1]
+
+    def versions(self, keys: DataFrame) -> DataFrame | None:
+        """``log_id`` and the version columns held for each log of ``keys``."""
+        held = self.tables.read(keys)
+        if held is None:
             return None
-        return bills.select("log_id", *VERSION_COLUMNS).unionByName(rejects.select("log_id", *VERSION_COLUMNS))
+        return held[0].select("log_id", *VERSION_COLUMNS).unionByName(held[1].select("log_id", *VERSION_COLUMNS))
 
 
 def load_logs(tables: BillTables, logs: DataFrame) -> None:
@@ -80,7 +92,7 @@ def load_logs(tables: BillTables, logs: DataFrame) -> None:
         F.lit(None).cast("bigint").alias("version_delivery_id"),
         F.lit(None).cast("timestamp").alias("version_sent_at"),
     )
-    tables.write(texts, tables.next_commit())
+    tables.write(texts)
 
 
 def merge_feed(tables: BillTables, feed: DataFrame) -> bool:
@@ -97,7 +109,7 @@ def merge_feed(tables: BillTables, feed: DataFrame) -> bool:
         F.col("delivery_id").alias("version_delivery_id"),
         F.col("sent_at").alias("version_sent_at"),
     )
-    held = tables.versions(keys=latest.select("log_id"))
+    held = tables.versions(keys=feed.select("log_id"))
     if held is not None:
         held = held.select(
             "log_id",
@@ -111,10 +123,10 @@ def merge_feed(tables: BillTables, feed: DataFrame) -> bool:
         )
     else:
         newer = latest
-    newer = materialize(newer)
-    if newer.isEmpty():
-        return False
-    tables.write(newer, tables.next_commit())
+    with stored_for(newer) as stored:
+        if stored.isEmpty():
+            return False
+        tables.write(stored)
     return True
 
 
@@ -126,10 +138,10 @@ def upsert_bills_from_feed(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out_dir = out_dir or job_dir(spark, "upsert_bills_from_feed")
     tables = BillTables(spark, out_dir)
-    if not tables.bills.commits():
+    if not tables.loaded():
         load_logs(tables, _logs(spark, data_dir))
     merge_feed(tables, _feed(spark, data_dir))
-    return tables.bills.read().select("log_id", "bill_cents", "version_delivery_id")
+    return tables.bills().select("log_id", "bill_cents", "version_delivery_id")
 
 
 def bill_all_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,12 +159,12 @@ def bill_all_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     def source(version: F.Column) -> F.Column:
         return F.when(version.isNotNull(), F.lit("feed")).otherwise(F.lit("logs"))
 
-    log_bills = tables.bills.read().select("log_id", source(F.col("version_delivery_id")).alias("source"), "bill_cents")
+    log_bills = tables.bills().select("log_id", source(F.col("version_delivery_id")).alias("source"), "bill_cents")
     line_bills = spark.read.parquet(f"{out_dir}/by_line/bills").select(
         "log_id", F.lit("lines").alias("source"), "bill_cents"
     )
     log_bills.unionByName(line_bills).write.mode("overwrite").parquet(f"{out_dir}/bills")
-    log_rejects = tables.rejects.read().select(
+    log_rejects = tables.rejects().select(
         "log_id", source(F.col("version_delivery_id")).alias("source"), "error_code", "line_no", "detail"
     )
     line_rejects = spark.read.parquet(f"{out_dir}/by_line/rejects").select(
@@ -160,3 +172,15 @@ def bill_all_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     log_rejects.unionByName(line_rejects).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return spark.read.parquet(f"{out_dir}/bills")
+
+
+def number_usage_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage per dialled number over all accounts that are billed: ``phone, n_logs, n_calls, rated_cents, billed_cents``.
+
+    Raw logs count with their current text after feed corrections, line-fed
+    logs with their distinct lines. Both are summed per log and number first.
+    """
+    texts = delivery_feed.current_texts(_logs(spark, data_dir), _feed(spark, data_dir))
+    statements = itemised_statements(texts).select("log_id", "phone", "n_calls", "cents", "waived")
+    lines = accepted_numbers(number_totals(line_jobs.deduped_lines(spark, data_dir)))
+    return usage_per_number(statements.unionByName(lines)).drop("n_logs_waived")

@@ -19,14 +19,14 @@ def stream_dedupe_log_feed(spark: SparkSession, data_dir: str, out_dir: str | No
     """Copies the delivery feed into a table with each delivery exactly once."""
     out_dir = out_dir or job_dir(spark, "stream_dedupe_log_feed")
     feeds.dedupe_feed_stream(spark, table_path(data_dir, LOG_FEED), f"{out_dir}/feed", f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/feed")
+    return feeds.read_deduped_feed(spark, f"{out_dir}/feed")
 
 
 def stream_bill_log_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bills the delivery feed continuously: ``log_id, delivery_id, sent_at, bill_cents`` per current version."""
     out_dir = out_dir or job_dir(spark, "stream_bill_log_feed")
     tables = feeds.bill_feed_stream(spark, table_path(data_dir, LOG_FEED), out_dir, f"{out_dir}/_checkpoint")
-    return tables.bills.read()
+    return tables.bills()
 
 
 def stream_totals_by_number_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,3 +75,16 @@ def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
     path = job_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def stored_for(df: DataFrame, name: str = "stored") -> Iterator[DataFrame]:
+    """``df`` stored as by ``materialize`` while the ``with`` block runs; its folder is removed afterwards."""
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +24,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# A table that arrives in fewer splits than this is small: a few splits' worth of text at most.
+SMALL_TABLE_SPLITS = 8
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spreads a table that arrives in fewer splits than the session has cores over all cores.
+    """Deals a small table over ``SMALL_TABLE_SPLITS`` tasks, by ``keys`` (default ``log_id``).
 
     A small or unsplittable file is read as one split, which would leave all
-    per-log work to one task. Such a table is hash partitioned by ``keys``
-    (default ``log_id``: the rows of one log stay together). A large table
-    already arrives in many splits and is returned as it is, with no shuffle.
+    per-log work to one task. A table of any real size arrives in more splits,
+    whatever the cluster, and is returned as it is, with no shuffle.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the plan's partitions (a remote client) keep the table as read.
-        return df
-    if splits >= cores:
+    if df.rdd.getNumPartitions() >= SMALL_TABLE_SPLITS:
         return df
-    return df.repartition(cores, *(keys or ("log_id",)))
+    return df.repartition(SMALL_TABLE_SPLITS, *(keys or ("log_id",)))
 
 
 def _same_form(path: str) -> F.Column:
@@ -59,13 +57,14 @@ def read_call_logs(spark: SparkSession, path: str, id_col: str | None = "log_id"
     Spark plans no split for a zero-byte file, so no file source returns a
     row for one. Such files are empty logs, and they are recovered from the
     file listing Spark already made for the scan: listed paths with no row
-    (a distributed anti join on the path) become logs with text ``''``.
+    (a distributed anti join on the path) become logs with text ``''``. The
+    listing writes paths percent-encoded, unlike the rows, so it is decoded first.
     """
     files = spark.read.format("binaryFile").load(path)
     if id_col is not None and id_col not in files.columns:
         raise ValueError(f"expected files in folders named {id_col}=<id> under {path}")
     read = files.select(_same_form("path").alias("path"), F.decode(F.col("content"), "UTF-8").alias("log_text"))
-    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(
+    listed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "path string").select(
         _same_form("path").alias("path")
     )
     empty = listed.join(read.select("path"), "path", "left_anti").withColumn("log_text", F.lit(""))

@@ -130,3 +130,34 @@ class KeyedTable:
         if with_commit:
             out.append(f"_row.{COMMIT}")
         return current.select(*out)
+
+
+class TwinTables:
+    """Two keyed tables written together, in which every key has its current row in one of them.
+
+    A commit counts only when both tables have it. A job that stops between the
+    two writes leaves a commit that readers ignore and the next write replaces.
+    """
+
+    def __init__(self, first: KeyedTable, second: KeyedTable):
+        self.first, self.second = first, second
+
+    def commits(self) -> list[int]:
+        return sorted(set(self.first.commits()) & set(self.second.commits()))
+
+    def next_commit(self) -> int:
+        return max(self.commits(), default=-1) + 1
+
+    def write(self, first_rows: DataFrame, second_rows: DataFrame, commit: int, snapshot: bool = False) -> None:
+        """Commits rows to both tables; a key written to one is deleted from the other, if it can be there."""
+        fresh = not any(done < commit for done in self.commits())
+        keys = self.first.keys
+        for table, rows, others in ((self.first, first_rows, second_rows), (self.second, second_rows, first_rows)):
+            table.write(rows, commit, deleted_keys=None if fresh else others.select(*keys), snapshot=snapshot)
+
+    def read(self, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame] | None:
+        """Both tables as of the last commit they share, or None without one."""
+        done = self.commits()
+        if not done:
+            return None
+        return self.first.read(up_to=done[-1], keys=keys), self.second.read(up_to=done[-1], keys=keys)

@@ -5,20 +5,24 @@ any moment and started again: Spark replays an unfinished micro-batch with
 the same input, and every sink here is idempotent per micro-batch (the file
 sink's own commit log, or a keyed table commit numbered by the batch id that
 a replay overwrites). Jobs run with ``availableNow``: they process all input
-present at start, in micro-batches of ``max_files_per_trigger`` files, and
-stop; run them again, or on a schedule, to pick up new files.
+present at start, in micro-batches of about ``max_bytes_per_trigger`` bytes,
+and stop; run them again, or on a schedule, to pick up new files. The driver
+remembers one entry per file, so that no file is skipped, however old.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callrate.operators import reports
 from callrate.operators.line_feed import rated_lines
-from callrate.session import materialize
-from callrate.sources.keyed_table import KeyedTable
+from callrate.session import RECOMMENDED_CONF, stored_for
+from callrate.sources.keyed_table import KeyedTable, TwinTables
 
 FEED_SCHEMA = T.StructType(
     [
@@ -41,17 +45,22 @@ FEED_REJECTS_COLUMNS = ("log_id", "delivery_id", "sent_at", "error_code", "line_
 TOTALS_COLUMNS = ("log_id", "phone", "n_calls", "cents")
 
 
+# Input of one micro-batch, in bytes of files; many small files go into one, a larger file is one by itself.
+BATCH_BYTES = 64 << 30
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def read_stream(
-    spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, schema: T.StructType, max_bytes_per_trigger: int = BATCH_BYTES
 ) -> DataFrame:
     """Parquet files under ``source`` as a stream, oldest file first.
 
     ``source`` is a folder of files, or a single file, which is then streamed
-    from its folder with a filter on its name.
+    from its folder with a filter on its name. Files count by path, whatever
+    their age: copies that keep an old modification time are read too.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
+    reader = reader.option("maxFileAge", "36500d")
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,42 +69,60 @@ def read_stream(
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool = True):
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk (RocksDB), so it may outgrow an executor's memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
+def run_to_end(stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None], mode: str) -> None:
+    """Passes all present input to ``write_batch(rows, batch_id)`` in micro-batches, then stops."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    with disk_state(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+CHUNK, DAY = "chunk", "received_day"
 
 
 def dedupe_feed_stream(
-    spark: SparkSession,
-    source: str,
-    out_path: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    dedupe_horizon: str | None = None,
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_bytes_per_trigger: int = BATCH_BYTES
 ) -> None:
     """Copies the feed into a Parquet table at ``out_path`` with each delivery exactly once.
 
-    Delivery ids seen so far live in the checkpointed state, so a copy that
-    arrives hours later is still dropped. By default the state keeps every id;
-    ``dedupe_horizon`` (for example ``"7 days"``) bounds it instead to copies
-    whose arrival time is within that horizon of the newest arrival seen.
+    Copies of a delivery are equal in every column, so they arrived on the same
+    day. Each micro-batch is compared with the ids written for its days, and
+    its output replaces what a stopped attempt at the same batch left. Nothing
+    is kept in memory or state, and a copy is found however late it comes.
     """
-    feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    if dedupe_horizon:
-        deduped = feed.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["delivery_id"])
-    else:
-        deduped = feed.dropDuplicates(["delivery_id"])
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    _run(writer)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int")
+        new = batch.dropDuplicates(["delivery_id"]).withColumn(DAY, F.coalesce(day, F.lit(0)))
+        if batch_id:
+            first, last = new.agg(F.min(DAY), F.max(DAY)).first()
+            written = spark.read.schema(f"delivery_id bigint, {CHUNK} int, {DAY} int").parquet(out_path)
+            written = written.where((F.col(CHUNK) < batch_id) & F.col(DAY).between(first, last))
+            new = new.join(written.select("delivery_id"), "delivery_id", "left_anti")
+        new.write.mode("overwrite").partitionBy(DAY).parquet(f"{out_path}/{CHUNK}={batch_id}")
+
+    run_to_end(read_stream(spark, source, FEED_SCHEMA, max_bytes_per_trigger), checkpoint, write, "append")
+
+
+def read_deduped_feed(spark: SparkSession, out_path: str) -> DataFrame:
+    """The table that ``dedupe_feed_stream`` writes."""
+    return spark.read.schema(FEED_SCHEMA).parquet(out_path).select(*FEED_SCHEMA.names)
 
 
 # Micro-batches between snapshots of the keyed tables a stream upserts into.
@@ -110,23 +137,24 @@ class FeedBillTables:
     """Bills and rejects of the feed's current versions, keyed by ``log_id``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, snapshot_every: int = SNAPSHOT_EVERY):
-        self.bills = KeyedTable(spark, f"{out_dir}/bills", "log_id", FEED_BILLS_COLUMNS)
-        self.rejects = KeyedTable(spark, f"{out_dir}/rejects", "log_id", FEED_REJECTS_COLUMNS)
+        self.tables = TwinTables(
+            KeyedTable(spark, f"{out_dir}/bills", "log_id", FEED_BILLS_COLUMNS),
+            KeyedTable(spark, f"{out_dir}/rejects", "log_id", FEED_REJECTS_COLUMNS),
+        )
         self.snapshot_every = snapshot_every
 
-    def upsert(self, current: DataFrame, batch_id: int) -> None:
-        """Bills the current versions of the logs updated in one micro-batch and upserts both tables."""
-        # Stored once for its four uses; a stream's batch has one partition per state partition.
-        outcome = materialize(reports.log_outcomes(current, keep=("delivery_id", "sent_at")), "feed_outcome")
-        snapshot = _is_snapshot(batch_id, self.snapshot_every)
-        billed = outcome.where(F.col("status") == reports.BILLED)
-        refused = outcome.where(F.col("status") == reports.REFUSED)
-        self.bills.write(
-            billed.select(*FEED_BILLS_COLUMNS), batch_id, deleted_keys=refused.select("log_id"), snapshot=snapshot
-        )
-        self.rejects.write(
-            refused.select(*FEED_REJECTS_COLUMNS), batch_id, deleted_keys=billed.select("log_id"), snapshot=snapshot
-        )
+    def upsert(self, outcome: DataFrame, batch_id: int) -> None:
+        """Upserts both tables with the outcomes of the logs that one micro-batch updated."""
+        with stored_for(outcome, "feed_outcome") as stored:
+            billed = stored.where(F.col("status") == reports.BILLED).select(*FEED_BILLS_COLUMNS)
+            refused = stored.where(F.col("status") == reports.REFUSED).select(*FEED_REJECTS_COLUMNS)
+            self.tables.write(billed, refused, batch_id, _is_snapshot(batch_id, self.snapshot_every))
+
+    def bills(self) -> DataFrame:
+        return self.tables.read()[0]
+
+    def rejects(self) -> DataFrame:
+        return self.tables.read()[1]
 
 
 def bill_feed_stream(
@@ -134,31 +162,27 @@ def bill_feed_stream(
     source: str,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> FeedBillTables:
     """Bills delivered logs continuously, keeping one current bill per log.
 
-    The current version of a log is the running maximum of ``(sent_at,
-    delivery_id, log_text)`` per ``log_id``, held in the checkpointed state of
-    a streaming aggregation. A maximum cannot be moved by a repeated delivery
-    or by an older version arriving late, and it does not depend on how the
-    stream is cut into batches. Each micro-batch emits the logs it touched
-    (update mode); their current text is billed and upserted into the bills
-    and rejects tables under ``out_dir`` as commit number ``batch_id``; every
+    Every delivery is billed in its own row first. The current version of a log
+    is then the running maximum of ``(sent_at, delivery_id, outcome)`` per
+    ``log_id``, held in the checkpointed state of a streaming aggregation, which
+    so holds a bill or a reason but no text. A maximum cannot be moved by a
+    repeated delivery or by an older version arriving late, and it does not
+    depend on how the stream is cut into batches. Each micro-batch emits the
+    logs it touched (update mode), which are upserted into the bills and
+    rejects tables under ``out_dir`` as commit number ``batch_id``; every
     ``snapshot_every`` batches the commit is a snapshot of the whole table.
     """
     tables = FeedBillTables(spark, out_dir, snapshot_every)
-    feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    current = feed.groupBy("log_id").agg(F.max(F.struct("sent_at", "delivery_id", "log_text")).alias("v")).select(
-        "log_id", "v.delivery_id", "v.sent_at", "v.log_text"
-    )
-    writer = (
-        current.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: tables.upsert(batch, batch_id))
-    )
-    _run(writer)
+    feed = read_stream(spark, source, FEED_SCHEMA, max_bytes_per_trigger)
+    outcomes = reports.log_outcomes(feed, keep=("delivery_id", "sent_at"))
+    version = F.struct("sent_at", "delivery_id", "status", "bill_cents", "error_code", "line_no", "detail")
+    current = outcomes.groupBy("log_id").agg(F.max(version).alias("version")).select("log_id", "version.*")
+    run_to_end(current, checkpoint, tables.upsert, "update")
     return tables
 
 
@@ -167,31 +191,28 @@ def totals_by_number_stream(
     source: str,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> KeyedTable:
     """Running calls and cents per line-fed log and number while lines stream in.
 
-    Lines are deduplicated on ``(log_id, line_no)`` in checkpointed state, so a
-    line delivered twice counts once; well-formed lines are priced and summed
-    per ``(log_id, phone)`` in a streaming aggregation. Each micro-batch
-    upserts the totals it changed into the keyed table at ``out_dir``, as a
-    snapshot every ``snapshot_every`` batches.
+    Lines are deduplicated on ``(log_id, line_no)`` in checkpointed state on
+    disk, so a line delivered twice counts once; well-formed lines are priced
+    and summed per ``(log_id, phone)`` in a streaming aggregation. Each
+    micro-batch upserts the totals it changed into the keyed table at
+    ``out_dir``, as a snapshot every ``snapshot_every`` batches.
     """
     table = KeyedTable(spark, out_dir, ("log_id", "phone"), TOTALS_COLUMNS)
-    lines = read_stream(spark, source, LINES_SCHEMA, max_files_per_trigger).dropDuplicates(["log_id", "line_no"])
+    lines = read_stream(spark, source, LINES_SCHEMA, max_bytes_per_trigger).dropDuplicates(["log_id", "line_no"])
     totals = (
         rated_lines(lines)
         .where(F.col("error").isNull())
         .groupBy("log_id", "phone")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_calls"), F.sum("cents").cast("bigint").alias("cents"))
     )
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(
-            lambda batch, batch_id: table.write(batch, batch_id, snapshot=_is_snapshot(batch_id, snapshot_every))
-        )
-    )
-    _run(writer)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch, batch_id, snapshot=_is_snapshot(batch_id, snapshot_every))
+
+    run_to_end(totals, checkpoint, write, "update")
     return table

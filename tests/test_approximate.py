@@ -22,7 +22,7 @@ def test_distinct_numbers_within_five_percent(spark, data_root):
 
 
 def test_distinct_numbers_per_log_within_five_percent(spark, data_root):
-    lines = _lines(spark, data_root)
+    lines = read_table(spark, os.path.join(data_root, "sf0.1"), "call_lines")
     exact = line_feed.distinct_numbers_per_log(line_feed.dedupe_call_lines(lines))
     joined = exact.join(approximate.approx_distinct_numbers_per_log(lines), "log_id", "full")
     bad = joined.where(

@@ -8,6 +8,7 @@ import pytest
 from callrate.operators.validation import quarantine_call_logs
 from callrate.plans import call_logs as log_jobs
 from callrate.plans.delivery_feed import BillTables, load_logs, merge_feed
+from callrate.sources.keyed_table import KeyedTable
 
 FEED_SCHEMA = "delivery_id bigint, log_id bigint, sent_at timestamp, received_at timestamp, log_text string"
 # Made-up logs for the test: log 1 bills 900, log 2 is refused (short line), log 3 bills 0.
@@ -20,11 +21,11 @@ def _t(hours: int) -> dt.datetime:
 
 
 def _bills(tables):
-    return sorted((r.log_id, r.bill_cents, r.version_delivery_id) for r in tables.bills.read().collect())
+    return sorted((r.log_id, r.bill_cents, r.version_delivery_id) for r in tables.bills().collect())
 
 
 def _rejects(tables):
-    return sorted((r.log_id, r.error_code) for r in tables.rejects.read().collect())
+    return sorted((r.log_id, r.error_code) for r in tables.rejects().collect())
 
 
 def test_merge_updates_inserts_deletes_and_is_idempotent(spark, scratch):
@@ -56,6 +57,36 @@ def test_merge_updates_inserts_deletes_and_is_idempotent(spark, scratch):
     assert (1, 3, 14) in _bills(tables)
 
 
+@pytest.mark.parametrize("stop_after", [1, 2, 3])
+def test_a_stop_between_the_tables_changes_nothing(spark, scratch, monkeypatch, stop_after):
+    """Stopped after each single write and run again, the job gives the tables of an unbroken run."""
+    logs = spark.createDataFrame(BASE, "log_id bigint, log_text string")
+    feed = spark.createDataFrame([(10, 2, _t(1), _t(2), SAMPLE), (11, 3, _t(1), _t(2), "")], FEED_SCHEMA)
+
+    def run():
+        tables = BillTables(spark, scratch)
+        if not tables.loaded():
+            load_logs(tables, logs)
+        merge_feed(tables, feed)
+        return tables
+
+    write, writes = KeyedTable.write, []
+
+    def stopping_write(self, *args, **kwargs):
+        if len(writes) == stop_after:
+            raise InterruptedError
+        writes.append(1)
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(KeyedTable, "write", stopping_write)
+    with pytest.raises(InterruptedError):
+        run()
+    monkeypatch.setattr(KeyedTable, "write", write)
+    tables = run()
+    assert _bills(tables) == [(1, 900, None), (2, 900, 10)]
+    assert _rejects(tables) == [(3, "LOG_SIZE")]
+
+
 def test_quarantine_checks_the_schema(spark):
     with pytest.raises(ValueError, match="log_id bigint"):
         quarantine_call_logs(spark.createDataFrame([("1", "x")], "log_id string, log_text string"))

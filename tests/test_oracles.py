@@ -58,6 +58,8 @@ CASES = {
         line_feed.tariff_revenue_comparison_lines,
         sql.TARIFF_REVENUE_COMPARISON_LINES_SQL,
     ),
+    "feed_resend_report": (delivery_feed.feed_resend_report, sql.FEED_RESEND_REPORT_SQL),
+    "number_usage_all_sources": (delivery_feed.number_usage_all_sources, sql.NUMBER_USAGE_ALL_SOURCES_SQL),
 }
 
 

@@ -94,16 +94,11 @@ def test_repricing_is_the_same_through_buckets(spark, data_root):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_hot_logs_are_ranked_in_pieces_the_same_way(spark, data_root):
-    lines = line_feed.dedupe_call_lines(read_table(spark, os.path.join(data_root, "sf0.01"), "call_lines"))
-    by_window = line_feed.statement_call_lines(lines)
-    # A bound of 5 numbers sends most logs, and the largest one, through the piecewise ranking.
-    in_pieces = line_feed.statement_call_lines(lines, hot_numbers=5)
-    assert by_window.exceptAll(in_pieces).count() == 0 and in_pieces.exceptAll(by_window).count() == 0
+def test_ranks_do_not_depend_on_pieces(spark, data_root):
     totals = billing.total_by_number(billing.accepted_rated_calls(_logs(spark, data_root)))
-    sizes = totals.groupBy("log_id").count().withColumnRenamed("count", "n_numbers")
-    for prefix in (1, 3, 11):
-        pieces = billing.rank_numbers_spread(totals, sizes, hot_numbers=0, prefix=prefix)
+    for prefix in (1, 3, 7, 11):
+        pieces = billing.rank_numbers_in_pieces(totals, totals.select("log_id").distinct(), prefix)
+        assert pieces.count() == totals.count()
         assert pieces.exceptAll(billing.rank_numbers(totals)).count() == 0
 
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from callrate.operators.billing import bill_call_logs
 from callrate.plans.app import bill_log_files, main
 from callrate.sources.files import read_call_logs
@@ -17,8 +19,8 @@ TEXTS = {
 }
 
 
-def _write_folder(root: str) -> str:
-    folder = os.path.join(root, "logs")
+def _write_folder(root: str, name: str = "logs") -> str:
+    folder = os.path.join(root, name)
     for log_id, text in TEXTS.items():
         os.makedirs(os.path.join(folder, f"log_id={log_id}"))
         with open(os.path.join(folder, f"log_id={log_id}", "log.txt"), "wb") as fh:
@@ -26,9 +28,10 @@ def _write_folder(root: str) -> str:
     return folder
 
 
-def test_files_round_trip_exactly(spark, scratch):
-    logs = read_call_logs(spark, _write_folder(scratch))
-    assert dict((r.log_id, r.log_text) for r in logs.collect()) == TEXTS
+@pytest.mark.parametrize("name", ["logs", "my logs", "50%25", "a#b", "c+d", "é"])
+def test_files_round_trip_exactly(spark, scratch, name):
+    logs = read_call_logs(spark, _write_folder(scratch, name))
+    assert sorted((r.log_id, r.log_text) for r in logs.collect()) == sorted(TEXTS.items())
     assert logs.schema.simpleString() == "struct<log_id:bigint,log_text:string>"
 
 

@@ -1,5 +1,6 @@
 """Streaming and resumable jobs: stopped and restarted runs give the same tables as one run."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 
 from callrate.operators import delivery_feed, line_feed
 from callrate.operators.billing import bill_call_logs
+from callrate.session import shared_dir
 from callrate.sources.files import read_table
 from callrate.streaming import backfill, feeds
 from tests.compare import normalise
@@ -47,8 +49,8 @@ def test_dedupe_stream_survives_restarts(spark, data_root, scratch, feed_files):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (2, 2, 5, 6):
         _stage(paths, upto, source)
-        feeds.dedupe_feed_stream(spark, source, out, ckpt, max_files_per_trigger=1)
-    got = spark.read.parquet(out)
+        feeds.dedupe_feed_stream(spark, source, out, ckpt, max_bytes_per_trigger=1)
+    got = feeds.read_deduped_feed(spark, out)
     want = delivery_feed.dedupe_log_feed(read_table(spark, os.path.join(data_root, "sf0.01"), "log_feed"))
     assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
 
@@ -58,17 +60,17 @@ def test_feed_bills_survive_restarts_and_batch_sizes(spark, data_root, scratch,
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (1, 3, 3, 6):
         _stage(paths, upto, source)
-        tables = feeds.bill_feed_stream(spark, source, out, ckpt, max_files_per_trigger=1, snapshot_every=2)
+        tables = feeds.bill_feed_stream(spark, source, out, ckpt, max_bytes_per_trigger=1, snapshot_every=2)
     one_go = feeds.bill_feed_stream(
         spark, source, os.path.join(scratch, "one_go"), os.path.join(scratch, "ckpt2")
     )
-    assert normalise(tables.bills.read().collect()) == normalise(one_go.bills.read().collect())
-    assert normalise(tables.rejects.read().collect()) == normalise(one_go.rejects.read().collect())
+    assert normalise(tables.bills().collect()) == normalise(one_go.bills().collect())
+    assert normalise(tables.rejects().collect()) == normalise(one_go.rejects().collect())
     # The current version of every log lands in exactly one table.
     latest = delivery_feed.latest_feed_versions(read_table(spark, os.path.join(data_root, "sf0.01"), "log_feed"))
     expected = bill_call_logs(latest.select("log_id", "log_text"), on_error="skip").bills
-    assert normalise(tables.bills.read().select("log_id", "bill_cents").collect()) == normalise(expected.collect())
-    n_logs = tables.bills.read().count() + tables.rejects.read().count()
+    assert normalise(tables.bills().select("log_id", "bill_cents").collect()) == normalise(expected.collect())
+    n_logs = tables.bills().count() + tables.rejects().count()
     assert n_logs == latest.count()
 
 
@@ -98,7 +100,7 @@ def test_running_totals_survive_restarts(spark, data_root, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (2, 4, 5):
         _stage(paths, upto, source)
-        table = feeds.totals_by_number_stream(spark, source, out, ckpt, max_files_per_trigger=1, snapshot_every=2)
+        table = feeds.totals_by_number_stream(spark, source, out, ckpt, max_bytes_per_trigger=1, snapshot_every=2)
     lines = read_table(spark, os.path.join(data_root, "sf0.01"), "call_lines")
     want = line_feed.totals_by_number_lines(line_feed.dedupe_call_lines(lines))
     assert normalise(table.read().collect()) == normalise(want.collect())
@@ -112,18 +114,41 @@ def test_backfill_resumes_without_duplicates(spark, data_root, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (1, 1, 3, 4):
         _stage(paths, upto, source)
-        backfill.backfill_bills(spark, source, out, ckpt)
+        backfill.backfill_bills(spark, source, out, ckpt, max_bytes_per_trigger=1)
     logs = read_table(spark, os.path.join(data_root, "sf0.01"), "call_logs")
     want = bill_call_logs(logs, on_error="skip")
     assert normalise(backfill.read_backfill(spark, out).collect()) == normalise(want.bills.collect())
     assert normalise(backfill.read_backfill(spark, out, "rejects").collect()) == normalise(want.rejects.collect())
 
 
-def test_dedupe_stream_with_a_horizon_drops_the_same_copies(spark, data_root, scratch, feed_files):
+def _write_deliveries(spark, path: str, rows: list[tuple]) -> None:
+    """Made-up deliveries ``(delivery_id, log_id, day)`` as one Parquet file."""
+    made = [(i, log, dt.datetime(2026, 1, day), dt.datetime(2026, 1, day, 5), "00:00:10,111-111-111\n") for i, log, day in rows]
+    table = spark.createDataFrame(made, feeds.FEED_SCHEMA).toPandas()
+    table.to_parquet(path, coerce_timestamps="us")
+
+
+def test_late_deliveries_and_old_files_are_not_lost(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("source", "out", "ckpt"))
+    os.makedirs(source)
+    _write_deliveries(spark, os.path.join(source, "a.parquet"), [(1, 1, 9), (2, 2, 20)])
+    feeds.dedupe_feed_stream(spark, source, out, ckpt)
+    tables = feeds.bill_feed_stream(spark, source, f"{out}-bills", f"{ckpt}-bills")
+    old = os.path.join(source, "b.parquet")
+    _write_deliveries(spark, old, [(1, 1, 9), (3, 3, 1), (4, 1, 5)])  # a copy, a late one, an older version
+    ten_days_ago = os.path.getmtime(old) - 10 * 86_400
+    os.utime(old, (ten_days_ago, ten_days_ago))
+    _write_deliveries(spark, os.path.join(source, "c.parquet"), [(5, 5, 21), (5, 5, 21)])
+    feeds.dedupe_feed_stream(spark, source, out, ckpt)
+    assert sorted(row.delivery_id for row in feeds.read_deduped_feed(spark, out).collect()) == [1, 2, 3, 4, 5]
+    tables = feeds.bill_feed_stream(spark, source, f"{out}-bills", f"{ckpt}-bills")
+    assert sorted((row.log_id, row.delivery_id) for row in tables.bills().collect()) == [(1, 1), (2, 2), (3, 3), (5, 5)]
+
+
+def test_small_files_share_a_batch_and_leave_no_folders(spark, data_root, scratch, feed_files):
     paths, source = feed_files
     _stage(paths, 6, source)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    feeds.dedupe_feed_stream(spark, source, out, ckpt, max_files_per_trigger=2, dedupe_horizon="3650 days")
-    got = spark.read.parquet(out)
-    want = delivery_feed.dedupe_log_feed(read_table(spark, os.path.join(data_root, "sf0.01"), "log_feed"))
-    assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
+    before = set(os.listdir(shared_dir(spark).removeprefix("file:")))
+    tables = feeds.bill_feed_stream(spark, source, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    assert tables.tables.commits() == [0]
+    assert set(os.listdir(shared_dir(spark).removeprefix("file:"))) == before
