@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +28,7 @@ SEQUENCE_LENGTH = 2048
 END_ID = 0
 
 # Chunks a worker process keeps at once; the table starts anew beyond that, which changes no result.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 1_500_000
 # Latin letters, then nothing or a punctuation mark other than an apostrophe: the tokenizer always splits there.
 LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-&(-/:-@\[-`{-~].*)?)", re.DOTALL)
 
@@ -45,30 +46,32 @@ class ChunkTokenizer:
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.chunks: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.table = {"": b""}  # the ids of each chunk, as little-endian 32-bit numbers
 
     def learn(self, chunks: set[str]) -> None:
-        """Adds the ids of ``chunks`` to the table, as little-endian 32-bit numbers."""
-        cut = {}
+        """Adds ``chunks`` to the table."""
+        whole, cut = set(), []
         for chunk in chunks:
-            found = LETTERS.fullmatch(chunk)
-            cut[chunk] = (found[1].lower(), found[2]) if found else (chunk, "")
-        new = list(set(chain.from_iterable(cut.values())).difference(self.parts))
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = np.array(encoded.ids, "<u4").tobytes()
-        for chunk, (start, rest) in cut.items():
-            self.chunks[chunk] = self.parts[start] + self.parts[rest]
+            if (chunk.isalpha() and chunk.islower()) or not (found := LETTERS.fullmatch(chunk)):
+                whole.add(chunk)
+            else:
+                cut.append((chunk, found[1].lower(), found[2]))
+        for _, start, rest in cut:
+            whole.update((start, rest))
+        new = list(whole.difference(self.table))
+        for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.table[chunk] = array("I", encoded.ids).tobytes()
+        for chunk, start, rest in cut:
+            self.table[chunk] = self.table[start] + self.table[rest]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         cut = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.chunks) > TABLE_SIZE:
-            self.chunks.clear()
-            self.parts.clear()
-        self.learn(set(chain.from_iterable(cut)).difference(self.chunks))
+        if len(self.table) > TABLE_SIZE:
+            self.table = {"": b""}
+        self.learn(set(chain.from_iterable(cut)).difference(self.table))
         for chunks in cut:
-            yield b"".join(map(self.chunks.__getitem__, chunks))
+            yield b"".join(map(self.table.__getitem__, chunks))
 
 
 @lru_cache(1)
