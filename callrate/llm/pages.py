@@ -26,6 +26,11 @@ INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
+# Elements that hold a piece of an article at most, never the whole.
+PIECE_TAGS = {
+    "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "blockquote", "address",
+    "figure", "figcaption", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "hgroup", "header",
+}
 # Words in class, id and role that name something other than the article.
 SKIPPED_WORDS = {
     "ad", "ads", "promo", "promotion",
@@ -153,14 +158,18 @@ def read_blocks(html: str) -> list[tuple[Element, str, int]]:
 
 
 def best_path(blocks: list[tuple[Element, str, int]]) -> str | None:
-    """Path of the innermost element that holds enough of the page's text outside links."""
+    """Path of the innermost container that holds enough of the page's text outside links."""
     total = sum(size for _, _, size in blocks)
     held: dict[Element, int] = {}
     for element, _, size in blocks:
         while element:
             held[element] = held.get(element, 0) + size
             element = element.parent
-    paths = [element.path for element, size in held.items() if total and size >= ENOUGH * total]
+    paths = [
+        element.path
+        for element, size in held.items()
+        if total and size >= ENOUGH * total and element.tag not in PIECE_TAGS
+    ]
     return max(paths, key=lambda path: (path.count("/"), path), default=None)
 
 
@@ -181,7 +190,7 @@ def vote(html: str) -> tuple[str | None]:
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id, url, text string``: the main text of each page, blocks joined by a line feed.
 
-    Each page votes for the element that holds most of its text, written as a
+    Each page votes for the container that holds most of its text, written as a
     path of tags and classes with numbers generalised; the path with most votes
     on a host is where its pages are read. A page without that path is read at
     its own best place.
