@@ -114,7 +114,8 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
     )
     graph = materialize(read.where(F.size("node") > 0), "graph")
     flat = graph.select("doc", F.explode(F.arrays_zip("node", "edge", "start", "n")).alias("at")).select("doc", "at.*")
-    repeated = flat.groupBy("node").count().where("count > 1").select("node")
+    # Stored, because Spark splits a hot node's rows only where both sides of a join come straight from a shuffle.
+    repeated = materialize(flat.groupBy("node").count().where("count > 1").select("node"), "repeated")
     places = materialize(flat.join(repeated, "node"), "places")
 
     # A node with one edge does not branch: its edge repeats as a whole, and neighbours like it make one long path.
@@ -133,7 +134,8 @@ def repeated_edges(docs: DataFrame, window: int) -> DataFrame:
     parts = parts.agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("part"))
     whole = F.when(F.col("times") > 1, F.lit(-1).cast("bigint")).otherwise(F.col("part"))
     masks = kinds.select("edge", "times").join(parts, "edge", "left").select("edge", whole.alias("mask"))
-    return places.join(masks.where("mask IS NOT NULL"), "edge").select("doc", "start", "n", "mask")
+    masks = materialize(masks.where("mask IS NOT NULL"), "masks")
+    return places.join(masks, "edge").select("doc", "start", "n", "mask")
 
 
 def with_cut_texts(docs: DataFrame, window: int) -> DataFrame:

@@ -23,6 +23,8 @@ THRESHOLD = 0.7
 WORD = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 20
 STEMS = (4, 5)
+# Standard score from which a term's count differs between the labels by more than chance, among a million terms.
+LEAST_STANDARD = 5
 # Words whose terms a task remembers; beyond that it starts anew, which changes no result.
 MEMORY = 300_000
 
@@ -58,7 +60,7 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    slots: np.ndarray, terms: list[np.ndarray], labels: np.ndarray, n_factors: int = 8, epochs: int = 40
+    slots: np.ndarray, terms: list[np.ndarray], labels: np.ndarray, n_factors: int = 8, n_steps: int = 2500
 ) -> FactorizationMachine:
     """Fits the machine by mini-batch gradient steps (Adam) on the logistic loss.
 
@@ -81,7 +83,7 @@ def fit_machine(
     ]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     step = 0
-    for _ in range(epochs):
+    while step < n_steps:  # as many for a small sample, which takes as long to learn
         order = random.permutation(n)
         for start in range(0, n, 256):
             rows = order[start : start + 256]
@@ -111,7 +113,7 @@ def train_toxicity(
     At most ``max_rows`` labelled ids are used, those with the smallest hash;
     an id labelled more than once counts as toxic if any label says so, and
     null ids and labels are left out. The ``max_terms`` terms whose count
-    differs most between the labels (by standard score, above 3) take part.
+    differs most between the labels (by standard score, ``LEAST_STANDARD`` at least) take part.
     Only they reach the driver.
     """
     chosen = (
@@ -133,7 +135,7 @@ def train_toxicity(
     counts = found.groupBy("slot").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
     spread = F.sqrt(F.col("n") * F.lit(share * (1 - share)))
     counts = counts.where(F.col("n") >= min(5, n / 2)).withColumn("standard", F.abs(F.col("hits") - F.col("n") * share) / spread)
-    best = counts.where("standard > 3").orderBy(F.desc("standard"), "slot").limit(max_terms)
+    best = counts.where(F.col("standard") >= LEAST_STANDARD).orderBy(F.desc("standard"), "slot").limit(max_terms)
     slots = np.sort(np.array([row["slot"] for row in best.select("slot").collect()], np.int64))
 
     kept = F.array_intersect("terms", F.array(*map(F.lit, slots.tolist())).cast("array<int>"))
