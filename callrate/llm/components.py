@@ -33,4 +33,5 @@ def are_stars(edges: DataFrame) -> bool:
     """Whether every node has one smaller neighbour, or only larger ones."""
     ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
     ends = ends.union(edges.select("low", F.lit(0), F.lit(1)))
-    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up + down > 1").isEmpty()

@@ -174,13 +174,14 @@ def joined_components(components: DataFrame, links: DataFrame) -> DataFrame:
         named = known.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
         links = links.join(named, side, "left").withColumn(side, F.coalesce(f"component_{side}", side))
     merged = materialize(connected_components(links.select("a", "b")), "components").toDF("component", "merged")
-    members = known.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    component = F.coalesce("merged", "component").alias("component")
+    members = known.join(merged, "component", "left").select("node", component)
     single = merged.toDF("node", "component").join(known, "node", "left_anti")
     return members.union(single)
 
 
 def may_share(percent: int) -> Column:
-    """Whether the summaries and sizes of sets ``a`` and ``b`` allow a similarity of ``percent``; never wrongly false."""
+    """Whether summaries and sizes of sets ``a`` and ``b`` allow a similarity of ``percent``; never wrongly false."""
 
     def only_in(one: str, other: str) -> Column:
         lone = F.zip_with(f"bits_{one}", f"bits_{other}", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))

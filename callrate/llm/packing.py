@@ -87,8 +87,9 @@ def tokenize_pieces(
 
     ``doc_id, piece int, start bigint, length bigint, ids_crc32 bigint``, and
     ``ids array<int>`` unless left out: only documents that are longer than
-    ``length`` have more than one piece, all full but the last. A null or empty text is the end id alone. The tokenizer has to
-    drop white space and its file has to be readable on every executor.
+    ``length`` have more than one piece, all full but the last. A null or empty
+    text is the end id alone. The tokenizer has to drop white space, and its file
+    has to be readable on every executor.
     """
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     columns = "piece int, start bigint, length bigint, ids_crc32 bigint" + (", ids array<int>" if keep_ids else "")
@@ -228,7 +229,8 @@ def number_within(pieces: DataFrame) -> DataFrame:
     offsets = shares.select("length", "share", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("length", "share").orderBy("doc_id", "piece", "ids_crc32")
     numbered = dealt.withColumn("rank", F.row_number().over(within) - 1)
-    return numbered.join(offsets, ["length", "share"]).withColumn("rank", F.col("rank") + F.col("before")).drop("share", "before")
+    numbered = numbered.join(offsets, ["length", "share"]).withColumn("rank", F.col("rank") + F.col("before"))
+    return numbered.drop("share", "before")
 
 
 def pack_pieces(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:

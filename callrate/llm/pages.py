@@ -73,7 +73,8 @@ class Element:
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent, self.size = tag, parent, 0
         named = [(kind.lower(), a or b or c) for kind, a, b, c in NAMES.findall(attributes)] if attributes else []
-        classes = sorted({re.sub(r"\d+", "#", name) for kind, value in named if kind == "class" for name in value.split()})
+        classes = [name for kind, value in named if kind == "class" for name in value.split()]
+        classes = sorted({re.sub(r"\d+", "#", name) for name in classes})
         self.path = f"{parent.path if parent else ''}/{'.'.join([tag, *classes])}"
         self.article = tag in ("article", "main") or bool(parent and parent.article)
         self.skipped = bool(parent and parent.skipped) or tag in SKIPPED_TAGS or bool(HIDDEN.search(attributes))
@@ -81,7 +82,8 @@ class Element:
             self.skipped = True
         if not self.skipped and tag not in ("html", "body", "main", "article"):
             names = [name for _, value in named for name in value.split()]
-            words = {w.lower() for name in names if not re.match("(has|no|with)[-_]", name) for w in WORDS.findall(name)}
+            names = [name for name in names if not re.match("(has|no|with)[-_]", name)]
+            words = {word.lower() for name in names for word in WORDS.findall(name)}
             self.skipped = (
                 not words.isdisjoint(SKIPPED_WORDS)
                 or any(word.startswith(SKIPPED_BEGINNINGS) for word in words)

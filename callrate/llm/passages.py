@@ -145,7 +145,8 @@ def with_cut_texts(docs: DataFrame, window: int) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.withColumn("doc", F.xxhash64("row.doc_id", "text"))
     place = F.array(*(F.col(c).cast("bigint") for c in ("start", "n", "mask")))
-    repeats = repeated_edges(keyed.select("doc", "text"), window).groupBy("doc").agg(F.collect_set(place).alias("repeats"))
+    repeats = repeated_edges(keyed.select("doc", "text"), window)
+    repeats = repeats.groupBy("doc").agg(F.collect_set(place).alias("repeats"))
 
     @F.pandas_udf("text string, n_words bigint, n_removed bigint")
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:

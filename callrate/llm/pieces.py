@@ -37,7 +37,8 @@ class ChunkEncoder:
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in pieces):
             raise ValueError("the model has pieces that cross white-space markers; its texts cannot be cut into chunks")
-        # The ids of each chunk as 32-bit numbers; the chunk is written without its first marker; an empty one is a marker alone.
+        # The ids of each chunk as 32-bit numbers. Chunks are written without their first marker; an empty one is
+        # a marker alone.
         self.table: dict[str, bytes] = {}
 
     def chunks_of(self, text: str) -> list[str]:

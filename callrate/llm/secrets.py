@@ -135,7 +135,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     One row per input row. A null or empty text has no spans; repeated rows
     give repeated results; a null id is kept.
     """
-    return map_texts(docs, partial(map, scan_text), "spans array<struct<kind:string,start:bigint,end:bigint>>", id_col, text_col)
+    spans = "spans array<struct<kind:string,start:bigint,end:bigint>>"
+    return map_texts(docs, partial(map, scan_text), spans, id_col, text_col)
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:

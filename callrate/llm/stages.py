@@ -33,5 +33,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs the documents' tokens into training sequences: the place of each piece, and its token ids."""
-    return packing.pack_documents(docs, packing.default_tokenizer(), keep_ids=True)
+    """Packs the documents' tokens into training sequences: the place and checksum of each piece.
+
+    The tokens are those of the kept documents, from ``start`` on; leaving them
+    out keeps them from being stored and shuffled before they are read.
+    """
+    return packing.pack_documents(docs, packing.default_tokenizer())

@@ -81,9 +81,10 @@ def map_texts(
 ) -> DataFrame:
     """One row per row of ``table``: its id and what ``function`` makes of its text, as ``columns`` (DDL).
 
-    ``function`` gets the texts of some rows and gives one tuple for each. A null text counts as an empty one. Only the two named columns are read, so
-    other columns of any name do no harm. Rows are handled in Arrow batches
-    where they lie; nothing is shuffled.
+    ``function`` gets the texts of some rows and gives one tuple for each. A null
+    text counts as an empty one. Only the two named columns are read, so other
+    columns of any name do no harm. Rows are handled in Arrow batches where they
+    lie; nothing is shuffled.
     """
     source = table.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     schema = StructType([source.schema[0], *StructType.fromDDL(columns)])

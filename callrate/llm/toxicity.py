@@ -125,7 +125,10 @@ def train_toxicity(
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     read = map_texts(
-        texts.select(F.struct("doc_id", "toxic").alias("doc"), "text"), partial(map, text_terms), "terms array<int>", "doc"
+        texts.select(F.struct("doc_id", "toxic").alias("doc"), "text"),
+        partial(map, text_terms),
+        "terms array<int>",
+        "doc",
     )
     rows = materialize(read.select("doc.doc_id", "doc.toxic", "terms"), "labelled")
     n, share = rows.agg(F.count("*"), F.avg("toxic")).first()
@@ -134,7 +137,8 @@ def train_toxicity(
     found = rows.select("doc_id", "toxic", F.explode("terms").alias("slot"))
     counts = found.groupBy("slot").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
     spread = F.sqrt(F.col("n") * F.lit(share * (1 - share)))
-    counts = counts.where(F.col("n") >= min(5, n / 2)).withColumn("standard", F.abs(F.col("hits") - F.col("n") * share) / spread)
+    standard = F.abs(F.col("hits") - F.col("n") * share) / spread
+    counts = counts.where(F.col("n") >= min(5, n / 2)).withColumn("standard", standard)
     best = counts.where(F.col("standard") >= LEAST_STANDARD).orderBy(F.desc("standard"), "slot").limit(max_terms)
     slots = np.sort(np.array([row["slot"] for row in best.select("slot").collect()], np.int64))
 
