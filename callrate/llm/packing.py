@@ -274,9 +274,15 @@ def pack_documents(
     A null or empty text is one piece of one token; repeated rows and null ids
     are packed like any others; an empty table gives an empty one.
     """
-    stored = materialize(tokenize_pieces(docs, tokenizer_file, length, keep_ids), "pieces")
+    pieces = tokenize_pieces(docs, tokenizer_file, length, keep_ids)
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    return pack_pieces(stored, length).select(*columns, *(["ids"] if keep_ids else []))
+    if not keep_ids:
+        return pack_pieces(materialize(pieces, "pieces"), length).select(*columns)
+    # Places are found without the ids, which are joined once, by a number that is stored with each piece: document
+    # ids may repeat or be null.
+    stored = materialize(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    placed = pack_pieces(stored.drop("ids"), length)
+    return placed.join(stored.select("number", "ids"), "number").select(*columns, "ids")
 
 
 def default_tokenizer() -> str:

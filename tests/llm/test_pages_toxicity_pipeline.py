@@ -1,7 +1,9 @@
 """Page extraction on hand-written pages, toxicity on held-out labels, and the whole pipeline."""
 
 import os
+import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,8 @@ def test_pipeline(spark, data_root):
     packed = corpus_pipeline.run(spark, data)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+    for row in packed.collect():
+        assert (row.length, row.ids_crc32) == (len(row.ids), zlib.crc32(np.array(row.ids, "<u4").tobytes()))
     assert licence_labels(spark, data).count() == docs.count()
 
 
