@@ -231,13 +231,23 @@ def unmet_pairs(met: DataFrame, sets: DataFrame, components: DataFrame, percent:
 
 
 def drop_near_copies(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group that ``link_near_copies`` finds; columns stay as they are.
+    """``docs`` with exactly one row of each group of near copies; columns stay as they are.
 
-    Rows that share an id are one document here, which stays if any of its rows
-    is one to keep. Rows without an id stay.
+    Rows are judged one by one, whether their ids repeat or are null: the row
+    with the smallest id stays, and one without an id only where no other has
+    one. Rows without words all stay.
     """
-    groups = link_near_copies(docs, shingle_size, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Rows with equal keys have equal texts, so they are in one group, and any one of them can stand for all.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("doc_id"), "text")
+    groups = link_near_copies(keyed.select("doc_id", "text"), shingle_size, percent)
+    keys = groups.groupBy("doc_id").agg(
+        F.max("kept").alias("kept"), ((F.count("*") > 1) & (F.max("n_shingles") > 0)).alias("repeated")
+    )
+    judged = materialize(keys.where("NOT kept OR repeated"), "judged")
+    repeated = materialize(judged.where("kept").select("doc_id"), "repeated")
+    single = keyed.join(judged, "doc_id", "left_anti").select("row.*")
+    return single.union(keyed.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*"))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

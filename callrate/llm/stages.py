@@ -18,7 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
+    """Keeps one row of each group of near copies, repeated rows included."""
     return near_copies.drop_near_copies(docs)
 
 

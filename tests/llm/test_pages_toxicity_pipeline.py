@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from callrate.llm.licences import licence_labels
 from callrate.llm.pages import extract_pages
-from callrate.llm.stages import drop_near_copies, drop_toxic
+from callrate.llm.stages import cut_repeats, drop_near_copies, drop_toxic
 from callrate.llm.toxicity import score_toxicity, toxicity_scores, train_toxicity
 
 LONG = "A sentence of the article that is long enough to matter for the vote. " * 3
@@ -90,6 +90,8 @@ def test_stages_keep_columns_and_clean_rows(spark, data_root, name):
     rows = [(i, text, *"abcde") for i, text in enumerate(["A clean text.", None, "", "Another clean text."])]
     rows += [rows[0], (None, "No id here.", *"abcde"), (9, None, None, None, None, None, None)]
     docs = spark.createDataFrame(rows, columns)
+    if name == "near_duplicates":
+        rows.remove(rows[0])  # stands twice, and one of the two is a copy
     kept = stage(spark, docs, os.path.join(data_root, "sf0.001"))
     assert kept.schema.simpleString() == docs.schema.simpleString()
     assert sorted((str(r.doc_id), r.text or "", *r[2:]) for r in kept.collect()) == sorted(
@@ -108,3 +110,11 @@ def test_stages_take_out_what_they_should(spark, data_root):
     words = " ".join(f"w{i}" for i in range(60))
     copies = spark.createDataFrame([(3, words), (1, words + " more"), (2, "other")], "doc_id int, text string")
     assert sorted(row.doc_id for row in drop_near_copies(spark, copies, data).collect()) == [1, 2]
+
+
+def test_one_of_several_equal_rows_is_left_whole(spark, data_root):
+    first, second, third = (" ".join(f"{word}{i}" for i in range(60)) for word in "abc")
+    rows = [(1, first), (1, first), (None, first), (None, second), (None, second), (2, third), (2, second + " more"), (3, "")]
+    docs = spark.createDataFrame([*rows, rows[-1]], "doc_id int, text string").repartition(3)
+    left = cut_repeats(spark, drop_near_copies(spark, docs, data_root), data_root)
+    assert sorted(map(tuple, left.collect())) == [(1, first), (2, second + " more"), (2, third), (3, ""), (3, "")]
