@@ -20,6 +20,7 @@ DOCUMENTS = "documents"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+SPACES = (b" ", b"\t", b"\n", b"\v", b"\f", b"\r")
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 IS_WORD = np.array([SPACE.match(bytes([b])) is None for b in range(256)])
 # A random number per byte value, and an odd base whose powers tell a byte's place.
@@ -48,9 +49,12 @@ def word_hashes(data: bytes) -> np.ndarray:
     whole text.
     """
     if len(data) > HASHED_BYTES:
-        cut = SPACE.search(data, len(data) // 2) or SPACE.search(data)
-        if cut:
-            return np.concatenate([word_hashes(data[: cut.start()]), word_hashes(data[cut.end() :])])
+        middle = len(data) // 2
+        after = SPACE.search(data, middle)
+        # At the first white space after the middle, or the last before it: few cuts are nested, whatever the text.
+        cut = after.start() if after else max(data.rfind(space, 0, middle) for space in SPACES)
+        if cut >= 0:
+            return np.concatenate([word_hashes(data[:cut]), word_hashes(data[cut + 1 :])])
         return np.array([xxhash.xxh3_64_intdigest(data)], np.uint64)  # one huge word
     codes = np.frombuffer(data, np.uint8)
     edges = np.flatnonzero(np.diff(IS_WORD[codes], prepend=False, append=False))
