@@ -61,7 +61,7 @@ NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# A page votes for the innermost element that holds at least this share of its article text.
+# A page votes for the innermost element that holds at least this share of its article text, or the article around it.
 ENOUGH = 0.75
 
 
@@ -160,19 +160,26 @@ def read_blocks(html: str) -> list[tuple[Element, str, int]]:
 
 
 def best_path(blocks: list[tuple[Element, str, int]]) -> str | None:
-    """Path of the innermost container that holds enough of the page's text outside links."""
+    """Path of the article: the innermost container that holds enough of the page's text outside links.
+
+    Inside an ``article`` or ``main`` element it is the outermost such element,
+    so that a title or lead beside the container is not lost.
+    """
     total = sum(size for _, _, size in blocks)
     held: dict[Element, int] = {}
     for element, _, size in blocks:
         while element:
             held[element] = held.get(element, 0) + size
             element = element.parent
-    paths = [
-        element.path
+    holders = [
+        element
         for element, size in held.items()
         if total and size >= ENOUGH * total and element.tag not in PIECE_TAGS
     ]
-    return max(paths, key=lambda path: (path.count("/"), path), default=None)
+    best = max(holders, key=lambda element: (element.path.count("/"), element.path), default=None)
+    while best and best.parent and best.parent.article:
+        best = best.parent
+    return best.path if best else None
 
 
 def extract_text(html: str, path: str | None) -> str:
@@ -192,8 +199,9 @@ def vote(html: str) -> tuple[str | None]:
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id, url, text string``: the main text of each page, blocks joined by a line feed.
 
-    Each page votes for the container that holds most of its text, written as a
-    path of tags and classes with numbers generalised; the path with most votes
+    Each page votes for the container that holds most of its text, or the whole
+    article around that, written as a path of tags and classes with numbers
+    generalised; the path with most votes
     on a host is where its pages are read. A page without that path is read at
     its own best place.
 

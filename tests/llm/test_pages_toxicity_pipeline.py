@@ -36,6 +36,10 @@ CASES = {
     8: ("plain words", "plain words"),
     9: ("<script>x", ""),
     10: (f"<article><p>{LONG}</p><p>cut &amp", f"{LONG.strip()}\ncut &"),
+    11: (
+        f'<p>Site</p><article><h1>Title</h1><p>Lead</p><div class="entry-content"><p>{LONG}</p></div></article>',
+        f"Title\nLead\n{LONG.strip()}",
+    ),
 }
 
 
