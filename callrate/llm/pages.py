@@ -31,7 +31,7 @@ PIECE_TAGS = {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "blockquote", "address",
     "figure", "figcaption", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "hgroup", "header",
 }
-# Words in class, id and role that name something other than the article.
+# Words in class, role and (outside articles) id that name something other than the article.
 SKIPPED_WORDS = {
     "ad", "ads", "promo", "promotion",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "masthead", "footer", "contentinfo",
@@ -41,6 +41,15 @@ SKIPPED_WORDS = {
     "disqus", "reply", "replies", "respond", "responses", "discussion", "copyright",
 }
 SKIPPED_BEGINNINGS = ("advert", "comment", "cookie", "sponsor")
+# Inside an article, where ids are mostly anchors made from headings, only these whole ids name something else.
+SKIPPED_IDS = {
+    "comments", "comment-#", "comment-list", "comment-form", "commentform", "comment-section", "comments-section",
+    "disqus-thread", "respond", "reply-form", "related-posts", "related-articles", "related-stories",
+    "recommended-posts", "share-buttons", "sharing-buttons", "social-share", "social-links", "newsletter-signup",
+    "newsletter-form", "subscribe-form", "search-form", "searchform", "search-box", "login-form", "sidebar", "navbar",
+    "breadcrumb", "breadcrumbs", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice",
+}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # An open element that each start tag ends, and the elements beyond which it does not look.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -76,18 +85,25 @@ class Element:
         classes = [name for kind, value in named if kind == "class" for name in value.split()]
         classes = sorted({re.sub(r"\d+", "#", name) for name in classes})
         self.path = f"{parent.path if parent else ''}/{'.'.join([tag, *classes])}"
-        self.article = tag in ("article", "main") or bool(parent and parent.article)
+        self.article = (
+            tag in ("article", "main")
+            or any(kind == "role" and value.lower() in ("article", "main") for kind, value in named)
+            or bool(parent and parent.article)
+        )
         self.skipped = bool(parent and parent.skipped) or tag in SKIPPED_TAGS or bool(HIDDEN.search(attributes))
         if tag == "header" and not self.article:
             self.skipped = True
         if not self.skipped and tag not in ("html", "body", "main", "article"):
-            names = [name for _, value in named for name in value.split()]
+            ids = [value.strip().lower().replace("_", "-") for kind, value in named if kind == "id"]
+            ids = [re.sub(r"\d+", "#", name) for name in ids]
+            names = [name for kind, value in named if kind != "id" or not self.article for name in value.split()]
             names = [name for name in names if not re.match("(has|no|with)[-_]", name)]
             words = {word.lower() for name in names for word in WORDS.findall(name)}
             self.skipped = (
                 not words.isdisjoint(SKIPPED_WORDS)
                 or any(word.startswith(SKIPPED_BEGINNINGS) for word in words)
                 or ("header" in words and not self.article)
+                or (self.article and tag not in HEADINGS and not SKIPPED_IDS.isdisjoint(ids))
             )
 
 

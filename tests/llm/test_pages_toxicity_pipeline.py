@@ -40,6 +40,13 @@ CASES = {
         f'<p>Site</p><article><h1>Title</h1><p>Lead</p><div class="entry-content"><p>{LONG}</p></div></article>',
         f"Title\nLead\n{LONG.strip()}",
     ),
+    12: (
+        f'<article><p>{LONG}</p><section id="discussion"><h2 id="search">Search</h2><p>One</p></section>'
+        '<section id="related-work"><h2 id="cookie-recipe">Cookies</h2></section><div id="comments">No</div>'
+        '<section id="more" class="related">No</section></article>',
+        f"{LONG.strip()}\nSearch\nOne\nCookies",
+    ),
+    13: (f'<div role="main"><p>{LONG}</p><div class="section" id="discussion">Two</div></div>', f"{LONG.strip()}\nTwo"),
 }
 
 
