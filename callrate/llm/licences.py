@@ -54,6 +54,8 @@ RESTRICTION = {
     "gpl": 0.7, "agpl": 0.8,
     "cc-by-nd": 0.9, "cc-by-nc": 0.9, "licenseref": 0.9, "all-rights-reserved": 1.0,
 }
+# Any other licence that an identifier tag names: as for "licenseref", its terms have to be read before reuse.
+OTHER_RESTRICTION = 0.9
 # An exception to a licence ("with") loosens it to this at most.
 WITH_EXCEPTION = 0.4
 
@@ -64,6 +66,8 @@ SEPARATORS = bytes(
 )
 TAG_LINE = re.compile(r"spdx-license-identifier:([^\n]*)", re.ASCII | re.IGNORECASE)
 TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
+# Names with a digit or several capitals are identifiers wherever they stand; others could be prose.
+IDENTIFIER = re.compile(r"(?=.*[A-Za-z])(?:.*[0-9]|.*[A-Z].*[A-Z])")
 
 
 def restriction(label: str) -> float | None:
@@ -72,14 +76,27 @@ def restriction(label: str) -> float | None:
     return RESTRICTION[max(known, key=len)] if known else None
 
 
+def names_licence(tokens: list[str], i: int) -> bool:
+    """Whether token ``i`` of an expression is the identifier of a licence whose family is not known.
+
+    A plain word such as ``curl`` is one when no other word follows it, unless
+    it comes after an operator in small letters, as in "MIT and others".
+    """
+    if IDENTIFIER.match(tokens[i]):
+        return True
+    following = tokens[i + 1].lower() if i + 1 < len(tokens) else ""
+    ends = following in PRECEDENCE or not any(map(str.isalnum, following))
+    return tokens[i][0].isalpha() and ends and not (i and tokens[i - 1] in PRECEDENCE)
+
+
 def evaluate(tokens: list[str]) -> tuple[float, list[str]] | None:
     """Restriction and licences of an expression such as ``(mit or gpl-2.0) and apache-2.0``.
 
     A shunting-yard parser: "with" binds closest, then "and", then "or". A
     choice ("or") is as strict as its mildest side, a combination ("and") as
-    its strictest. Reading stops at the first token that cannot follow, so
-    prose after an expression is harmless; None when no whole expression stands
-    at the start.
+    its strictest. A licence of no known family counts ``OTHER_RESTRICTION``.
+    Reading stops at the first token that cannot follow, so prose after an
+    expression is harmless; None when no whole expression stands at the start.
     """
     values: list[float] = []
     operators: list[str] = []
@@ -91,14 +108,19 @@ def evaluate(tokens: list[str]) -> tuple[float, list[str]] | None:
         stack.append(min(left, right) if operator != "and" else max(left, right))
 
     operand_next = True
-    for token in map(str.lower, tokens):
+    for i, token in enumerate(map(str.lower, tokens)):
         if operand_next:
             if token == "(":
                 operators.append(token)
                 continue
+            token = token.rstrip(".-")  # the end of a sentence or comment
+            if not token or token in PRECEDENCE or token == ")":
+                break
             exception = bool(operators) and operators[-1] == "with"
             level = WITH_EXCEPTION if exception else restriction(token)
-            if level is None or token in PRECEDENCE or token == ")":
+            if level is None and names_licence(tokens, i):
+                level = OTHER_RESTRICTION
+            if level is None:
                 break
             if not exception:
                 labels.append(re.sub(r"(-only|-or-later|\+)$", "", token))
@@ -181,7 +203,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words of the whole text; licences joined by "or", "and" or "with", in a tag
     or between notices, are evaluated as one expression. ``word`` is the index
     of a notice's first word (null for licences read from a tag). ``score`` is
-    the restriction of the strictest statement, 0 without any.
+    the restriction of the strictest statement, 0 without any. Tags may name any
+    licence; one of no known family counts as ``OTHER_RESTRICTION``.
 
     One row per input row. A null or empty text has no words and no licences;
     repeated rows give repeated results; a null id is kept.
