@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from callrate.sources.files import read_table
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 
-# A text fails when more than this share of its word characters lies in repeated windows of one of these
-# lengths in words, or in lines that repeat an earlier one; a repeated title or sentence alone does no harm.
+# A text fails when more than a share of its word characters lies in repeated windows of one of these lengths in
+# words, or in lines that repeat an earlier one; a repeated title or sentence alone does no harm. The longer a
+# window, the less likely it is to repeat by chance, so the lower its limit.
 WINDOW_LENGTHS = (5, 8, 12)
-WINDOW_LIMIT = 0.25
+WINDOW_LIMITS = (0.25, 0.20, 0.15)
 LINE_LIMIT = 0.25
 # Most symbols per word.
 SYMBOL_LIMIT = 0.10
@@ -108,8 +110,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
+    over = [F.col("window_shares")[i] > limit for i, limit in enumerate(WINDOW_LIMITS)]
     rejected = (
-        (F.array_max("window_shares") > WINDOW_LIMIT)
+        reduce(or_, over)
         | (F.col("dup_line_share") > LINE_LIMIT)
         | (F.col("n_symbols") > SYMBOL_LIMIT * F.col("n_words"))
     )
