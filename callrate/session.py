@@ -74,7 +74,7 @@ def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
     spark = df.sparkSession
     path = job_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -84,7 +84,7 @@ def stored_for(df: DataFrame, name: str = "stored") -> Iterator[DataFrame]:
     path = job_dir(spark, name)
     df.write.parquet(path)
     try:
-        yield spark.read.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
     finally:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
