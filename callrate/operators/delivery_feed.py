@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callrate.operators import reports
+
 FEED_COLUMNS = ("delivery_id", "log_id", "sent_at", "received_at", "log_text")
 
 
@@ -49,6 +51,40 @@ def latest_feed_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+# The delivery that an outcome comes from, in the order that decides which one is current; null for raw logs.
+VERSION_COLUMNS = ("version_sent_at", "version_delivery_id")
+OUTCOME_COLUMNS = ("status", "bill_cents", "error_code", "line_no", "detail")
+
+
+def log_versions(logs: DataFrame) -> DataFrame:
+    """The bill or refusal of every raw log: ``log_id``, ``VERSION_COLUMNS`` (null) and ``OUTCOME_COLUMNS``."""
+    sent_at, delivery_id = F.lit(None).cast("timestamp"), F.lit(None).cast("bigint")
+    return reports.log_outcomes(logs).select(
+        "log_id", sent_at.alias(VERSION_COLUMNS[0]), delivery_id.alias(VERSION_COLUMNS[1]), *OUTCOME_COLUMNS
+    )
+
+
+def feed_versions(feed: DataFrame) -> DataFrame:
+    """The bill or refusal of every delivery, in the columns of ``log_versions``.
+
+    Deliveries are billed in their rows, so that texts are never shuffled.
+    """
+    sent_at, delivery_id = F.col("sent_at"), F.col("delivery_id")
+    return reports.log_outcomes(feed, keep=("sent_at", "delivery_id")).select(
+        "log_id", sent_at.alias(VERSION_COLUMNS[0]), delivery_id.alias(VERSION_COLUMNS[1]), *OUTCOME_COLUMNS
+    )
+
+
+def current_outcomes(versions: DataFrame) -> DataFrame:
+    """The newest of each log's versions, which decides alone whether the log is billed or refused.
+
+    Merging is therefore a plain union: an older version never replaces a newer
+    one, a repeated one changes nothing, and the result can be merged again.
+    """
+    newest = F.max(F.struct(*VERSION_COLUMNS, *OUTCOME_COLUMNS)).alias("newest")
+    return versions.groupBy("log_id").agg(newest).select("log_id", "newest.*")
+
+
 def feed_resend_report(feed: DataFrame) -> DataFrame:
     """Per log, how many versions repeat the one before and how many correct it, to find switches that resend needlessly.
 

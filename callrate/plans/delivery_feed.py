@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from callrate.operators import delivery_feed, reports
 from callrate.operators.billing import itemised_statements
-from callrate.operators.line_feed import accepted_numbers, number_totals, usage_per_number
+from callrate.operators.line_feed import accepted_numbers, log_summary, number_totals, usage_per_number
 from callrate.plans import line_feed as line_jobs
-from callrate.session import job_dir, stored_for
+from callrate.session import job_dir
 from callrate.sources.files import CALL_LOGS, LOG_FEED, read_table, spread
-from callrate.sources.keyed_table import KeyedTable, TwinTables
-
-VERSION_COLUMNS = ("version_delivery_id", "version_sent_at")
-BILLS_TABLE_COLUMNS = ("log_id", "bill_cents", *VERSION_COLUMNS)
-REJECTS_TABLE_COLUMNS = ("log_id", "error_code", "line_no", "detail", *VERSION_COLUMNS)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,132 +41,63 @@ def feed_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_feed.feed_delivery_delays(_feed(spark, data_dir))
 
 
-class BillTables:
-    """The bills and rejects tables of raw logs, keyed by ``log_id``, with the version each row came from."""
-
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.tables = TwinTables(
-            KeyedTable(spark, f"{out_dir}/bills", "log_id", BILLS_TABLE_COLUMNS),
-            KeyedTable(spark, f"{out_dir}/rejects", "log_id", REJECTS_TABLE_COLUMNS),
-        )
-
-    def loaded(self) -> bool:
-        return bool(self.tables.commits())
-
-    def write(self, texts: DataFrame) -> None:
-        """Bills ``texts`` (``log_id, log_text`` + version columns) and upserts both tables.
-
-        A log that is billed now is deleted from rejects and the other way round.
-        """
-        # The outcome rows are small (no text); they are stored once for the four
-        # uses below instead of validating and billing the texts four times.
-        with stored_for(reports.log_outcomes(texts, keep=VERSION_COLUMNS).drop("n_lines")) as outcome:
-            billed = outcome.where(F.col("status") == reports.BILLED).select(*BILLS_TABLE_COLUMNS)
-            refused = outcome.where(F.col("status") == reports.REFUSED).select(*REJECTS_TABLE_COLUMNS)
-            self.tables.write(billed, refused, self.tables.next_commit())
-
-    def bills(self) -> DataFrame:
-        return self.tables.read()[0]
-
-    def rejects(self) -> DataFrame:
-        return self.tables.read()[1]
+def merge_feed(held: DataFrame, feed: DataFrame) -> DataFrame:
+    """A table of outcomes (see ``current_outcomes``) after the deliveries of ``feed``; merging them again changes nothing."""
+    return delivery_feed.current_outcomes(held.unionByName(delivery_feed.feed_versions(feed)))
 
-    def versions(self, keys: DataFrame) -> DataFrame | None:
-        """``log_id`` and the version columns held for each log of ``keys``."""
-        held = self.tables.read(keys)
-        if held is None:
-            return None
-        return held[0].select("log_id", *VERSION_COLUMNS).unionByName(held[1].select("log_id", *VERSION_COLUMNS))
 
+def write_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
+    """Writes bills (``status=billed``) and rejects (``status=refused``) as the two parts of one table, and returns it.
 
-def load_logs(tables: BillTables, logs: DataFrame) -> None:
-    """First commit of the tables: bills and rejects of ``logs``, with no version."""
-    texts = logs.select(
-        "log_id",
-        "log_text",
-        F.lit(None).cast("bigint").alias("version_delivery_id"),
-        F.lit(None).cast("timestamp").alias("version_sent_at"),
-    )
-    tables.write(texts)
-
-
-def merge_feed(tables: BillTables, feed: DataFrame) -> bool:
-    """Merges the current versions of ``feed`` into the tables; returns whether anything changed.
-
-    A feed version replaces a log only when it is newer, in ``(sent_at,
-    delivery_id)`` order, than the version the tables hold; text that came
-    from the raw logs table has no version and is always replaced. Merging
-    the same feed again therefore finds nothing newer and writes nothing.
+    One write publishes both, so that a log is never in both parts, nor in neither.
     """
-    latest = delivery_feed.latest_feed_versions(feed).select(
-        "log_id",
-        "log_text",
-        F.col("delivery_id").alias("version_delivery_id"),
-        F.col("sent_at").alias("version_sent_at"),
-    )
-    held = tables.versions(keys=feed.select("log_id"))
-    if held is not None:
-        held = held.select(
-            "log_id",
-            F.struct(F.col("version_sent_at"), F.col("version_delivery_id")).alias("_held"),
-        )
-        feed_version = F.struct(F.col("version_sent_at"), F.col("version_delivery_id"))
-        newer = (
-            latest.join(held, "log_id", "left")
-            .where(F.col("_held").isNull() | F.col("_held.version_sent_at").isNull() | (feed_version > F.col("_held")))
-            .drop("_held")
-        )
-    else:
-        newer = latest
-    with stored_for(newer) as stored:
-        if stored.isEmpty():
-            return False
-        tables.write(stored)
-    return True
+    outcomes.write.mode("overwrite").partitionBy("status").parquet(path)
+    return outcomes.sparkSession.read.schema(outcomes.schema).parquet(path)
 
 
 def upsert_bills_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bills the raw logs, then merges newer versions from the feed into the bills and rejects tables.
+    """Bills the raw logs and merges newer versions from the feed into that table, written to ``<out_dir>/outcomes``.
 
     Returns the final bills: ``log_id, bill_cents, version_delivery_id``
     (null for logs the feed never touched).
     """
     out_dir = out_dir or job_dir(spark, "upsert_bills_from_feed")
-    tables = BillTables(spark, out_dir)
-    if not tables.loaded():
-        load_logs(tables, _logs(spark, data_dir))
-    merge_feed(tables, _feed(spark, data_dir))
-    return tables.bills().select("log_id", "bill_cents", "version_delivery_id")
+    loaded = delivery_feed.log_versions(_logs(spark, data_dir))
+    outcomes = write_outcomes(merge_feed(loaded, _feed(spark, data_dir)), f"{out_dir}/outcomes")
+    return outcomes.where(F.col("status") == reports.BILLED).select("log_id", "bill_cents", "version_delivery_id")
+
+
+def account_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current bill or refusal of every account: ``log_id, source, status, bill_cents, error_code, line_no, detail``.
+
+    ``source`` is ``logs`` for raw logs, ``feed`` for those that the feed
+    delivered or corrected, and ``lines`` for those delivered line by line.
+    """
+    texts = merge_feed(delivery_feed.log_versions(_logs(spark, data_dir)), _feed(spark, data_dir))
+    source = F.when(F.col("version_delivery_id").isNotNull(), "feed").otherwise("logs")
+    texts = texts.select("log_id", source.alias("source"), *delivery_feed.OUTCOME_COLUMNS)
+    refused = F.col("error_code").isNotNull()
+    lines = log_summary(number_totals(line_jobs.deduped_lines(spark, data_dir))).select(
+        "log_id",
+        F.lit("lines").alias("source"),
+        F.when(refused, reports.REFUSED).otherwise(reports.BILLED).alias("status"),
+        F.when(~refused, F.col("bill_cents")).alias("bill_cents"),
+        "error_code",
+        "line_no",
+        "detail",
+    )
+    return texts.unionByName(lines)
 
 
 def bill_all_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Nightly run: one current bill per account over raw logs, feed corrections and line-fed logs.
 
-    Writes ``<out_dir>/bills`` (``log_id, source, bill_cents``) and
-    ``<out_dir>/rejects`` (reject columns and ``source``) for all sources.
+    Writes ``<out_dir>/outcomes`` with the bills and the rejects of all sources
+    (see ``write_outcomes``) and returns the bills: ``log_id, source, bill_cents``.
     """
     out_dir = out_dir or job_dir(spark, "bill_all_accounts")
-    tables = BillTables(spark, f"{out_dir}/by_log")
-    load_logs(tables, _logs(spark, data_dir))
-    merge_feed(tables, _feed(spark, data_dir))
-    line_jobs.write_line_billing(line_jobs.deduped_lines(spark, data_dir), f"{out_dir}/by_line")
-
-    def source(version: F.Column) -> F.Column:
-        return F.when(version.isNotNull(), F.lit("feed")).otherwise(F.lit("logs"))
-
-    log_bills = tables.bills().select("log_id", source(F.col("version_delivery_id")).alias("source"), "bill_cents")
-    line_bills = spark.read.parquet(f"{out_dir}/by_line/bills").select(
-        "log_id", F.lit("lines").alias("source"), "bill_cents"
-    )
-    log_bills.unionByName(line_bills).write.mode("overwrite").parquet(f"{out_dir}/bills")
-    log_rejects = tables.rejects().select(
-        "log_id", source(F.col("version_delivery_id")).alias("source"), "error_code", "line_no", "detail"
-    )
-    line_rejects = spark.read.parquet(f"{out_dir}/by_line/rejects").select(
-        "log_id", F.lit("lines").alias("source"), "error_code", "line_no", "detail"
-    )
-    log_rejects.unionByName(line_rejects).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return spark.read.parquet(f"{out_dir}/bills")
+    outcomes = write_outcomes(account_outcomes(spark, data_dir), f"{out_dir}/outcomes")
+    return outcomes.where(F.col("status") == reports.BILLED).select("log_id", "source", "bill_cents")
 
 
 def number_usage_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +63,12 @@ def read_call_logs(spark: SparkSession, path: str, id_col: str | None = "log_id"
     if id_col is not None and id_col not in files.columns:
         raise ValueError(f"expected files in folders named {id_col}=<id> under {path}")
     read = files.select(_same_form("path").alias("path"), F.decode(F.col("content"), "UTF-8").alias("log_text"))
-    listed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "path string").select(
-        _same_form("path").alias("path")
-    )
+    jvm = spark.sparkContext._jvm
+    # The listing stays in the JVM, where Spark keeps it for the scan anyway.
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(listing.toDF(), spark).select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
+    listed = listed.select(_same_form("path").alias("path"))
     empty = listed.join(read.select("path"), "path", "left_anti").withColumn("log_text", F.lit(""))
     logs = read.unionByName(empty)
     if id_col is None:

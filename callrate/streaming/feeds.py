@@ -3,8 +3,8 @@
 Every job keeps its progress in a checkpoint folder, so it can be stopped at
 any moment and started again: Spark replays an unfinished micro-batch with
 the same input, and every sink here is idempotent per micro-batch (the file
-sink's own commit log, or a keyed table commit numbered by the batch id that
-a replay overwrites). Jobs run with ``availableNow``: they process all input
+sink's own commit log, or a folder numbered by the batch id that a replay
+overwrites). Jobs run with ``availableNow``: they process all input
 present at start, in micro-batches of about ``max_bytes_per_trigger`` bytes,
 and stop; run them again, or on a schedule, to pick up new files. The driver
 remembers one entry per file, so that no file is skipped, however old.
@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callrate.operators import reports
+from callrate.operators import delivery_feed
 from callrate.operators.line_feed import rated_lines
-from callrate.session import RECOMMENDED_CONF, stored_for
-from callrate.sources.keyed_table import KeyedTable, TwinTables
+from callrate.session import RECOMMENDED_CONF
 
 FEED_SCHEMA = T.StructType(
     [
@@ -40,9 +39,6 @@ LINES_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
-FEED_BILLS_COLUMNS = ("log_id", "delivery_id", "sent_at", "bill_cents")
-FEED_REJECTS_COLUMNS = ("log_id", "delivery_id", "sent_at", "error_code", "line_no", "detail")
-TOTALS_COLUMNS = ("log_id", "phone", "n_calls", "cents")
 
 
 # Input of one micro-batch, in bytes of files; many small files go into one, a larger file is one by itself.
@@ -125,84 +121,45 @@ def read_deduped_feed(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(out_path).select(*FEED_SCHEMA.names)
 
 
-# Micro-batches between snapshots of the keyed tables a stream upserts into.
-SNAPSHOT_EVERY = 100
+def write_chunk(out_path: str) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch to a folder of its own, which a replay of the batch replaces."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/{CHUNK}={batch_id}")
 
-def _is_snapshot(batch_id: int, snapshot_every: int) -> bool:
-    return snapshot_every > 0 and batch_id > 0 and batch_id % snapshot_every == 0
-
-
-class FeedBillTables:
-    """Bills and rejects of the feed's current versions, keyed by ``log_id``."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, snapshot_every: int = SNAPSHOT_EVERY):
-        self.tables = TwinTables(
-            KeyedTable(spark, f"{out_dir}/bills", "log_id", FEED_BILLS_COLUMNS),
-            KeyedTable(spark, f"{out_dir}/rejects", "log_id", FEED_REJECTS_COLUMNS),
-        )
-        self.snapshot_every = snapshot_every
-
-    def upsert(self, outcome: DataFrame, batch_id: int) -> None:
-        """Upserts both tables with the outcomes of the logs that one micro-batch updated."""
-        with stored_for(outcome, "feed_outcome") as stored:
-            billed = stored.where(F.col("status") == reports.BILLED).select(*FEED_BILLS_COLUMNS)
-            refused = stored.where(F.col("status") == reports.REFUSED).select(*FEED_REJECTS_COLUMNS)
-            self.tables.write(billed, refused, batch_id, _is_snapshot(batch_id, self.snapshot_every))
-
-    def bills(self) -> DataFrame:
-        return self.tables.read()[0]
-
-    def rejects(self) -> DataFrame:
-        return self.tables.read()[1]
+    return write
 
 
 def bill_feed_stream(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    checkpoint: str,
-    max_bytes_per_trigger: int = BATCH_BYTES,
-    snapshot_every: int = SNAPSHOT_EVERY,
-) -> FeedBillTables:
-    """Bills delivered logs continuously, keeping one current bill per log.
-
-    Every delivery is billed in its own row first. The current version of a log
-    is then the running maximum of ``(sent_at, delivery_id, outcome)`` per
-    ``log_id``, held in the checkpointed state of a streaming aggregation, which
-    so holds a bill or a reason but no text. A maximum cannot be moved by a
-    repeated delivery or by an older version arriving late, and it does not
-    depend on how the stream is cut into batches. Each micro-batch emits the
-    logs it touched (update mode), which are upserted into the bills and
-    rejects tables under ``out_dir`` as commit number ``batch_id``; every
-    ``snapshot_every`` batches the commit is a snapshot of the whole table.
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_bytes_per_trigger: int = BATCH_BYTES
+) -> None:
+    """Bills delivered logs continuously into a table of outcomes at ``out_path``, one small row per delivery.
+
+    Every delivery is billed in its own row; nothing is shuffled or kept in
+    state. ``read_feed_outcomes`` gives the current outcome of each log, which a
+    repeated delivery or an older version arriving late cannot change, and which
+    does not depend on how the stream is cut into batches.
     """
-    tables = FeedBillTables(spark, out_dir, snapshot_every)
     feed = read_stream(spark, source, FEED_SCHEMA, max_bytes_per_trigger)
-    outcomes = reports.log_outcomes(feed, keep=("delivery_id", "sent_at"))
-    version = F.struct("sent_at", "delivery_id", "status", "bill_cents", "error_code", "line_no", "detail")
-    current = outcomes.groupBy("log_id").agg(F.max(version).alias("version")).select("log_id", "version.*")
-    run_to_end(current, checkpoint, tables.upsert, "update")
-    return tables
+    run_to_end(delivery_feed.feed_versions(feed), checkpoint, write_chunk(out_path), "append")
+
+
+def read_feed_outcomes(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current bill or refusal of every log that ``bill_feed_stream`` has read (see ``current_outcomes``)."""
+    return delivery_feed.current_outcomes(spark.read.parquet(out_path).drop(CHUNK))
 
 
 def totals_by_number_stream(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    checkpoint: str,
-    max_bytes_per_trigger: int = BATCH_BYTES,
-    snapshot_every: int = SNAPSHOT_EVERY,
-) -> KeyedTable:
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_bytes_per_trigger: int = BATCH_BYTES
+) -> None:
     """Running calls and cents per line-fed log and number while lines stream in.
 
     Lines are deduplicated on ``(log_id, line_no)`` in checkpointed state on
     disk, so a line delivered twice counts once; well-formed lines are priced
     and summed per ``(log_id, phone)`` in a streaming aggregation. Each
-    micro-batch upserts the totals it changed into the keyed table at
-    ``out_dir``, as a snapshot every ``snapshot_every`` batches.
+    micro-batch writes the totals it changed to ``out_path``, for
+    ``read_number_totals``.
     """
-    table = KeyedTable(spark, out_dir, ("log_id", "phone"), TOTALS_COLUMNS)
     lines = read_stream(spark, source, LINES_SCHEMA, max_bytes_per_trigger).dropDuplicates(["log_id", "line_no"])
     totals = (
         rated_lines(lines)
@@ -210,9 +167,10 @@ def totals_by_number_stream(
         .groupBy("log_id", "phone")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_calls"), F.sum("cents").cast("bigint").alias("cents"))
     )
+    run_to_end(totals, checkpoint, write_chunk(out_path), "update")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id, snapshot=_is_snapshot(batch_id, snapshot_every))
 
-    run_to_end(totals, checkpoint, write, "update")
-    return table
+def read_number_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest totals that ``totals_by_number_stream`` wrote for each log and number: those with the most calls."""
+    latest = F.max(F.struct("n_calls", "cents")).alias("latest")
+    return spark.read.parquet(out_path).groupBy("log_id", "phone").agg(latest).select("log_id", "phone", "latest.*")

@@ -5,10 +5,10 @@ import os
 
 import pytest
 
+from callrate.operators.delivery_feed import log_versions
 from callrate.operators.validation import quarantine_call_logs
 from callrate.plans import call_logs as log_jobs
-from callrate.plans.delivery_feed import BillTables, load_logs, merge_feed
-from callrate.sources.keyed_table import KeyedTable
+from callrate.plans.delivery_feed import merge_feed, write_outcomes
 
 FEED_SCHEMA = "delivery_id bigint, log_id bigint, sent_at timestamp, received_at timestamp, log_text string"
 # Made-up logs for the test: log 1 bills 900, log 2 is refused (short line), log 3 bills 0.
@@ -20,71 +20,35 @@ def _t(hours: int) -> dt.datetime:
     return dt.datetime(2026, 1, 1) + dt.timedelta(hours=hours)
 
 
-def _bills(tables):
-    return sorted((r.log_id, r.bill_cents, r.version_delivery_id) for r in tables.bills().collect())
-
-
-def _rejects(tables):
-    return sorted((r.log_id, r.error_code) for r in tables.rejects().collect())
+def _split(outcomes):
+    rows = outcomes.collect()
+    bills = sorted((r.log_id, r.bill_cents, r.version_delivery_id) for r in rows if r.status == "billed")
+    return bills, sorted((r.log_id, r.error_code) for r in rows if r.status == "refused")
 
 
 def test_merge_updates_inserts_deletes_and_is_idempotent(spark, scratch):
-    tables = BillTables(spark, scratch)
-    load_logs(tables, spark.createDataFrame(BASE, "log_id bigint, log_text string"))
-    assert _bills(tables) == [(1, 900, None), (3, 0, None)]
-    assert _rejects(tables) == [(2, "SHORT_LINE")]
+    loaded = log_versions(spark.createDataFrame(BASE, "log_id bigint, log_text string"))
+    assert _split(loaded) == ([(1, 900, None), (3, 0, None)], [(2, "SHORT_LINE")])
     feed = spark.createDataFrame(
         [
             (10, 1, _t(1), _t(2), "00:05:00,000-000-000\n" + SAMPLE),  # update: log 1 bills 201 + 900 + 750
             (11, 2, _t(1), _t(2), "00:00:10,111-111-111\n00:00:20,222-222-222\n"),  # fixes log 2: bills 60
-            (12, 3, _t(1), _t(2), ""),  # log 3 is now refused: deleted from bills
+            (12, 3, _t(1), _t(2), ""),  # log 3 is now refused: it moves to the rejects
             (13, 4, _t(1), _t(2), SAMPLE),  # a new log
             (13, 4, _t(1), _t(2), SAMPLE),  # a repeated delivery
         ],
         FEED_SCHEMA,
     )
-    assert merge_feed(tables, feed)
-    after = (_bills(tables), _rejects(tables))
-    assert after[0] == [(1, 1851, 10), (2, 60, 11), (4, 900, 13)]
-    assert after[1] == [(3, "LOG_SIZE")]
-    assert not merge_feed(tables, feed)
-    assert (_bills(tables), _rejects(tables)) == after
+    merged = write_outcomes(merge_feed(loaded, feed), f"{scratch}/first")
+    after = _split(merged)
+    assert after == ([(1, 1851, 10), (2, 60, 11), (4, 900, 13)], [(3, "LOG_SIZE")])
+    assert sorted(os.listdir(f"{scratch}/first"))[-2:] == ["status=billed", "status=refused"]
     older = spark.createDataFrame([(9, 1, _t(0), _t(5), "00:00:01,000-000-000\n")], FEED_SCHEMA)
-    assert not merge_feed(tables, older)
-    assert (_bills(tables), _rejects(tables)) == after
+    again = write_outcomes(merge_feed(merge_feed(merged, feed), older), f"{scratch}/second")
+    assert _split(again) == after
     tie = spark.createDataFrame([(14, 1, _t(1), _t(0), "00:00:01,000-000-000\n00:00:01,100-000-000\n")], FEED_SCHEMA)
-    assert merge_feed(tables, tie)
-    assert (1, 3, 14) in _bills(tables)
-
-
-@pytest.mark.parametrize("stop_after", [1, 2, 3])
-def test_a_stop_between_the_tables_changes_nothing(spark, scratch, monkeypatch, stop_after):
-    """Stopped after each single write and run again, the job gives the tables of an unbroken run."""
-    logs = spark.createDataFrame(BASE, "log_id bigint, log_text string")
-    feed = spark.createDataFrame([(10, 2, _t(1), _t(2), SAMPLE), (11, 3, _t(1), _t(2), "")], FEED_SCHEMA)
-
-    def run():
-        tables = BillTables(spark, scratch)
-        if not tables.loaded():
-            load_logs(tables, logs)
-        merge_feed(tables, feed)
-        return tables
-
-    write, writes = KeyedTable.write, []
-
-    def stopping_write(self, *args, **kwargs):
-        if len(writes) == stop_after:
-            raise InterruptedError
-        writes.append(1)
-        write(self, *args, **kwargs)
-
-    monkeypatch.setattr(KeyedTable, "write", stopping_write)
-    with pytest.raises(InterruptedError):
-        run()
-    monkeypatch.setattr(KeyedTable, "write", write)
-    tables = run()
-    assert _bills(tables) == [(1, 900, None), (2, 900, 10)]
-    assert _rejects(tables) == [(3, "LOG_SIZE")]
+    assert (1, 3, 14) in _split(merge_feed(again, tie))[0]
+    assert _split(merge_feed(again, feed.limit(0))) == after
 
 
 def test_quarantine_checks_the_schema(spark):

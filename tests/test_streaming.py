@@ -55,41 +55,35 @@ def test_dedupe_stream_survives_restarts(spark, data_root, scratch, feed_files):
     assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
 
 
+def _bill(spark, source, out, ckpt, **options):
+    """The table of current outcomes after one run of the stream."""
+    feeds.bill_feed_stream(spark, source, out, ckpt, **options)
+    return feeds.read_feed_outcomes(spark, out)
+
+
 def test_feed_bills_survive_restarts_and_batch_sizes(spark, data_root, scratch, feed_files):
     paths, source = feed_files
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (1, 3, 3, 6):
         _stage(paths, upto, source)
-        tables = feeds.bill_feed_stream(spark, source, out, ckpt, max_bytes_per_trigger=1, snapshot_every=2)
-    one_go = feeds.bill_feed_stream(
-        spark, source, os.path.join(scratch, "one_go"), os.path.join(scratch, "ckpt2")
-    )
-    assert normalise(tables.bills().collect()) == normalise(one_go.bills().collect())
-    assert normalise(tables.rejects().collect()) == normalise(one_go.rejects().collect())
-    # The current version of every log lands in exactly one table.
+        outcomes = _bill(spark, source, out, ckpt, max_bytes_per_trigger=1)
+    assert sum(name.startswith("chunk=") for name in os.listdir(out)) == 6
+    one_go = _bill(spark, source, os.path.join(scratch, "one_go"), os.path.join(scratch, "ckpt2"))
+    assert normalise(outcomes.collect()) == normalise(one_go.collect())
     latest = delivery_feed.latest_feed_versions(read_table(spark, os.path.join(data_root, "sf0.01"), "log_feed"))
-    expected = bill_call_logs(latest.select("log_id", "log_text"), on_error="skip").bills
-    assert normalise(tables.bills().select("log_id", "bill_cents").collect()) == normalise(expected.collect())
-    n_logs = tables.bills().count() + tables.rejects().count()
-    assert n_logs == latest.count()
+    expected = bill_call_logs(latest.select("log_id", "log_text"), on_error="skip")
+    bills, rejects = outcomes.where("status = 'billed'"), outcomes.where("status = 'refused'")
+    assert normalise(bills.select("log_id", "bill_cents").collect()) == normalise(expected.bills.collect())
+    assert normalise(rejects.select(*expected.rejects.columns).collect()) == normalise(expected.rejects.collect())
 
 
 def test_a_replayed_batch_is_not_applied_twice(spark, scratch):
-    table = feeds.KeyedTable(spark, os.path.join(scratch, "t"), "log_id", ("log_id", "bill_cents"))
-    first = spark.createDataFrame([(1, 10), (2, 20)], "log_id bigint, bill_cents bigint")
-    table.write(first, 0)
-    update = spark.createDataFrame([(2, 25)], "log_id bigint, bill_cents bigint")
-    table.write(update, 1, deleted_keys=spark.createDataFrame([(1,)], "log_id bigint"))
-    table.write(update, 1, deleted_keys=spark.createDataFrame([(1,)], "log_id bigint"))
-    assert sorted(tuple(r) for r in table.read().collect()) == [(2, 25)]
-    assert sorted(tuple(r) for r in table.read(up_to=0).collect()) == [(1, 10), (2, 20)]
-    insert = spark.createDataFrame([(3, 30)], "log_id bigint, bill_cents bigint")
+    write = feeds.write_chunk(scratch)
+    totals = "log_id bigint, phone string, n_calls bigint, cents bigint"
+    write(spark.createDataFrame([(1, "a", 1, 9), (1, "b", 2, 5)], totals), 0)
     for _ in range(2):
-        table.write(insert, 2, deleted_keys=spark.createDataFrame([(2,)], "log_id bigint"), snapshot=True)
-    assert sorted(tuple(r) for r in table.read().collect()) == [(3, 30)]
-    table.write(spark.createDataFrame([(1, 11)], "log_id bigint, bill_cents bigint"), 3)
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 11), (3, 30)]
-    assert sorted(tuple(r) for r in table.read(up_to=1).collect()) == [(2, 25)]
+        write(spark.createDataFrame([(1, "a", 3, 7)], totals), 1)
+    assert sorted(tuple(r) for r in feeds.read_number_totals(spark, scratch).collect()) == [(1, "a", 3, 7), (1, "b", 2, 5)]
 
 
 def test_running_totals_survive_restarts(spark, data_root, scratch):
@@ -100,10 +94,10 @@ def test_running_totals_survive_restarts(spark, data_root, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for upto in (2, 4, 5):
         _stage(paths, upto, source)
-        table = feeds.totals_by_number_stream(spark, source, out, ckpt, max_bytes_per_trigger=1, snapshot_every=2)
+        feeds.totals_by_number_stream(spark, source, out, ckpt, max_bytes_per_trigger=1)
     lines = read_table(spark, os.path.join(data_root, "sf0.01"), "call_lines")
     want = line_feed.totals_by_number_lines(line_feed.dedupe_call_lines(lines))
-    assert normalise(table.read().collect()) == normalise(want.collect())
+    assert normalise(feeds.read_number_totals(spark, out).collect()) == normalise(want.collect())
 
 
 def test_backfill_resumes_without_duplicates(spark, data_root, scratch):
@@ -133,7 +127,7 @@ def test_late_deliveries_and_old_files_are_not_lost(spark, scratch):
     os.makedirs(source)
     _write_deliveries(spark, os.path.join(source, "a.parquet"), [(1, 1, 9), (2, 2, 20)])
     feeds.dedupe_feed_stream(spark, source, out, ckpt)
-    tables = feeds.bill_feed_stream(spark, source, f"{out}-bills", f"{ckpt}-bills")
+    _bill(spark, source, f"{out}-bills", f"{ckpt}-bills")
     old = os.path.join(source, "b.parquet")
     _write_deliveries(spark, old, [(1, 1, 9), (3, 3, 1), (4, 1, 5)])  # a copy, a late one, an older version
     ten_days_ago = os.path.getmtime(old) - 10 * 86_400
@@ -141,14 +135,15 @@ def test_late_deliveries_and_old_files_are_not_lost(spark, scratch):
     _write_deliveries(spark, os.path.join(source, "c.parquet"), [(5, 5, 21), (5, 5, 21)])
     feeds.dedupe_feed_stream(spark, source, out, ckpt)
     assert sorted(row.delivery_id for row in feeds.read_deduped_feed(spark, out).collect()) == [1, 2, 3, 4, 5]
-    tables = feeds.bill_feed_stream(spark, source, f"{out}-bills", f"{ckpt}-bills")
-    assert sorted((row.log_id, row.delivery_id) for row in tables.bills().collect()) == [(1, 1), (2, 2), (3, 3), (5, 5)]
+    bills = _bill(spark, source, f"{out}-bills", f"{ckpt}-bills")
+    assert sorted((row.log_id, row.version_delivery_id) for row in bills.collect()) == [(1, 1), (2, 2), (3, 3), (5, 5)]
 
 
 def test_small_files_share_a_batch_and_leave_no_folders(spark, data_root, scratch, feed_files):
     paths, source = feed_files
     _stage(paths, 6, source)
     before = set(os.listdir(shared_dir(spark).removeprefix("file:")))
-    tables = feeds.bill_feed_stream(spark, source, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
-    assert tables.tables.commits() == [0]
+    out = os.path.join(scratch, "out")
+    feeds.bill_feed_stream(spark, source, out, os.path.join(scratch, "ckpt"))
+    assert [name for name in os.listdir(out) if name.startswith("chunk=")] == ["chunk=0"]
     assert set(os.listdir(shared_dir(spark).removeprefix("file:"))) == before
