@@ -531,3 +531,69 @@ SELECT phone, CAST(count(*) AS BIGINT) AS n_logs, CAST(sum(n_calls) AS BIGINT) A
        CAST(sum(CASE WHEN phone_rank = 1 THEN 0 ELSE cents END) AS BIGINT) AS billed_cents
 FROM numbers GROUP BY phone"""
 )
+
+
+# ---------------------------------------------------------------- versions of a log
+
+# Every text that a log ever had, billed under a number of its own: deliveries by their id, raw texts by -log_id.
+_HISTORY = (
+    _FEED
+    + """,
+texts AS (
+  SELECT delivery_id AS log_id, log_text FROM feed
+  UNION ALL
+  SELECT -log_id, log_text FROM call_logs
+),"""
+    + _LINES_OF.format(logs="texts")
+    + ","
+    + _CALLS
+    + ","
+    + _REJECTS
+    + ","
+    + _BILLS
+)
+
+BILL_ADJUSTMENT_LEDGER_SQL = (
+    _HISTORY
+    + """,
+held AS (
+  SELECT d.delivery_id, e.delivery_id AS version,
+         row_number() OVER (PARTITION BY d.delivery_id ORDER BY e.sent_at DESC, e.delivery_id DESC) AS rk
+  FROM feed d LEFT JOIN feed e ON e.log_id = d.log_id AND (e.received_at < d.received_at
+    OR (e.received_at = d.received_at AND e.delivery_id < d.delivery_id))
+),
+steps AS (
+  SELECT d.delivery_id, d.log_id, d.received_at, coalesce(h.version, -d.log_id) AS old_text,
+         e.sent_at IS NULL OR (d.sent_at, d.delivery_id) > (e.sent_at, e.delivery_id) AS newer
+  FROM feed d JOIN held h ON h.delivery_id = d.delivery_id AND h.rk = 1
+  LEFT JOIN feed e ON e.delivery_id = h.version
+)
+SELECT s.delivery_id, s.log_id, s.received_at, o.bill_cents AS old_bill_cents, n.bill_cents AS new_bill_cents,
+       coalesce(n.bill_cents, 0) - coalesce(o.bill_cents, 0) AS adjustment_cents
+FROM steps s LEFT JOIN bills o ON o.log_id = s.old_text LEFT JOIN bills n ON n.log_id = s.delivery_id
+WHERE s.newer AND o.bill_cents IS DISTINCT FROM n.bill_cents"""
+)
+
+CALL_CHANGES_BY_VERSION_SQL = (
+    _HISTORY
+    + """,
+versions AS (
+  SELECT log_id, delivery_id, delivery_id AS text_id, sent_at FROM feed
+  UNION ALL
+  SELECT log_id, NULL, -log_id, NULL FROM call_logs
+),
+pairs AS (
+  SELECT log_id, delivery_id, text_id,
+         lag(text_id) OVER (PARTITION BY log_id ORDER BY sent_at NULLS FIRST, delivery_id) AS old_text
+  FROM versions
+),
+counts AS (SELECT log_id AS text_id, line, count(*) AS n FROM lines GROUP BY ALL),
+changed AS (
+  SELECT p.delivery_id, p.log_id, c.line, c.n FROM pairs p JOIN counts c USING (text_id) WHERE old_text IS NOT NULL
+  UNION ALL
+  SELECT p.delivery_id, p.log_id, c.line, -c.n FROM pairs p JOIN counts c ON c.text_id = p.old_text
+)
+SELECT delivery_id, log_id, line, CASE WHEN sum(n) > 0 THEN 'added' ELSE 'removed' END AS change,
+       CAST(abs(sum(n)) AS BIGINT) AS n_lines
+FROM changed GROUP BY delivery_id, log_id, line HAVING sum(n) <> 0"""
+)

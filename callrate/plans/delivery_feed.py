@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callrate.operators import delivery_feed, reports
+from callrate.operators import bill_history, delivery_feed, reports
 from callrate.operators.billing import itemised_statements
 from callrate.operators.line_feed import accepted_numbers, log_summary, number_totals, usage_per_number
 from callrate.plans import line_feed as line_jobs
@@ -41,6 +41,18 @@ def feed_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_feed.feed_delivery_delays(_feed(spark, data_dir))
 
 
+def bill_adjustment_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the ledger of every change that deliveries made to the bills of their logs, and returns it."""
+    out_dir = out_dir or job_dir(spark, "bill_adjustment_ledger")
+    ledger = bill_history.bill_adjustment_ledger(_logs(spark, data_dir), _feed(spark, data_dir))
+    ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
+    return spark.read.schema(ledger.schema).parquet(f"{out_dir}/ledger")
+
+
+def call_changes_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill_history.call_changes_by_version(_logs(spark, data_dir), _feed(spark, data_dir))
+
+
 def merge_feed(held: DataFrame, feed: DataFrame) -> DataFrame:
     """A table of outcomes (see ``current_outcomes``) after the deliveries of ``feed``; merging them again changes nothing."""
     return delivery_feed.current_outcomes(held.unionByName(delivery_feed.feed_versions(feed)))

@@ -58,6 +58,8 @@ CASES = {
         line_feed.tariff_revenue_comparison_lines,
         sql.TARIFF_REVENUE_COMPARISON_LINES_SQL,
     ),
+    "bill_adjustment_ledger": (delivery_feed.bill_adjustment_ledger, sql.BILL_ADJUSTMENT_LEDGER_SQL),
+    "call_changes_by_version": (delivery_feed.call_changes_by_version, sql.CALL_CHANGES_BY_VERSION_SQL),
     "feed_resend_report": (delivery_feed.feed_resend_report, sql.FEED_RESEND_REPORT_SQL),
     "number_usage_all_sources": (delivery_feed.number_usage_all_sources, sql.NUMBER_USAGE_ALL_SOURCES_SQL),
 }
