@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callrate.llm.components import connected_components
+from callrate.operators.components import connected_components
 from callrate.llm.texts import DOCUMENTS, LOWER, map_texts, word_hashes
 from callrate.session import materialize
 from callrate.sources.files import read_table
