@@ -597,3 +597,112 @@ SELECT delivery_id, log_id, line, CASE WHEN sum(n) > 0 THEN 'added' ELSE 'remove
        CAST(abs(sum(n)) AS BIGINT) AS n_lines
 FROM changed GROUP BY delivery_id, log_id, line HAVING sum(n) <> 0"""
 )
+
+
+# ---------------------------------------------------------------- all accounts
+
+# Current texts and line-fed logs together: every call, every log's outcome, and the numbers of billed logs.
+_ACCOUNTS = (
+    _MERGED
+    + ","
+    + _LINE_FEED[len("WITH"):]
+    + """,
+outcomes AS (
+  SELECT m.log_id, CASE WHEN m.version_delivery_id IS NULL THEN 'logs' ELSE 'feed' END AS source,
+         b.bill_cents, r.error_code
+  FROM merged m LEFT JOIN bills b USING (log_id) LEFT JOIN rejects r USING (log_id)
+  UNION ALL
+  SELECT f.log_id, 'lines', b.bill_cents, r.error_code
+  FROM lfirst f LEFT JOIN lbills b USING (log_id) LEFT JOIN lrejects r USING (log_id)
+),
+all_calls AS (
+  SELECT log_id, phone, tier, hh, mm, ss, cents FROM rated
+  UNION ALL
+  SELECT log_id, phone, CASE WHEN mm < 5 THEN 'per_second' ELSE 'per_minute' END, hh, mm, ss, cents FROM lcalls
+),
+smallest AS (SELECT log_id, min(phone) AS phone FROM all_calls GROUP BY log_id)"""
+)
+
+EXACT_BILL_PERCENTILES_SQL = (
+    _ACCOUNTS
+    + """,
+placed AS (
+  SELECT bill_cents, row_number() OVER (ORDER BY bill_cents) AS place, count(*) OVER () AS n
+  FROM outcomes WHERE bill_cents IS NOT NULL
+)
+SELECT CAST(percent AS DOUBLE) / 100 AS p, min(bill_cents) AS bill_cents
+FROM placed, (VALUES (50), (90), (99)) AS wanted (percent) WHERE place * 100 >= percent * n GROUP BY percent"""
+)
+
+ACCOUNT_REVENUE_RANK_SQL = (
+    _ACCOUNTS
+    + """
+SELECT log_id, row_number() OVER w AS rank, bill_cents, CAST(sum(bill_cents) OVER w AS BIGINT) AS cumulative_cents,
+       CAST(sum(bill_cents) OVER w AS DOUBLE) / nullif(sum(bill_cents) OVER (), 0) AS cumulative_share
+FROM outcomes WHERE bill_cents IS NOT NULL
+WINDOW w AS (ORDER BY bill_cents DESC, log_id ROWS UNBOUNDED PRECEDING)"""
+)
+
+REVENUE_CUBE_SQL = (
+    _ACCOUNTS
+    + """
+SELECT o.source, c.tier, o.error_code, grouping(o.error_code) = 1 AS error_total, count(*) AS n_calls,
+       CAST(sum(c.cents) AS BIGINT) AS rated_cents,
+       CAST(sum(CASE WHEN o.error_code IS NULL AND c.phone <> s.phone THEN c.cents ELSE 0 END) AS BIGINT) AS billed_cents
+FROM all_calls c JOIN outcomes o USING (log_id) JOIN smallest s USING (log_id)
+GROUP BY CUBE (o.source, c.tier, o.error_code)"""
+)
+
+BEST_TARIFF_PER_ACCOUNT_SQL = (
+    _ACCOUNTS
+    + """,
+priced AS (
+  SELECT t.tariff_id, c.log_id,
+         sum(CASE WHEN c.phone = s.phone THEN 0
+                  WHEN c.mm < t.threshold_minutes
+                  THEN (CAST(c.hh AS BIGINT) * t.per_second_hour_factor + c.mm * 60 + c.ss) * t.cents_per_second
+                  WHEN c.ss > 0 THEN (CAST(c.hh AS BIGINT) * 60 + c.mm + 1) * t.cents_per_minute
+                  ELSE (CAST(c.hh AS BIGINT) * 60 + c.mm) * t.cents_per_minute END) AS bill
+  FROM all_calls c JOIN smallest s USING (log_id) CROSS JOIN tariffs t GROUP BY ALL
+),
+cheapest AS (SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY bill, tariff_id) AS place FROM priced)
+SELECT log_id, c.tariff_id, CAST(c.bill AS BIGINT) AS best_bill_cents, o.bill_cents AS standard_bill_cents,
+       CAST(o.bill_cents - c.bill AS BIGINT) AS saving_cents
+FROM outcomes o JOIN cheapest c USING (log_id) WHERE c.place = 1 AND o.error_code IS NULL"""
+)
+
+REVENUE_HELD_BY_REJECTS_SQL = (
+    _ACCOUNTS
+    + """,
+bad AS (
+  SELECT log_id, count(*) AS n FROM
+    (SELECT log_id, error_code FROM line_errors UNION ALL SELECT log_id, error_code FROM errs)
+  WHERE error_code IS NOT NULL GROUP BY log_id
+),
+held AS (
+  SELECT c.log_id, count(*) AS n_calls, sum(CASE WHEN c.phone = s.phone THEN 0 ELSE c.cents END) AS cents
+  FROM all_calls c JOIN smallest s USING (log_id) GROUP BY c.log_id
+)
+SELECT o.log_id, o.source, o.error_code, coalesce(b.n, 0) AS n_malformed, coalesce(h.n_calls, 0) AS n_calls,
+       CAST(coalesce(h.cents, 0) AS BIGINT) AS held_cents
+FROM outcomes o LEFT JOIN bad b USING (log_id) LEFT JOIN held h USING (log_id) WHERE o.error_code IS NOT NULL"""
+)
+
+FEED_OUTAGES_SQL = (
+    _FEED
+    + """,
+arrivals AS (
+  SELECT received_at AS started_at, lead(received_at) OVER (ORDER BY received_at) AS ended_at
+  FROM (SELECT DISTINCT received_at FROM feed)
+)
+SELECT started_at, ended_at, (epoch_us(ended_at) - epoch_us(started_at)) // 1000000 AS gap_seconds,
+       (SELECT count(*) FROM feed f WHERE f.sent_at >= started_at AND f.sent_at < ended_at AND f.received_at >= ended_at) AS n_held
+FROM arrivals WHERE epoch_us(ended_at) - epoch_us(started_at) >= 3600000000"""
+)
+
+# What the rolling report estimates, counted exactly.
+ROLLING_ACTIVE_LOGS_EXACT_SQL = """
+WITH received AS (SELECT DISTINCT log_id, CAST(timezone('UTC', received_at) AS DATE) AS day FROM log_feed),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM received)
+SELECT d.day, count(DISTINCT r.log_id) FILTER (WHERE r.day > d.day - 7) AS active_7d, count(DISTINCT r.log_id) AS active_30d
+FROM days d LEFT JOIN received r ON r.day <= d.day AND r.day > d.day - 30 GROUP BY d.day"""

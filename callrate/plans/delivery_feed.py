@@ -5,52 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callrate.operators import bill_history, delivery_feed, reports
-from callrate.operators.billing import itemised_statements
-from callrate.operators.line_feed import accepted_numbers, log_summary, number_totals, usage_per_number
-from callrate.plans import line_feed as line_jobs
-from callrate.session import job_dir
+from callrate.operators import bill_history, delivery_feed, feed_activity, reports
+from callrate.session import job_dir, path_exists
 from callrate.sources.files import CALL_LOGS, LOG_FEED, read_table, spread
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, LOG_FEED))
 
 
-def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def logs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, CALL_LOGS).select("log_id", "log_text"))
 
 
 def dedupe_log_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_feed.dedupe_log_feed(_feed(spark, data_dir))
+    return delivery_feed.dedupe_log_feed(feed_table(spark, data_dir))
 
 
 def latest_feed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_feed.latest_feed_versions(_feed(spark, data_dir))
+    return delivery_feed.latest_feed_versions(feed_table(spark, data_dir))
 
 
 def stale_feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_feed.stale_feed_deliveries(_feed(spark, data_dir))
+    return delivery_feed.stale_feed_deliveries(feed_table(spark, data_dir))
 
 
 def feed_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_feed.feed_resend_report(_feed(spark, data_dir))
+    return delivery_feed.feed_resend_report(feed_table(spark, data_dir))
 
 
 def feed_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_feed.feed_delivery_delays(_feed(spark, data_dir))
+    return delivery_feed.feed_delivery_delays(feed_table(spark, data_dir))
 
 
 def bill_adjustment_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the ledger of every change that deliveries made to the bills of their logs, and returns it."""
     out_dir = out_dir or job_dir(spark, "bill_adjustment_ledger")
-    ledger = bill_history.bill_adjustment_ledger(_logs(spark, data_dir), _feed(spark, data_dir))
+    ledger = bill_history.bill_adjustment_ledger(logs_table(spark, data_dir), feed_table(spark, data_dir))
     ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
     return spark.read.schema(ledger.schema).parquet(f"{out_dir}/ledger")
 
 
 def call_changes_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bill_history.call_changes_by_version(_logs(spark, data_dir), _feed(spark, data_dir))
+    return bill_history.call_changes_by_version(logs_table(spark, data_dir), feed_table(spark, data_dir))
+
+
+def rolling_active_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct logs delivered in the last 7 and 30 days, for each day: ``day, active_7d, active_30d``.
+
+    Keeps a summary of each day in ``<out_dir>/days``. A later run with the same
+    folder reads only deliveries from the last summarised day on, which may have
+    been incomplete, and replaces that day's summary.
+    """
+    path, schema = f"{out_dir or job_dir(spark, 'rolling_active_logs')}/days", "logs binary, day date"
+    feed = read_table(spark, data_dir, LOG_FEED).select("log_id", "received_at")
+    if path_exists(spark, path):
+        last = spark.read.schema(schema).parquet(path).agg(F.max("day")).first()[0]
+        feed = feed.where(F.col("received_at") >= F.timestamp_seconds(F.unix_date(F.lit(last)) * 86_400)) if last else feed
+    days = feed_activity.daily_logs(feed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    days.partitionBy("day").parquet(path)
+    return feed_activity.rolling_active_logs(spark.read.schema(schema).parquet(path))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_activity.feed_outages(feed_table(spark, data_dir))
 
 
 def merge_feed(held: DataFrame, feed: DataFrame) -> DataFrame:
@@ -74,51 +92,6 @@ def upsert_bills_from_feed(spark: SparkSession, data_dir: str, out_dir: str | No
     (null for logs the feed never touched).
     """
     out_dir = out_dir or job_dir(spark, "upsert_bills_from_feed")
-    loaded = delivery_feed.log_versions(_logs(spark, data_dir))
-    outcomes = write_outcomes(merge_feed(loaded, _feed(spark, data_dir)), f"{out_dir}/outcomes")
+    loaded = delivery_feed.log_versions(logs_table(spark, data_dir))
+    outcomes = write_outcomes(merge_feed(loaded, feed_table(spark, data_dir)), f"{out_dir}/outcomes")
     return outcomes.where(F.col("status") == reports.BILLED).select("log_id", "bill_cents", "version_delivery_id")
-
-
-def account_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current bill or refusal of every account: ``log_id, source, status, bill_cents, error_code, line_no, detail``.
-
-    ``source`` is ``logs`` for raw logs, ``feed`` for those that the feed
-    delivered or corrected, and ``lines`` for those delivered line by line.
-    """
-    texts = merge_feed(delivery_feed.log_versions(_logs(spark, data_dir)), _feed(spark, data_dir))
-    source = F.when(F.col("version_delivery_id").isNotNull(), "feed").otherwise("logs")
-    texts = texts.select("log_id", source.alias("source"), *delivery_feed.OUTCOME_COLUMNS)
-    refused = F.col("error_code").isNotNull()
-    lines = log_summary(number_totals(line_jobs.deduped_lines(spark, data_dir))).select(
-        "log_id",
-        F.lit("lines").alias("source"),
-        F.when(refused, reports.REFUSED).otherwise(reports.BILLED).alias("status"),
-        F.when(~refused, F.col("bill_cents")).alias("bill_cents"),
-        "error_code",
-        "line_no",
-        "detail",
-    )
-    return texts.unionByName(lines)
-
-
-def bill_all_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Nightly run: one current bill per account over raw logs, feed corrections and line-fed logs.
-
-    Writes ``<out_dir>/outcomes`` with the bills and the rejects of all sources
-    (see ``write_outcomes``) and returns the bills: ``log_id, source, bill_cents``.
-    """
-    out_dir = out_dir or job_dir(spark, "bill_all_accounts")
-    outcomes = write_outcomes(account_outcomes(spark, data_dir), f"{out_dir}/outcomes")
-    return outcomes.where(F.col("status") == reports.BILLED).select("log_id", "source", "bill_cents")
-
-
-def number_usage_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usage per dialled number over all accounts that are billed: ``phone, n_logs, n_calls, rated_cents, billed_cents``.
-
-    Raw logs count with their current text after feed corrections, line-fed
-    logs with their distinct lines. Both are summed per log and number first.
-    """
-    texts = delivery_feed.current_texts(_logs(spark, data_dir), _feed(spark, data_dir))
-    statements = itemised_statements(texts).select("log_id", "phone", "n_calls", "cents", "waived")
-    lines = accepted_numbers(number_totals(line_jobs.deduped_lines(spark, data_dir)))
-    return usage_per_number(statements.unionByName(lines)).drop("n_logs_waived")

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from callrate.plans import billing_sql as sql
-from callrate.plans import call_logs, delivery_feed, line_feed, streams
+from callrate.plans import accounts, call_logs, delivery_feed, line_feed, streams
 from tests.compare import assert_same
 
 CASES = {
@@ -50,7 +50,7 @@ CASES = {
     "stale_feed_deliveries": (delivery_feed.stale_feed_deliveries, sql.STALE_FEED_DELIVERIES_SQL),
     "upsert_bills_from_feed": (delivery_feed.upsert_bills_from_feed, sql.UPSERT_BILLS_FROM_FEED_SQL),
     "stream_bill_log_feed": (streams.stream_bill_log_feed, sql.STREAM_BILL_LOG_FEED_SQL),
-    "bill_all_accounts": (delivery_feed.bill_all_accounts, sql.BILL_ALL_ACCOUNTS_SQL),
+    "bill_all_accounts": (accounts.bill_all_accounts, sql.BILL_ALL_ACCOUNTS_SQL),
     "reject_summary_lines": (line_feed.reject_summary_lines, sql.REJECT_SUMMARY_LINES_SQL),
     "number_usage_lines": (line_feed.number_usage_lines, sql.NUMBER_USAGE_LINES_SQL),
     "bills_under_tariffs_lines": (line_feed.bills_under_tariffs_lines, sql.BILLS_UNDER_TARIFFS_LINES_SQL),
@@ -60,8 +60,14 @@ CASES = {
     ),
     "bill_adjustment_ledger": (delivery_feed.bill_adjustment_ledger, sql.BILL_ADJUSTMENT_LEDGER_SQL),
     "call_changes_by_version": (delivery_feed.call_changes_by_version, sql.CALL_CHANGES_BY_VERSION_SQL),
+    "feed_outages": (delivery_feed.feed_outages, sql.FEED_OUTAGES_SQL),
+    "exact_bill_percentiles": (accounts.exact_bill_percentiles, sql.EXACT_BILL_PERCENTILES_SQL),
+    "account_revenue_rank": (accounts.account_revenue_rank, sql.ACCOUNT_REVENUE_RANK_SQL),
+    "revenue_cube": (accounts.revenue_cube, sql.REVENUE_CUBE_SQL),
+    "best_tariff_per_account": (accounts.best_tariff_per_account, sql.BEST_TARIFF_PER_ACCOUNT_SQL),
+    "revenue_held_by_rejects": (accounts.revenue_held_by_rejects, sql.REVENUE_HELD_BY_REJECTS_SQL),
     "feed_resend_report": (delivery_feed.feed_resend_report, sql.FEED_RESEND_REPORT_SQL),
-    "number_usage_all_sources": (delivery_feed.number_usage_all_sources, sql.NUMBER_USAGE_ALL_SOURCES_SQL),
+    "number_usage_all_sources": (accounts.number_usage_all_sources, sql.NUMBER_USAGE_ALL_SOURCES_SQL),
 }
 
 
