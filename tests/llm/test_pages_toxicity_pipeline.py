@@ -1,6 +1,7 @@
 """Page extraction on hand-written pages, toxicity on held-out labels, and the whole pipeline."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from callrate.llm.licences import licence_labels
-from callrate.llm.pages import extract_pages
+from callrate.llm.pages import extract_pages, extract_text, vote
 from callrate.llm.stages import cut_repeats, drop_near_copies, drop_toxic
 from callrate.llm.toxicity import score_toxicity, toxicity_scores, train_toxicity
 
@@ -25,6 +26,13 @@ def page(body, top="", end=""):
 <form>Search <input name=q></form><footer>&copy; 2020</footer></body></html>"""
 
 
+def wrapped(start, end):
+    return (
+        f'<body>{start}<nav>Menu</nav><h1>Title</h1><p>{LONG}</p><div class="sidebar widget"><p>Other posts of ours</p></div>'
+        f'<div class="advert">Buy now</div><form>Your mail</form><div class="comments"><article><p>{LONG}{LONG}{LONG}</p></article></div>{end}'
+    )
+
+
 CASES = {
     1: (page(f"<h2>Caf&eacute;</h2><p>{LONG}<p>Two\n  <b>bold</b>&nbsp;words<br>here<p>"), f"Café\n{LONG.strip()}\nTwo bold words here"),
     2: (page(f"<p>{LONG}</p><aside>Buy this</aside><ul><li>One<li>Two</ul>"), f"{LONG.strip()}\nOne\nTwo"),
@@ -46,6 +54,12 @@ CASES = {
         '<section id="more" class="related">No</section></article>',
         f"{LONG.strip()}\nSearch\nOne\nCookies",
     ),
+    # Wrappers around the whole page whose names sound like page furniture, with real furniture inside.
+    14: (wrapped('<div class="content-sidebar-wrap"><main>', "</main></div>"), f"Title\n{LONG.strip()}"),
+    15: (wrapped('<div class="elementor-widget-container">', "</div>"), f"Title\n{LONG.strip()}"),
+    16: (wrapped('<form id="form1" action="x.aspx">', "</form>"), f"Title\n{LONG.strip()}"),
+    17: (wrapped('<div class="page-with-sidebar"><div class="text">', "</div></div>"), f"Title\n{LONG.strip()}"),
+    18: (wrapped('<div class="commentary">', "</div>"), f"Title\n{LONG.strip()}"),
     13: (f'<div role="main"><p>{LONG}</p><div class="section" id="discussion">Two</div></div>', f"{LONG.strip()}\nTwo"),
 }
 
@@ -58,6 +72,13 @@ def test_pages(spark):
     assert extract_pages(pages.limit(0)).count() == 0
 
 
+def test_deeply_nested_pages_take_linear_time():
+    started = time.perf_counter()
+    for html in (f"{'<div>' * 40_000}{LONG}", f"{'<p><div>' * 20_000}{LONG}", f"{'<li>' * 40_000}{LONG}"):
+        assert extract_text(html, vote(html)[0]) == LONG.strip()
+    assert time.perf_counter() - started < 20
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
     scored = toxicity_scores(spark, data).join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id").where("held_out")
