@@ -44,6 +44,7 @@ NOTICES = {
     "cc by nc nd 4 0": "cc-by-nc-nd-4.0",
     "all rights reserved": "all-rights-reserved",
 }
+RESERVED = "all-rights-reserved"
 TAG = "spdx license identifier"
 
 # How much a licence family restricts reuse, from 0 (not at all) to 1; the longest prefix of a label counts.
@@ -101,7 +102,7 @@ def evaluate(tokens: list[str]) -> tuple[float, list[str]] | None:
     values: list[float] = []
     operators: list[str] = []
     labels: list[str] = []
-    done: tuple[float, list[str]] | None = None
+    done: tuple[float, int] | None = None
 
     def apply(operator: str, stack: list[float]) -> None:
         right, left = stack.pop(), stack.pop()
@@ -142,8 +143,8 @@ def evaluate(tokens: list[str]) -> tuple[float, list[str]] | None:
             rest = values.copy()
             for operator in reversed(operators):
                 apply(operator, rest)
-            done = rest[0], labels.copy()
-    return done
+            done = rest[0], len(labels)
+    return done and (done[0], labels[: done[1]])
 
 
 @lru_cache(1)
@@ -168,15 +169,21 @@ def scan_text(text: str) -> tuple[int, list[dict], float]:
         return len(words), [], 0.0
     found: list[dict] = []
     stated: list[tuple[int, int, str]] = []
+    tags = [evaluate(TOKEN.findall(tag[1])) for tag in TAG_LINE.finditer(text)] if any(h[2] == TAG for h in hits) else []
+    tags = [value for value in tags if value]
+    word = at = 0
     for start, end, phrase in sorted(hits, key=lambda hit: (hit[0], -hit[1])):
         if phrase == TAG:
             continue
-        word, length = line.count(" ", 0, start), phrase.count(" ") + 1
+        word, at, length = word + line.count(" ", at, start), start, phrase.count(" ") + 1
         base = phrase in BASE_PHRASES
         label = BASE_PHRASES[phrase] if base else NOTICES[phrase]
         found.append({"label": label, "base": base, "word": word, "n_words": length})
         if not stated or word + length > stated[-1][1]:  # a notice inside a longer one states nothing more
             stated.append((word, word + length, label))
+    # Beside a licence, reserved rights are what the licence leaves: most notices of free licences have both.
+    granted = [statement for statement in stated if statement[2] != RESERVED]
+    stated = granted if granted or tags else stated
     expressions: list[list[str]] = []
     last = None
     for start, end, label in stated:
@@ -188,11 +195,9 @@ def scan_text(text: str) -> tuple[int, list[dict], float]:
             expressions.append([label])
         last = end
     scores = [value[0] for tokens in expressions if (value := evaluate(tokens))]
-    if any(phrase == TAG for _, _, phrase in hits):
-        for tag in TAG_LINE.finditer(text):
-            if value := evaluate(TOKEN.findall(tag[1])):
-                scores.append(value[0])
-                found += [{"label": label, "base": False, "word": None, "n_words": None} for label in value[1]]
+    for level, labels in tags:
+        scores.append(level)
+        found += [{"label": label, "base": False, "word": None, "n_words": None} for label in labels]
     return len(words), found, max(scores, default=0.0)
 
 
@@ -203,7 +208,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words of the whole text; licences joined by "or", "and" or "with", in a tag
     or between notices, are evaluated as one expression. ``word`` is the index
     of a notice's first word (null for licences read from a tag). ``score`` is
-    the restriction of the strictest statement, 0 without any. Tags may name any
+    the restriction of the strictest statement, 0 without any; "all rights
+    reserved" counts only where no licence is named. Tags may name any
     licence; one of no known family counts as ``OTHER_RESTRICTION``.
 
     One row per input row. A null or empty text has no words and no licences;

@@ -35,17 +35,15 @@ RERANKED = 200
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``vec_id, vector`` of the rows that can be compared.
 
-    Left out are null ids and vectors that are null, empty or zero, that hold a
-    null or non-finite number, or whose length is not the most frequent one.
+    Left out are null ids and vectors that are null, empty or zero, or that hold
+    a null or non-finite number.
     """
     numbers = F.col(vector_col)
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf))
     some = F.exists(numbers, lambda x: x != 0)
-    rows = vectors.where(F.col(id_col).isNotNull() & finite & some).select(
+    return vectors.where(F.col(id_col).isNotNull() & finite & some).select(
         F.col(id_col).cast("bigint").alias("vec_id"), numbers.alias("vector")
     )
-    common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("vector") == (common["size"] if common else 0))
 
 
 def stack(vectors: pd.Series) -> np.ndarray:
@@ -59,8 +57,14 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def near_one(rows: np.ndarray) -> np.ndarray:
+    """Rows times powers of two that bring their largest numbers near 1: products cannot overflow, digits stay."""
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=-1, keepdims=True))[1])
+
+
 def cosines(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Cosine of one vector with each row, every row by the same sequence of operations so that copies tie."""
+    query, rows = near_one(query), near_one(rows)
     return (rows * query).sum(axis=1) / (np.sqrt((rows * rows).sum(axis=1)) * np.sqrt((query * query).sum()))
 
 
@@ -114,15 +118,21 @@ def nearest_neighbours(
     ``is_query`` marks the queries among the rows; a query is never its own
     neighbour, ties go to the smaller id. Rows that cannot be compared (see
     ``usable``) take no part; of rows with one id, the first by vector counts.
+    Vectors are compared with those of their own length; each length has its index.
     """
     rows = usable(vectors, id_col, vector_col)
     stored = materialize(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    found = vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    for length in stored.select(F.size("vector").alias("length")).distinct().orderBy("length").collect():
+        found = found.unionByName(nearest_of_length(stored.where(F.size("vector") == length[0]), is_query, k))
+    return found
+
+
+def nearest_of_length(stored: DataFrame, is_query: Column, k: int) -> DataFrame:
+    """``nearest_neighbours`` among stored vectors of one length, at least one."""
     sample = stored.dropDuplicates(["vector"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS)
     pivots = unit(sample.select("vector").toPandas()["vector"])
     n_pivots = len(pivots)
-    if not n_pivots:
-        return stored.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-
     index = materialize(with_pivots(stored, pivots), "index")
 
     def posted(table: DataFrame, n: int) -> DataFrame:

@@ -20,15 +20,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from callrate.llm.texts import DOCUMENTS, in_slices
+from callrate.llm.texts import DOCUMENTS, ChunkTable, in_slices
 from callrate.session import materialize
 from callrate.sources.files import read_table
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 
-# Chunks a worker process keeps at once; the table starts anew beyond that, which changes no result.
-TABLE_SIZE = 1_500_000
+# Memory for the chunks that a worker process keeps.
+TABLE_BYTES = 360 << 20
 # Latin letters, then nothing or a punctuation mark other than an apostrophe: the tokenizer always splits there.
 LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-&(-/:-@\[-`{-~].*)?)", re.DOTALL)
 
@@ -46,7 +46,7 @@ class ChunkTokenizer:
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.table = {"": b""}  # the ids of each chunk, as little-endian 32-bit numbers
+        self.table = ChunkTable(TABLE_BYTES)  # the ids of each chunk, as little-endian 32-bit numbers
 
     def learn(self, chunks: set[str]) -> None:
         """Adds ``chunks`` to the table."""
@@ -60,15 +60,15 @@ class ChunkTokenizer:
             whole.update((start, rest))
         new = list(whole.difference(self.table))
         for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.table[chunk] = array("I", encoded.ids).tobytes()
+            self.table.add(chunk, array("I", encoded.ids).tobytes())
         for chunk, start, rest in cut:
-            self.table[chunk] = self.table[start] + self.table[rest]
+            self.table.add(chunk, self.table[start] + self.table[rest])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         cut = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.table) > TABLE_SIZE:
-            self.table = {"": b""}
+        self.table.make_room()
+        self.table[""] = b""
         self.learn(set(chain.from_iterable(cut)).difference(self.table))
         for chunks in cut:
             yield b"".join(map(self.table.__getitem__, chunks))

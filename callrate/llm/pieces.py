@@ -13,13 +13,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callrate.llm.texts import DOCUMENTS, map_texts
+from callrate.llm.texts import DOCUMENTS, ChunkTable, map_texts
 from callrate.sources.files import read_table
 
 MARK = "▁"
 CHUNK = re.compile(" *[^ ]+| +")
-# Chunks a worker process keeps at once; the table starts anew beyond that, which changes no result.
-TABLE_SIZE = 300_000
+# Memory for the chunks that a worker process keeps.
+TABLE_BYTES = 80 << 20
 
 
 class ChunkEncoder:
@@ -39,7 +39,7 @@ class ChunkEncoder:
             raise ValueError("the model has pieces that cross white-space markers; its texts cannot be cut into chunks")
         # The ids of each chunk as 32-bit numbers. Chunks are written without their first marker; an empty one is
         # a marker alone.
-        self.table: dict[str, bytes] = {}
+        self.table = ChunkTable(TABLE_BYTES)
 
     def chunks_of(self, text: str) -> list[str]:
         text = text.replace(MARK, " ")
@@ -51,13 +51,13 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text; chunks not met before are segmented together first."""
         cut = list(map(self.chunks_of, texts))
-        if len(self.table) > TABLE_SIZE:
-            self.table.clear()
+        self.table.make_room()
         if new := list(set(chain.from_iterable(cut)).difference(self.table)):
             ids = self.model.encode(new, num_threads=1)
             ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) * 4
             stored = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
-            self.table.update((c, stored[i:j]) for c, i, j in zip(new, [0, *ends.tolist()], ends.tolist()))
+            for chunk, start, end in zip(new, [0, *ends.tolist()], ends.tolist()):
+                self.table.add(chunk, stored[start:end])
         self.table[""] = np.int32(self.model.piece_to_id(MARK)).tobytes()
         for chunks in cut:
             yield np.frombuffer(b"".join(map(self.table.__getitem__, chunks)), np.int32)

@@ -76,6 +76,8 @@ KINDS = {
     ),
 }
 BASE_KINDS = ("assign", "access", "hex")
+# A web token's parts. If none starts at one place of such a run, none starts later in it: what follows it is the same.
+TOKEN_RUN = re.compile(r"eyJ[A-Za-z0-9_-]*")
 
 
 @lru_cache(1)
@@ -100,10 +102,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     hits = [(end + 1 - n, kind) for end, (kind, n) in keyword_automaton().iter(data.translate(LOWER).decode())]
     for start, kind in sorted(hits):
         _, pattern, check = KINDS[kind]
-        if start >= reached[kind] and (match := pattern.match(text, start)):
+        if start < reached[kind]:
+            continue
+        if match := pattern.match(text, start):
             reached[kind] = match.end()
             if check(match):
                 found.append((kind, start, match.end()))
+        elif kind == "jwt" and (run := TOKEN_RUN.match(text, start)):
+            reached[kind] = run.end()
     if b"x" * HEX_RUN in data.translate(MARK_HEX):
         found += [("hex", *match.span()) for match in HEX.finditer(text)]
     order = list(KINDS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,28 @@ def word_hashes(data: bytes) -> np.ndarray:
     return hashes * np.uint64(BASE)
 
 
+class ChunkTable(dict):
+    """Bytes by chunk of text, for one worker process. It starts anew beyond a size in memory, which changes no result."""
+
+    def __init__(self, most_bytes: int):
+        super().__init__()
+        self.most_bytes, self.size = most_bytes, 0
+
+    def make_room(self) -> None:
+        """To be called between batches, so that the chunks of a batch stay together."""
+        if self.size > self.most_bytes:
+            self.clear()
+            self.size = 0
+
+    def add(self, chunk: str, value: bytes) -> None:
+        self.size += getsizeof(chunk) + getsizeof(value) + ENTRY_BYTES
+        self[chunk] = value
+
+
+# What a dictionary needs for an entry besides the key and the value.
+ENTRY_BYTES = 100
+
+
 # Rows that are handled at once, which bounds a task's memory whatever batches Spark sends.
 SLICE_ROWS = 512
 

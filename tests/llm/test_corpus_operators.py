@@ -199,10 +199,15 @@ def test_neighbours_of_odd_vectors(spark):
     rows = [
         (0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 3.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]),
         (6, [1.0, None]), (7, [float("inf"), 1.0]), (8, []), (9, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (50, [1e200, 1e200]),
+        (100, [2.0, 4.0, 6.0]),
     ]
     table = spark.createDataFrame(rows, "vec_id int, vector array<double>")
-    found = nearest_neighbours(table.where("vec_id IS NULL OR vec_id < 50"), F.col("vec_id") % 50 == 0)
-    assert [tuple(row) for row in found.orderBy("rank").collect()] == [(0, 1, 1, 1.0), (0, 2, 2, 0.0)]
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
+    half = pytest.approx(0.5**0.5)
+    assert [tuple(row) for row in found if row.query_id != 50] == [
+        (0, 1, 1, 1.0), (0, 2, 50, half), (0, 3, 2, 0.0), (100, 1, 9, pytest.approx(1.0)),
+    ]
+    assert {row.vec_id: row.score for row in found if row.query_id == 50} == {0: half, 1: half, 2: half}
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 

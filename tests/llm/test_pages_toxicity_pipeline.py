@@ -13,6 +13,7 @@ from callrate.llm.licences import licence_labels
 from callrate.llm.pages import extract_pages, extract_text, vote
 from callrate.llm.stages import cut_repeats, drop_near_copies, drop_toxic
 from callrate.llm.toxicity import score_toxicity, toxicity_scores, train_toxicity
+from callrate.session import shared_dir
 
 LONG = "A sentence of the article that is long enough to matter for the vote. " * 3
 
@@ -107,7 +108,10 @@ def test_without_labels_nothing_is_toxic(spark):
 def test_pipeline(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{data}/documents.parquet")
+    shared = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
     packed = corpus_pipeline.run(spark, data)
+    assert len(set(os.listdir(shared)) - before) == 1
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
     for row in packed.collect():
