@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callrate.operators import approximate, line_feed
-from callrate.session import job_dir, materialize
+from callrate.session import job_dir, materialize, stored_for
 from callrate.sources.files import CALL_LINES, TARIFFS, read_table, spread
 
 
@@ -41,13 +41,11 @@ def write_line_billing(lines: DataFrame, out_dir: str) -> None:
     The per-log summary is small (one row per log) and is stored in the
     checkpoint folder for the two writes, so the lines are shuffled once.
     """
-    summary = materialize(line_feed.log_summary(line_feed.number_totals(lines)))
-    summary.where("error_code IS NULL").select("log_id", "n_calls", "bill_cents").write.mode("overwrite").parquet(
-        f"{out_dir}/bills"
-    )
-    summary.where("error_code IS NOT NULL").select(*line_feed.REJECT_COLUMNS).write.mode("overwrite").parquet(
-        f"{out_dir}/rejects"
-    )
+    with stored_for(line_feed.log_summary(line_feed.number_totals(lines))) as summary:
+        bills = summary.where("error_code IS NULL").select("log_id", "n_calls", "bill_cents")
+        bills.write.mode("overwrite").parquet(f"{out_dir}/bills")
+        rejects = summary.where("error_code IS NOT NULL").select(*line_feed.REJECT_COLUMNS)
+        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
 
 
 def bill_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,8 +63,8 @@ def statement_call_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     deduplicated and summed once.
     """
     out_dir = out_dir or job_dir(spark, "statement_call_lines")
-    totals = materialize(line_feed.number_totals(deduped_lines(spark, data_dir)))
-    line_feed.statement_from_totals(totals).write.mode("overwrite").parquet(f"{out_dir}/statements")
+    with stored_for(line_feed.number_totals(deduped_lines(spark, data_dir))) as totals:
+        line_feed.statement_from_totals(totals).write.mode("overwrite").parquet(f"{out_dir}/statements")
     return spark.read.parquet(f"{out_dir}/statements")
 
 

@@ -61,6 +61,27 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this run has made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+# Folders that ``materialize`` made in each open ``temporary_tables`` block, innermost last.
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``materialize`` stores in the ``with`` block, once their readers are done at its end."""
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            remove_folder(spark, path)
+
+
 def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
     """Computes ``df`` once, writes it as a Parquet table in a new folder of the shared checkpoint
     folder, and returns that table.
@@ -69,10 +90,13 @@ def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
     per-number totals). Unlike a cache, the stored table survives the loss of
     executors, cuts the lineage, and has the partitioning adaptive execution
     chose for the write, rather than one task per configured shuffle
-    partition.
+    partition. It stays until the caller removes it, or until the end of a
+    ``temporary_tables`` block.
     """
     spark = df.sparkSession
     path = job_dir(spark, name)
+    if _temporary:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -86,8 +110,7 @@ def stored_for(df: DataFrame, name: str = "stored") -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folder(spark, path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

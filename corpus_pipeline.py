@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callrate.llm import stages
 from callrate.llm.texts import DOCUMENTS
-from callrate.session import materialize
+from callrate.session import job_dir, remove_folder, temporary_tables
 from callrate.sources.files import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -27,8 +27,17 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies all stages to the ``documents`` table of ``data_dir`` and returns the last one's result."""
-    docs = read_table(spark, data_dir, DOCUMENTS)
+    """Applies all stages to the ``documents`` table of ``data_dir`` and returns the last one's result.
+
+    Only that table is left in the shared folder: what a stage stores for itself
+    goes once its result is written, and that result once the next one is.
+    """
+    docs, before = read_table(spark, data_dir, DOCUMENTS), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name)
+        path = job_dir(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+        if before:
+            remove_folder(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
