@@ -58,20 +58,20 @@ class ChunkTokenizer:
                 cut.append((chunk, found[1].lower(), found[2]))
         for _, start, rest in cut:
             whole.update((start, rest))
-        new = list(whole.difference(self.table))
-        for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.table.add(chunk, array("I", encoded.ids).tobytes())
-        for chunk, start, rest in cut:
-            self.table.add(chunk, self.table[start] + self.table[rest])
+        new = list(whole.difference(self.table.known))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.table.add(new, [array("I", found.ids).tobytes() for found in encoded])
+        known = self.table.known
+        self.table.add([chunk for chunk, _, _ in cut], [known[start] + known[rest] for _, start, rest in cut])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         cut = [text.replace("\n", " ").split(" ") for text in texts]
         self.table.make_room()
-        self.table[""] = b""
-        self.learn(set(chain.from_iterable(cut)).difference(self.table))
+        self.table.known[""] = b""
+        self.learn(set(chain.from_iterable(cut)).difference(self.table.known))
         for chunks in cut:
-            yield b"".join(map(self.table.__getitem__, chunks))
+            yield b"".join(map(self.table.known.__getitem__, chunks))
 
 
 @lru_cache(1)

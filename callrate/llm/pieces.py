@@ -52,15 +52,14 @@ class ChunkEncoder:
         """The ids of each text; chunks not met before are segmented together first."""
         cut = list(map(self.chunks_of, texts))
         self.table.make_room()
-        if new := list(set(chain.from_iterable(cut)).difference(self.table)):
+        if new := list(set(chain.from_iterable(cut)).difference(self.table.known)):
             ids = self.model.encode(new, num_threads=1)
             ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) * 4
             stored = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
-            for chunk, start, end in zip(new, [0, *ends.tolist()], ends.tolist()):
-                self.table.add(chunk, stored[start:end])
-        self.table[""] = np.int32(self.model.piece_to_id(MARK)).tobytes()
+            self.table.add(new, [stored[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())])
+        self.table.known[""] = np.int32(self.model.piece_to_id(MARK)).tobytes()
         for chunks in cut:
-            yield np.frombuffer(b"".join(map(self.table.__getitem__, chunks)), np.int32)
+            yield np.frombuffer(b"".join(map(self.table.known.__getitem__, chunks)), np.int32)
 
 
 @lru_cache(1)

@@ -67,26 +67,28 @@ def word_hashes(data: bytes) -> np.ndarray:
     return hashes * np.uint64(BASE)
 
 
-class ChunkTable(dict):
-    """Bytes by chunk of text, for one worker process. It starts anew beyond a size in memory, which changes no result."""
+# What a dictionary needs for an entry besides the key and the value.
+ENTRY_BYTES = 100
+
+
+class ChunkTable:
+    """Bytes by chunk of text, for one worker process. It starts anew beyond a size in memory, which changes no result.
+
+    ``known`` is a plain dictionary, since sets are compared quickly with no other kind.
+    """
 
     def __init__(self, most_bytes: int):
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.most_bytes, self.size = most_bytes, 0
 
     def make_room(self) -> None:
         """To be called between batches, so that the chunks of a batch stay together."""
         if self.size > self.most_bytes:
-            self.clear()
-            self.size = 0
-
-    def add(self, chunk: str, value: bytes) -> None:
-        self.size += getsizeof(chunk) + getsizeof(value) + ENTRY_BYTES
-        self[chunk] = value
-
+            self.known, self.size = {}, 0
 
-# What a dictionary needs for an entry besides the key and the value.
-ENTRY_BYTES = 100
+    def add(self, chunks: list[str], values: list[bytes]) -> None:
+        self.known.update(zip(chunks, values))
+        self.size += sum(map(getsizeof, chunks)) + sum(map(getsizeof, values)) + ENTRY_BYTES * len(chunks)
 
 
 # Rows that are handled at once, which bounds a task's memory whatever batches Spark sends.

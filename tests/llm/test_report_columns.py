@@ -113,9 +113,9 @@ def test_chunk_tables_stay_small(monkeypatch):
     table = ChunkTable(1 << 20)
     for _ in range(50):
         table.make_room()
-        for _ in range(20):
-            table.add("".join(chr(chosen.randrange(0x4E00, 0x9FA5)) for _ in range(1000)), bytes(8000))
-        assert table.size < 1.3 * (1 << 20) and len(table) < 150
+        chunks = ["".join(chr(chosen.randrange(0x4E00, 0x9FA5)) for _ in range(1000)) for _ in range(20)]
+        table.add(chunks, [bytes(8000)] * 20)
+        assert table.size < 1.3 * (1 << 20) and len(table.known) < 150
     monkeypatch.setattr(pieces, "TABLE_BYTES", 1000)
     monkeypatch.setattr(packing, "TABLE_BYTES", 1000)
     texts = ["a bc def", "bc  日本 a.", ""] * 3
