@@ -64,7 +64,6 @@ def near_one(rows: np.ndarray) -> np.ndarray:
 
 def cosines(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Cosine of one vector with each row, every row by the same sequence of operations so that copies tie."""
-    query, rows = near_one(query), near_one(rows)
     return (rows * query).sum(axis=1) / (np.sqrt((rows * rows).sum(axis=1)) * np.sqrt((query * query).sum()))
 
 
@@ -89,12 +88,12 @@ def compare(files: pd.DataFrame, queries: pd.DataFrame, n_pivots: int, k: int) -
     the query's, a missing pivot counting as last; the best are ranked again by cosine.
     """
     files = files.sort_values("vec_id", kind="stable")
-    ids, vectors = files["vec_id"].to_numpy(), stack(files["vector"])
+    ids, vectors = files["vec_id"].to_numpy(), near_one(stack(files["vector"]))
     prefixes = np.stack(files["prefix"].to_numpy()).astype(np.int64)
     n_reranked = max(RERANKED, math.ceil(RERANKED_SHARE * len(ids)))
     places = np.full((len(ids), n_pivots), prefixes.shape[1], np.int16)
     np.put_along_axis(places, prefixes, np.arange(prefixes.shape[1], dtype=np.int16)[None, :], axis=1)
-    for query_id, query, prefix in zip(queries["vec_id"], stack(queries["vector"]), queries["prefix"]):
+    for query_id, query, prefix in zip(queries["vec_id"], near_one(stack(queries["vector"])), queries["prefix"]):
         footrule = np.abs(places[:, prefix] - np.arange(len(prefix))).sum(axis=1)
         footrule[ids == query_id] = np.iinfo(footrule.dtype).max
         chosen = np.sort(np.argsort(footrule, kind="stable")[:n_reranked])
