@@ -5,7 +5,7 @@ import os
 
 from callrate.functions.pricing import TARIFF_COLUMNS
 from callrate.operators import billing, delivery_feed, line_feed
-from callrate.plans.delivery_feed import number_usage_all_sources
+from callrate.plans.accounts import number_usage_all_sources
 
 FEED = "delivery_id bigint, log_id bigint, sent_at timestamp, received_at timestamp, log_text string"
 TARIFFS = "tariff_id bigint, tariff_code string, cents_per_second int, cents_per_minute int, threshold_minutes int, per_second_hour_factor int"
