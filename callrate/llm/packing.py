@@ -28,7 +28,7 @@ SEQUENCE_LENGTH = 2048
 END_ID = 0
 
 # Memory for the chunks that a worker process keeps.
-TABLE_BYTES = 360 << 20
+TABLE_BYTES = 256 << 20
 # Latin letters, then nothing or a punctuation mark other than an apostrophe: the tokenizer always splits there.
 LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-&(-/:-@\[-`{-~].*)?)", re.DOTALL)
 
