@@ -6,6 +6,7 @@ import pytest
 
 from callrate.operators.billing import bill_call_logs
 from callrate.plans.app import bill_log_files, main
+from callrate.sources import files
 from callrate.sources.files import read_call_logs
 
 # Made-up logs for the test: CRLF ends, a byte-order mark, trailing newlines, an empty file.
@@ -54,3 +55,20 @@ def test_log_ids_can_be_file_paths(spark, scratch):
     assert len(logs) == len(TEXTS)
     by_folder = {int(r.log_id.split("log_id=")[1].split("/")[0]): r.log_text for r in logs}
     assert by_folder == TEXTS
+
+
+@pytest.mark.parametrize("id_col", ["log_id", None])
+def test_folders_are_read_a_few_files_at_a_time(spark, scratch, monkeypatch, id_col):
+    """No scan may span the whole folder: the driver holds every file of a scan."""
+    for part in ("part=1", "part=2"):
+        _write_folder(scratch, part)
+    scans = []
+
+    def read(session, places, read=files._read_files):
+        scans.append(len(places))
+        return read(session, places)
+
+    monkeypatch.setattr(files, "_read_files", read)
+    logs = read_call_logs(spark, scratch, id_col, files_per_pass=5)
+    assert scans == [5, 5, 2]
+    assert sorted(row.log_text for row in logs.collect()) == sorted([*TEXTS.values()] * 2)
