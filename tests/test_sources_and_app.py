@@ -6,6 +6,7 @@ import pytest
 
 from callrate.operators.billing import bill_call_logs
 from callrate.plans.app import bill_log_files, main
+from callrate.session import shared_dir
 from callrate.sources import files
 from callrate.sources.files import read_call_logs
 
@@ -72,3 +73,10 @@ def test_folders_are_read_a_few_files_at_a_time(spark, scratch, monkeypatch, id_
     logs = read_call_logs(spark, scratch, id_col, files_per_pass=5)
     assert scans == [5, 5, 2]
     assert sorted(row.log_text for row in logs.collect()) == sorted([*TEXTS.values()] * 2)
+
+
+def test_application_removes_the_tables_it_stores_on_the_way(spark, scratch):
+    shared = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
+    assert bill_log_files(spark, _write_folder(scratch), os.path.join(scratch, "out")).count() > 0
+    assert set(os.listdir(shared)) == before
