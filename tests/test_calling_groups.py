@@ -55,6 +55,23 @@ def test_numbers_dialled_together(calls):
     assert {tuple(row.phones): row.n_accounts for row in found} == want
 
 
+def test_numbers_in_long_lists(calls, monkeypatch):
+    """Accounts whose numbers are not paired with each other still count for every set."""
+    _, numbers = calls
+    want = calling_groups.numbers_dialled_together(numbers).collect()
+    for length in (2, 4, 6):
+        monkeypatch.setattr(calling_groups, "LONG_LIST", length)
+        assert sorted(calling_groups.numbers_dialled_together(numbers).collect()) == sorted(want)
+
+
+def test_a_large_shared_set_is_found_without_its_parts(spark):
+    """Three accounts share 40 numbers, each of which other accounts dial too: far too many parts to list."""
+    phones = [f"{i:03d}-000-000" for i in range(40)]
+    rows = [(account, phone) for account in range(3) for phone in phones] + [(100 + i, phone) for i, phone in enumerate(phones)]
+    numbers = spark.createDataFrame(rows, "log_id bigint, phone string")
+    assert [tuple(row) for row in calling_groups.numbers_dialled_together(numbers).collect()] == [(phones, 3)]
+
+
 def cores_and_groups(dialled: dict[int, set[str]]) -> set[tuple]:
     """Peels the graph of accounts and numbers level by level."""
     links = defaultdict(set)
