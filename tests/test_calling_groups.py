@@ -105,6 +105,22 @@ def test_dense_calling_groups(calls):
     assert len({core for _, _, core, _ in want}) >= 3
 
 
+def test_groups_of_many_cores_are_joined_together(spark, monkeypatch):
+    """Blocks of accounts that all dial the same 1 to 12 numbers, each block linked to the next by one call."""
+    dialled = {}
+    for core in range(1, 13):
+        for i in range(core):
+            dialled[100 * core + i] = {f"{core:03d}-000-{j:03d}" for j in range(core)}
+        dialled[100 * core] |= {f"{core % 12 + 1:03d}-000-000"}
+    joins, join = [], calling_groups.connected_components
+    monkeypatch.setattr(calling_groups, "connected_components", lambda links: joins.append(1) or join(links))
+    numbers = spark.createDataFrame([(a, p) for a, phones in dialled.items() for p in phones], "log_id bigint, phone string")
+    found = [tuple(row) for row in calling_groups.dense_calling_groups(numbers).collect()]
+    want = cores_and_groups(dialled)
+    assert len(found) == len(want) and set(found) == want
+    assert len({core for _, _, core, _ in want}) > 10 and len(joins) <= 4
+
+
 @pytest.mark.parametrize("share", ["0.01", "0.2"])
 def test_busy_number_ranges(calls, share):
     _, numbers = calls
