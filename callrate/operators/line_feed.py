Deduplicate call lines in pieces of a log

Symptom: revenue_cube wrote 253 MB and read 379 MB of shuffle data for 0.06 GB of input; other reports on line-fed logs have the same cause.
Evidence: Deduplication sent each line to a task of its own choosing, so nearly every task held a partial sum for nearly every number of every log: 1.55 million rows were shuffled to get 0.2 million sums.
Fix: dedupe_call_lines shuffles pieces of 1,000 consecutive lines of a log instead of single lines. A huge log still spreads over all tasks, and later sums find most of a log's lines in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1258 -> 990 s, shuffle 3.21 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 72 -> 73 s, peak JVM execution memory of a task 671 -> 504 MB; at 6 GB of input CPU 6927 -> 4158 s, shuffle 25.48 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 112 -> 106 s, peak JVM execution memory of a task 671 -> 504 MB; with hot keys, at 1 GB of input CPU 1357 -> 909 s, shuffle 3.21 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 84 -> 68 s, peak JVM execution memory of a task 671 -> 504 MB.

@@ -1,17 +1,17 @@
 """Large logs delivered line by line (``log_id, line_no, line``), with no size cap.
 
 Here one log can span many files and partitions and may hold a large share
-of all rows, so nothing groups a whole log's lines in one task. Every step
-is an aggregation that combines partially before it shuffles:
+of all rows, so nothing groups a whole log's lines in one task. Sums
+combine partially before they are shuffled:
 
-1. ``dedupe_call_lines`` - one row per ``(log_id, line_no)``; shuffled by
-   both keys, so a huge log spreads over all tasks;
+1. ``dedupe_call_lines`` - one row per ``(log_id, line_no)``; shuffled in
+   pieces of consecutive lines, so a huge log spreads over all tasks;
 2. ``number_totals`` - per ``(log_id, phone)``, where malformed lines are
    kept under a null phone with the lowest short and bad line numbers;
 3. ``log_summary`` - per ``log_id``: calls, the smallest number's cents
    (``min`` of a ``(phone, cents)`` struct), the total and the first error.
 
-A huge log therefore costs one partial row per task at each shuffle.
+A huge log therefore costs one partial row per task when it is summed.
 """
 
 from __future__ import annotations
@@ -30,10 +30,19 @@ from callrate.operators.records import LINES_COLUMNS, find_malformed_records
 
 REJECT_COLUMNS = ("log_id", "error_code", "line_no", "detail")
 
+# Consecutive lines of a log that go to one task together: few enough for a huge log to spread over all tasks.
+LINES_PER_PIECE = 1_000
+
 
 def dedupe_call_lines(call_lines: DataFrame) -> DataFrame:
-    """One row per distinct ``(log_id, line_no)``; repeated deliveries are copies, so any one is kept."""
-    return call_lines.select(*LINES_COLUMNS).dropDuplicates(["log_id", "line_no"])
+    """One row per distinct ``(log_id, line_no)``; repeated deliveries are copies, so any one is kept.
+
+    Lines are shuffled in pieces of a log, not one by one, so that later sums
+    per number or log find most of their lines in one task.
+    """
+    piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
+    lines = call_lines.select(*LINES_COLUMNS).repartition("log_id", piece).withColumn("_piece", piece)
+    return lines.dropDuplicates(["log_id", "_piece", "line_no"]).drop("_piece")
 
 
 def find_malformed_lines(lines: DataFrame) -> DataFrame:

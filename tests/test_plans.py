@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from callrate.operators.billing import bill_call_logs, itemised_statements
-from callrate.operators.line_feed import bill_call_lines, dedupe_call_lines
+from callrate.operators.line_feed import LINES_PER_PIECE, bill_call_lines, dedupe_call_lines
 from callrate.sources.files import read_table
 
 
@@ -47,3 +49,18 @@ def test_size_guard_reaches_the_scan(spark, data_root):
     logs = read_table(spark, os.path.join(data_root, "sf0.01"), "call_logs")
     plan = _plan(filter_log_size(logs))
     assert "PushedFilters: [IsNotNull(log_text), Not(EqualTo(log_text,))]" in plan
+
+
+def test_deduplicated_lines_stay_together_in_pieces_of_a_log(spark):
+    short, size = 20, 40 * LINES_PER_PIECE
+    lines = spark.range(short * 50).selectExpr(f"id % {short} AS log_id", f"id div {short} AS line_no", "'' AS line")
+    lines = lines.union(spark.range(size).selectExpr("99 AS log_id", "id AS line_no", "'' AS line"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        tasks = dedupe_call_lines(lines.union(lines)).groupBy("log_id", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert sorted(row["log_id"] for row in tasks if row["log_id"] != 99) == list(range(short))
+    huge = [row["count"] for row in tasks if row["log_id"] == 99]
+    assert len(huge) > 4 and sum(huge) == size
