revenue_cube: sum line-fed logs once, without joining them to themselves

Symptom: revenue_cube read 277 MB of shuffle data for 174 MB written, on 0.06 GB of input.
Evidence: The plan deduplicated, priced and summed all call lines twice, once for the sums of each number and once to find the waived number and the reason for refusal of each log, and then joined the two by log.
Fix: Each number's calls and cents are kept side by side for both tiers, so one sum per log gives its totals, its waived number and its reason for refusal. There is no join left on this side.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1258 -> 990 s, shuffle 3.21 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 72 -> 73 s, peak JVM execution memory of a task 671 -> 504 MB; at 6 GB of input CPU 6927 -> 4158 s, shuffle 25.48 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 112 -> 106 s, peak JVM execution memory of a task 671 -> 504 MB; with hot keys, at 1 GB of input CPU 1357 -> 909 s, shuffle 3.21 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 84 -> 68 s, peak JVM execution memory of a task 671 -> 504 MB.

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrate.functions.lines import BAD_DURATION, SHORT_LINE, hours_of, is_well_formed, minutes_of, phone_of, seconds_of
-from callrate.functions.pricing import call_cents, call_tier
+from callrate.functions.pricing import PER_MINUTE, PER_SECOND, call_cents, call_tier
 from callrate.operators.billing import with_bill
 from callrate.operators.line_feed import log_summary, number_totals, rated_lines
 from callrate.operators.ordering import running_totals
 from callrate.operators.validation import with_verdict
 
 LINES_SOURCE = "lines"
+TIERS = (PER_SECOND, PER_MINUTE)
 
 
 def account_revenue_rank(bills: DataFrame) -> DataFrame:
@@ -57,33 +58,43 @@ def revenue_cube(texts: DataFrame, lines: DataFrame) -> DataFrame:
         F.explode(F.filter("_lines", is_well_formed)).alias("line"),
     )
     hh, mm, ss = hours_of("line"), minutes_of("line"), seconds_of("line")
+    cents = call_cents(hh, mm, ss)
     calls = calls.select(
         "source",
         call_tier(mm).alias("tier"),
         "error_code",
-        (phone_of("line") == F.col("waived")).alias("waived"),
         F.lit(1).alias("n_calls"),
-        call_cents(hh, mm, ss).alias("cents"),
+        cents.alias("cents"),
+        F.when(phone_of("line") == F.col("waived"), cents).otherwise(0).alias("waived_cents"),
     )
 
-    numbers = rated_lines(lines).groupBy("log_id", "phone", "tier").agg(
-        F.count("phone").alias("n_calls"), F.sum("cents").alias("cents"), F.max(F.col("error") == SHORT_LINE).alias("short")
+    numbers = rated_lines(lines).where("log_id IS NOT NULL").groupBy("log_id", "phone").agg(
+        F.max(F.col("error") == SHORT_LINE).alias("short"),
+        *[F.count(F.when(F.col("tier") == tier, F.col("phone"))).alias(f"{tier}_calls") for tier in TIERS],
+        *[F.sum(F.when(F.col("tier") == tier, F.col("cents"))).alias(f"{tier}_cents") for tier in TIERS],
     )
+    called = F.when(F.col("phone").isNotNull(), F.struct("phone", *[f"{tier}_cents" for tier in TIERS]))
     logs = numbers.groupBy("log_id").agg(
-        F.min("phone").alias("smallest"), F.max(F.col("phone").isNull()).alias("refused"), F.max("short").alias("any_short")
+        F.max(F.col("phone").isNull()).alias("refused"),
+        F.max("short").alias("any_short"),
+        F.min(called).alias("waived"),
+        *[F.sum(f"{tier}_{what}").alias(f"{tier}_{what}") for tier in TIERS for what in ("calls", "cents")],
     )
     reason = F.when(F.col("any_short"), SHORT_LINE).when(F.col("refused"), BAD_DURATION)
-    numbers = numbers.drop("short").where("phone IS NOT NULL").join(logs, "log_id").select(
-        F.lit(LINES_SOURCE).alias("source"),
-        "tier",
-        reason.alias("error_code"),
-        (F.col("phone") == F.col("smallest")).alias("waived"),
-        "n_calls",
-        "cents",
-    )
-    billed = F.when(F.col("error_code").isNull() & ~F.col("waived"), F.col("cents")).otherwise(0)
+    by_tier = [
+        F.struct(
+            F.lit(tier).alias("tier"),
+            F.col(f"{tier}_calls").alias("n_calls"),
+            F.col(f"{tier}_cents").alias("cents"),
+            F.coalesce(f"waived.{tier}_cents", F.lit(0)).alias("waived_cents"),
+        )
+        for tier in TIERS
+    ]
+    logs = logs.select(F.lit(LINES_SOURCE).alias("source"), reason.alias("error_code"), F.inline(F.array(*by_tier))).where("n_calls > 0")
+
+    billed = F.when(F.col("error_code").isNull(), F.col("cents") - F.col("waived_cents")).otherwise(0)
     # Summed to a few rows first, of which the cube then makes its subtotals.
-    parts = calls.unionByName(numbers).groupBy("source", "tier", "error_code").agg(*_sums(billed))
+    parts = calls.unionByName(logs).groupBy("source", "tier", "error_code").agg(*_sums(billed))
     cube = parts.withColumnRenamed("rated_cents", "cents").cube("source", "tier", "error_code")
     cube = cube.agg((F.grouping("error_code") == 1).alias("error_total"), *_sums(F.col("billed_cents")))
     return cube.select("source", "tier", "error_code", "error_total", "n_calls", "rated_cents", "billed_cents")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from callrate.operators.billing import bill_call_logs, itemised_statements
 from callrate.operators.line_feed import LINES_PER_PIECE, bill_call_lines, dedupe_call_lines
+from callrate.operators.revenue import revenue_cube
 from callrate.sources.files import read_table
 
 
@@ -64,3 +65,10 @@ def test_deduplicated_lines_stay_together_in_pieces_of_a_log(spark):
     assert sorted(row["log_id"] for row in tasks if row["log_id"] != 99) == list(range(short))
     huge = [row["count"] for row in tasks if row["log_id"] == 99]
     assert len(huge) > 4 and sum(huge) == size
+
+
+def test_revenue_cube_reads_lines_once(spark, data_root):
+    texts = spark.createDataFrame([(1, "", "logs")], "log_id bigint, log_text string, source string")
+    lines = read_table(spark, os.path.join(data_root, "sf0.01"), "call_lines")
+    plan = _plan(revenue_cube(texts, dedupe_call_lines(lines)))
+    assert plan.count("FileScan") == 1 and "Join" not in plan

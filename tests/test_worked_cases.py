@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from callrate.functions.pricing import TARIFF_COLUMNS
-from callrate.operators import billing, delivery_feed, line_feed
+from callrate.operators import billing, delivery_feed, line_feed, revenue
 from callrate.plans.accounts import number_usage_all_sources
 
 FEED = "delivery_id bigint, log_id bigint, sent_at timestamp, received_at timestamp, log_text string"
@@ -101,6 +101,22 @@ def test_bills_under_two_tariffs(spark):
     ]
 
 
+def test_cube_waives_one_number_of_a_log_in_both_tiers(spark):
+    more = [(14, 1, TEN_SECONDS), (14, 2, "00:06:00,111-111-111"), (14, 3, ONE_MINUTE), (None, 1, ONE_MINUTE), (15, 1, None)]
+    lines = line_table(spark).union(spark.createDataFrame(more, "log_id bigint, line_no bigint, line string"))
+    texts = [(1, f"{TEN_SECONDS}\n{ONE_MINUTE}", "logs"), (2, None, "logs"), (3, "", "feed")]
+    cube = revenue.revenue_cube(spark.createDataFrame(texts, "log_id bigint, log_text string, source string"), lines)
+    parts = cube.where("source IS NOT NULL AND tier IS NOT NULL AND NOT error_total").fillna("billed", "error_code")
+    assert rows(parts, "source", "tier", "error_code", "n_calls", "rated_cents", "billed_cents") == [
+        ("lines", "per_minute", "billed", 2, 1800, 0),
+        ("lines", "per_second", "SHORT_LINE", 1, 180, 0),
+        ("lines", "per_second", "billed", 5, 450, 360),
+        ("logs", "per_second", "billed", 2, 210, 180),
+    ]
+    total = cube.where("source IS NULL AND tier IS NULL AND error_total")
+    assert rows(total, "n_calls", "rated_cents", "billed_cents") == [(10, 2640, 540)]
+
+
 def test_usage_over_all_sources(spark, scratch):
     logs = [(1, f"{TEN_SECONDS}\n{ONE_MINUTE}"), (2, SIX_MINUTES), (3, TEN_SECONDS)]
     feed = [
