best_tariff_per_account: sum calls under each tariff in their piece of a log

Symptom: best_tariff_per_account shuffled 353 MB for 0.06 GB of input, and 515 MB before call lines were deduplicated in pieces of a log.
Evidence: After deduplication the plan shuffled a sum for every tariff, log and number (3.2 million rows), and then again partial sums for every tariff and log (2.5 million rows, 119 MB), only to find each log's smallest number, which is waived.
Fix: Calls are summed where their piece of a log already lies, and only a row per tariff and piece is shuffled, with the piece's smallest number. The texts of raw logs and the lines of line-fed logs are summed apart, so that each keeps its partitioning.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1139 -> 698 s, shuffle 7.48 -> 1.68 GB, spill 0.03 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 940 -> 302 MB; at 6 GB of input CPU 8805 -> 3018 s, shuffle 66.82 -> 10.04 GB, spill 46.37 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 1590 -> 872 MB; with hot keys, at 1 GB of input CPU 1207 -> 676 s, shuffle 7.48 -> 1.68 GB, spill 0.03 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 51 -> 6 s, peak JVM execution memory of a task 940 -> 302 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrate.functions.errors import line_detail
@@ -34,13 +34,17 @@ REJECT_COLUMNS = ("log_id", "error_code", "line_no", "detail")
 LINES_PER_PIECE = 1_000
 
 
+def piece_of(line_no: str) -> Column:
+    return F.floor(F.col(line_no) / LINES_PER_PIECE)
+
+
 def dedupe_call_lines(call_lines: DataFrame) -> DataFrame:
     """One row per distinct ``(log_id, line_no)``; repeated deliveries are copies, so any one is kept.
 
     Lines are shuffled in pieces of a log, not one by one, so that later sums
     per number or log find most of their lines in one task.
     """
-    piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
+    piece = piece_of("line_no")
     lines = call_lines.select(*LINES_COLUMNS).repartition("log_id", piece).withColumn("_piece", piece)
     return lines.dropDuplicates(["log_id", "_piece", "line_no"]).drop("_piece")
 
@@ -214,35 +218,75 @@ def number_usage_lines(lines: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> Da
     return usage_per_number(accepted_numbers(number_totals(lines, tariff)))
 
 
-def line_bills_under_tariffs(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Each accepted line-fed log under each tariff: ``tariff_id, log_id, rated_cents, bill_cents, standard_cents``.
+def _piece_sums_under_tariffs(lines: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """What the lines of each piece of a log cost under each tariff, in all and for the piece's smallest number.
 
-    Every line is expanded under every tariff of the checked tariff table and
-    summed per tariff, log and number, malformed lines under a null number; a
-    log that has any is dropped once a tariff's log is one row. So the lines
-    are read once and never shuffled by log. ``standard_cents`` is the log's
-    bill on the standard tariff, carried along for comparisons.
+    Columns: ``tariff_id, log_id, phone, refused, cents, standard, phone_cents,
+    phone_standard``. Lines that are partitioned by log or by piece, as
+    deduplication leaves them, are summed where they are.
     """
     ok = line_error("line").isNull()
     hh, mm, ss = hours_of("line"), minutes_of("line"), seconds_of("line")
-    calls = lines.where(F.col("log_id").isNotNull()).select(
+    # Lines without a log are refused below, not filtered out: with a filter, Spark would shuffle texts by log once more.
+    calls = lines.select(
         "log_id",
+        piece_of("line_no").alias("piece"),
         F.when(ok, phone_of("line")).alias("phone"),
         F.when(ok, hh).alias("hh"),
         F.when(ok, mm).alias("mm"),
         F.when(ok, ss).alias("ss"),
         F.when(ok, call_cents(hh, mm, ss, STANDARD_TARIFF)).alias("standard"),
     )
-    per_number = rate_calls_under_tariffs(calls, tariffs).groupBy("tariff_id", "log_id", "phone").agg(
+    per_number = rate_calls_under_tariffs(calls, tariffs).groupBy("tariff_id", "log_id", "piece", "phone").agg(
         F.sum("cents").alias("cents"), F.sum("standard").alias("standard")
     )
+    smallest = F.min(F.when(F.col("phone").isNotNull(), F.struct("phone", "cents", "standard")))
+    per_piece = per_number.groupBy("tariff_id", "log_id", "piece").agg(
+        F.max(F.col("phone").isNull() | F.col("log_id").isNull()).alias("refused"),
+        F.sum("cents").alias("cents"),
+        F.sum("standard").alias("standard"),
+        smallest.alias("smallest"),
+    )
+    return per_piece.select(
+        "tariff_id",
+        "log_id",
+        "smallest.phone",
+        "refused",
+        "cents",
+        "standard",
+        F.col("smallest.cents").alias("phone_cents"),
+        F.col("smallest.standard").alias("phone_standard"),
+    )
+
+
+def line_bills_under_tariffs(lines: DataFrame, tariffs: DataFrame, *more_lines: DataFrame) -> DataFrame:
+    """Each accepted line-fed log under each tariff: ``tariff_id, log_id, rated_cents, bill_cents, standard_cents``.
+
+    Every line is expanded under every tariff of the checked tariff table and
+    summed in its piece of the log. The smallest number of a log is also that of
+    each piece it occurs in, so a row per piece is all that is shuffled. A log
+    with a malformed line is dropped. ``standard_cents`` is the log's bill on the
+    standard tariff, carried along for comparisons. ``more_lines`` are further
+    tables of lines, kept apart since each is partitioned in its own way.
+    """
+    pieces = _piece_sums_under_tariffs(lines, tariffs)
+    for more in more_lines:
+        pieces = pieces.unionByName(_piece_sums_under_tariffs(more, tariffs))
+    sums = ["cents", "standard", "phone_cents", "phone_standard"]
+    per_number = pieces.repartition("tariff_id", "log_id").groupBy("tariff_id", "log_id", "phone").agg(
+        F.max("refused").alias("refused"), *[F.sum(c).alias(c) for c in sums]
+    )
+    waived = F.min(F.when(F.col("phone").isNotNull(), F.struct("phone", "phone_cents", "phone_standard")))
     per_log = per_number.groupBy("tariff_id", "log_id").agg(
-        F.max(F.col("phone").isNull()).alias("refused"),
-        F.sum("cents").cast("bigint").alias("rated_cents"),
-        (F.sum("cents") - F.min_by("cents", "phone")).cast("bigint").alias("bill_cents"),
-        (F.sum("standard") - F.min_by("standard", "phone")).cast("bigint").alias("standard_cents"),
+        F.max("refused").alias("refused"), F.sum("cents").alias("cents"), F.sum("standard").alias("standard"), waived.alias("waived")
+    )
+    return per_log.where(~F.col("refused")).select(
+        "tariff_id",
+        "log_id",
+        F.col("cents").alias("rated_cents"),
+        (F.col("cents") - F.col("waived.phone_cents")).alias("bill_cents"),
+        (F.col("standard") - F.col("waived.phone_standard")).alias("standard_cents"),
     )
-    return per_log.where(~F.col("refused")).drop("refused")
 
 
 def bills_under_tariffs_lines(lines: DataFrame, tariffs: DataFrame) -> DataFrame:

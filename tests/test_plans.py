@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from callrate.operators.billing import bill_call_logs, itemised_statements
-from callrate.operators.line_feed import LINES_PER_PIECE, bill_call_lines, dedupe_call_lines
+from callrate.operators.line_feed import LINES_PER_PIECE, bill_call_lines, bills_under_tariffs_lines, dedupe_call_lines
 from callrate.operators.revenue import revenue_cube
 from callrate.sources.files import read_table
 
@@ -72,3 +72,10 @@ def test_revenue_cube_reads_lines_once(spark, data_root):
     lines = read_table(spark, os.path.join(data_root, "sf0.01"), "call_lines")
     plan = _plan(revenue_cube(texts, dedupe_call_lines(lines)))
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_tariff_sums_are_shuffled_once_after_deduplication(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    lines = dedupe_call_lines(read_table(spark, folder, "call_lines"))
+    plan = _plan(bills_under_tariffs_lines(lines, read_table(spark, folder, "tariffs")))
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -101,6 +101,26 @@ def test_bills_under_two_tariffs(spark):
     ]
 
 
+def test_a_log_is_billed_as_one_over_pieces_and_tables(spark):
+    """The smallest number is called in the first and third piece of log 20, and in another table than the rest of log 22."""
+    far = line_feed.LINES_PER_PIECE
+    lines = [
+        (20, 1, TEN_SECONDS), (20, 2, SIX_MINUTES), (20, far + 1, ONE_MINUTE), (20, far + 2, SIX_MINUTES), (20, 2 * far, TEN_SECONDS),
+        (21, 1, ONE_MINUTE), (21, far, "00:00:10"),
+        (22, 1, ONE_MINUTE), (None, 1, ONE_MINUTE), (23, 1, None),
+    ]
+    schema = "log_id bigint, line_no bigint, line string"
+    lines = line_feed.dedupe_call_lines(spark.createDataFrame(lines + lines, schema))
+    more = spark.createDataFrame([(22, 1, TEN_SECONDS), (22, 2, SIX_MINUTES), (24, 1, ONE_MINUTE)], schema)
+    bills = line_feed.line_bills_under_tariffs(lines, tariff_table(spark), more)
+    assert rows(bills, "tariff_id", "log_id", "rated_cents", "bill_cents", "standard_cents") == [
+        (1, 20, 2040, 1980, 1980), (1, 22, 1110, 1080, 1080), (1, 24, 180, 0, 0),
+        (2, 20, 800, 780, 1980), (2, 22, 430, 420, 1080), (2, 24, 60, 0, 0),
+    ]
+    best = revenue.best_tariff_per_account(bills)
+    assert rows(best, "*") == [(20, 2, 780, 1980, 1200), (22, 2, 420, 1080, 660), (24, 1, 0, 0, 0)]
+
+
 def test_cube_waives_one_number_of_a_log_in_both_tiers(spark):
     more = [(14, 1, TEN_SECONDS), (14, 2, "00:06:00,111-111-111"), (14, 3, ONE_MINUTE), (None, 1, ONE_MINUTE), (15, 1, None)]
     lines = line_table(spark).union(spark.createDataFrame(more, "log_id bigint, line_no bigint, line string"))
